@@ -30,7 +30,7 @@ def scan_files(deliveries: DataFrame, file_name: str, names: tuple[str, ...]) ->
 
 def infer_column_types(deliveries: DataFrame) -> DataFrame:
     """Per header field of each known file: the narrowest type that fits all of its values."""
-    records = records_of(check_files(deliveries).where(F.isnotnull("required")))
+    records = records_of(check_files(deliveries).where(F.isnotnull("required"))).where(~is_too_long())
     is_data = F.col("record_no") > 0
     cells = records.select("*", F.posexplode("header").alias("place", "column_name")).withColumn(
         "value", F.when(is_data, null_if_missing(F.get("fields", F.col("place"))))

@@ -55,9 +55,11 @@ def read_csv(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_
     else:
         records = _parse_records(join_broken_lines(lines), header, schema, options)
 
-    ragged = F.col(_RAGGED_RECORD)
-    complaint = F.concat(F.lit(f"A record of {path} has more fields than the header: "), ragged)
-    return records.where(_fail_if(has_more_fields(ragged, len(names)), complaint)).select(
+    too_long = has_more_fields(F.col(_RAGGED_RECORD), len(names))
+    complaint = F.format_string(
+        "The record of %s that begins with %s has more fields than the header.", F.lit(path), column(names[0])
+    )
+    return records.where(_fail_if(too_long, complaint)).select(
         *(null_if_missing(column(name)).alias(name) for name in names)
     )
 
