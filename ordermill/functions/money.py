@@ -1,5 +1,7 @@
 """Exact money arithmetic. Amounts are decimals, so sums and ties don't depend on row order."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,17 +31,22 @@ def ratio(part: Column, whole: Column) -> Column:
     return F.try_divide(part.cast("double"), whole.cast("double"))
 
 
+def price_ratio(price: Column, base_price: Column) -> Column:
+    """Like ``ratio``, but of whole ten-thousandths, so that equal ratios give exactly equal doubles."""
+    return ratio(*(F.rint(amount.cast("double") * _TICKS_PER_UNIT) for amount in (price, base_price)))
+
+
 def pro_rata(amount: Column, weight: Column, total_weight: Column) -> Column:
     """``amount * weight / total_weight`` cut toward zero at four places.
 
     Decimal division would lose digits before the cut, so the quotient is taken in whole
     ten-thousandths. ``amount * weight`` must stay below 10^30.
     """
-    dividend, divisor = ticks(amount) * ticks(weight), ticks(total_weight)
-    quotient = (dividend - dividend % divisor) / divisor
-    return (quotient / _TICKS_PER_UNIT).cast(MONEY)
+    dividend, divisor = _ticks(amount) * _ticks(weight), _ticks(total_weight)
+    in_64_bits = F.call_function("div", dividend.try_cast("long"), divisor.try_cast("long"))
+    quotient = F.coalesce(in_64_bits, ((dividend - dividend % divisor) / divisor).cast("decimal(20,0)"))
+    return (quotient * F.lit(1 / Decimal(_TICKS_PER_UNIT))).cast(MONEY)
 
 
-def ticks(amount: Column) -> Column:
-    """An amount in whole ten-thousandths."""
+def _ticks(amount: Column) -> Column:
     return (amount * _TICKS_PER_UNIT).cast("decimal(38,0)")

@@ -37,7 +37,8 @@ def null_if_missing(text: Column) -> Column:
 
 def parse_money(text: Column) -> Column:
     """A number rounded half away from zero to four places."""
-    return _parse_decimal(text, MONEY)
+    # Most discounts are a bare 0, which is not worth a pattern match and a cast.
+    return F.when(text == "0", F.lit(0).cast(MONEY)).otherwise(_parse_decimal(text, MONEY))
 
 
 def parse_double(text: Column) -> Column:

@@ -21,9 +21,10 @@ LEAD_TIME = "LeadTimeInBusinessDays"
 LINE_VALUE = "TotalLineExtendedPrice"
 NO_COLOR = "N/A"
 
-# Most corrections concern recent orders, so a merge rewrites few months. Undated lines are in 0.
-BY_ORDER_MONTH = Partitioning("order_month", "coalesce(year(OrderDate) * 100 + month(OrderDate), 0)")
-BY_PRODUCT_BUCKET = Partitioning("product_bucket", "pmod(hash(ProductID), 16)")
+# Most corrections concern recent orders, so a merge rewrites few quarters; and quarters are few
+# enough for each task to write to all of them without a further shuffle. Undated lines are in 0.
+BY_ORDER_QUARTER = Partitioning("order_quarter", "coalesce(year(OrderDate) * 10 + quarter(OrderDate), 0)")
+BY_PRODUCT_BUCKET = Partitioning("product_bucket", "pmod(hash(ProductID), 8)")
 
 
 def fill_products(products: DataFrame, rules: Sequence[CategoryRule] = CATEGORY_RULES) -> DataFrame:

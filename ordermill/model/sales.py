@@ -9,6 +9,7 @@ from ordermill.model.publish import count_orders, fill_products, join_orders, wi
 from ordermill.model.store import typed
 from ordermill.operators.joins import lookup_join
 from ordermill.operators.versions import apply_changes, current_rows
+from ordermill.sources import files
 
 MONTH_ONLY = "is_month_only"
 
@@ -18,6 +19,9 @@ CHANGE_FEEDS = {
     LINES.name: "order_detail_changes",
 }
 
+_UNSPLIT_BYTES = 16 << 20
+_BYTES_PER_TASK = 256 << 10
+
 
 class SalesData:
     """Lazy DataFrames over ``<data_dir>/<table>.parquet``. Nothing is written or refused here."""
@@ -30,9 +34,15 @@ class SalesData:
     def table(self, name: str) -> DataFrame:
         """A source table as it is."""
         if name not in self._opened:
-            self._opened[name] = self.spark.read.parquet(f"{self.data_dir}/{name}.parquet")
+            self._opened[name] = self.spark.read.parquet(self._path(name))
         return self._opened[name]
 
+    def spread(self, name: str) -> DataFrame:
+        """A source table for heavy work: dealt out to all cores if it is too small to be split."""
+        size = files.total_size(self.spark, self._path(name))
+        tasks = min(size // _BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        return self.table(name).repartition(tasks) if size < _UNSPLIT_BYTES and tasks > 1 else self.table(name)
+
     def stored(self, layout: Layout) -> DataFrame:
         """All rows of a main table, typed."""
         return typed(self.table(layout.name), layout)
@@ -55,7 +65,7 @@ class SalesData:
 
     def orders(self) -> DataFrame:
         """The published order-line rows."""
-        return join_orders(self.stored(LINES), self.stored(HEADERS))
+        return join_orders(typed(self.spread(LINES.name), LINES), typed(self.spread(HEADERS.name), HEADERS))
 
     def counted_orders(self, *header_columns: str) -> DataFrame:
         """The published order lines as counted rows, with only the given header columns."""
@@ -70,6 +80,9 @@ class SalesData:
         raw = current_rows(self.table(HEADERS.name), HEADERS.key)
         return with_lead_time(typed_with_precision(raw))
 
+    def _path(self, name: str) -> str:
+        return f"{self.data_dir}/{name}.parquet"
+
 
 def typed_with_precision(raw_headers: DataFrame) -> DataFrame:
     """Type headers, noting in ``is_month_only`` what typing hides: a guessed order day."""

@@ -8,6 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.key_bitmaps import unmatched_keys
+
 Join = Callable[[DataFrame, DataFrame, str], DataFrame]
 
 
@@ -33,14 +35,13 @@ def lookup_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """A left join on a never-null key that may be hot on either side.
+    """A left join on a never-null integer key that may be hot on either side.
 
     Spark cannot split the right side of an outer join. Here the right side first gets a row of
     nulls for each key it lacks, found from the key columns alone, and the join becomes an inner one.
     """
-    sides = left.select(key, F.lit(False).alias("on_right")).union(right.select(key, F.lit(True)))
-    unmatched = sides.groupBy(key).agg(F.max("on_right").alias("found")).where("NOT found")
-    return skew_join(left, right.unionByName(unmatched.select(key), allowMissingColumns=True), key)
+    padded = right.unionByName(unmatched_keys(left, right, key), allowMissingColumns=True)
+    return skew_join(left, padded, key)
 
 
 def suffix_clashes(right: DataFrame, left: DataFrame, key: str, suffix: str) -> DataFrame:

@@ -17,6 +17,7 @@ from ordermill.operators.counted import COPIES, count_rows, counted, left_join_c
 from ordermill.operators.key_set import KeySet
 from ordermill.operators.versions import apply_changes
 from ordermill.plans.revenue.colors import color_rank
+from ordermill.sources.scratch import materialize
 from ordermill.sources.warehouse import Warehouse
 
 BASELINE_TABLE = "revenue_by_year_product"
@@ -27,14 +28,17 @@ _BOOKKEEPING_COLUMNS = ("ModifiedDate", "ModifiedDate_header")
 
 def reachable_lines(data: SalesData, *header_columns: str) -> tuple[DataFrame, DataFrame]:
     """The counted published rows, before and after the feeds, of every line id they can affect."""
-    lines, line_changes = data.stored(LINES), data.changes(LINES)
-    in_changed_orders = KeySet(data.changes(HEADERS), HEADERS.key).select(lines)
+    lines, line_changes, header_changes = data.stored(LINES), data.changes(LINES), data.changes(HEADERS)
+    in_changed_orders = KeySet(header_changes, HEADERS.key).select(lines)
     reachable = in_changed_orders.select(LINES.key).union(line_changes.select(LINES.key))
-    before = KeySet(reachable, LINES.key).select(lines)
-    after = apply_changes(before, line_changes, LINES.key)
+    old_lines = materialize(KeySet(reachable, LINES.key).select(lines))
+    orders = old_lines.select(HEADERS.key).union(line_changes.select(HEADERS.key))
+    old_headers = materialize(KeySet(orders, HEADERS.key).select(data.stored(HEADERS)))
+    new_lines = apply_changes(old_lines, line_changes, LINES.key)
+    new_headers = apply_changes(old_headers, header_changes, HEADERS.key)
     return (
-        count_orders(before, data.stored(HEADERS), *header_columns),
-        count_orders(after, data.corrected(HEADERS), *header_columns),
+        count_orders(old_lines, old_headers, *header_columns),
+        count_orders(new_lines, new_headers, *header_columns),
     )
 
 

@@ -88,8 +88,8 @@ def reload_year(warehouse: Warehouse, lines: DataFrame, headers: DataFrame, year
     """Replace one order year of the published table from typed sources; rewrite no other year."""
     in_year = headers.where(F.year("OrderDate") == year)
     its_lines = KeySet(in_year, HEADERS.key).select(lines)
-    months = [year * 100 + month for month in range(1, 13)]
-    warehouse.replace_partitions(ORDER_TABLE, join_orders(its_lines, in_year), months)
+    quarters = [year * 10 + quarter for quarter in (1, 2, 3, 4)]
+    warehouse.replace_partitions(ORDER_TABLE, join_orders(its_lines, in_year), quarters)
 
 
 def upsert_publish_product(

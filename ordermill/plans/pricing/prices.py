@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.money import ratio, ticks
+from ordermill.functions.money import price_ratio
 from ordermill.model.layouts import LINES
 from ordermill.model.publish import CATEGORY
 from ordermill.model.sales import SalesData
@@ -34,8 +34,7 @@ def elasticities(orders: DataFrame, products: DataFrame) -> DataFrame:
     """The line of ln(quantity) on ln(net price / list price) per category and channel."""
     net_price = F.col("UnitPrice") - F.col("UnitPriceDiscount")
     sold = orders.where(F.isnotnull("OnlineOrderFlag") & (F.col("OrderQty") > 0) & (net_price > 0))
-    # Whole numbers divide without prior rounding, so equal price ratios give exactly equal x.
-    relative_price = ratio(ticks(net_price), ticks(F.col("ListPrice")))
+    relative_price = price_ratio(net_price, F.col("ListPrice"))
     points = (
         left_join_counted(sold, products.select("ProductID", CATEGORY, "ListPrice"), "ProductID")
         .where("ListPrice > 0")

@@ -1,16 +1,17 @@
 """Checks of the keys that the sources don't enforce."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import column, named
 from ordermill.functions.money import sum_money
-from ordermill.model.layouts import HEADERS, LAYOUTS, LINES, PRODUCTS
+from ordermill.model.layouts import HEADERS, LAYOUTS, LINES, PRODUCTS, Layout
 from ordermill.model.publish import LINE_VALUE, with_line_value
 from ordermill.model.sales import SalesData
-from ordermill.operators.joins import skew_join
+from ordermill.operators.key_bitmaps import possibly_repeated_keys
+from ordermill.operators.key_set import KeySet
 
 # With this many counters the sketch's count of a value is off by under 0.1% of all rows.
 _SKETCH_COUNTERS = 4096
@@ -22,14 +23,14 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 
     Repeats are found from the key column alone; only their rows are then compared whole.
     """
-    repeated = rows.groupBy(key).count().where("count > 1").select(key)
-    versions = (
-        skew_join(rows, repeated, key, "left_semi")
+    return (
+        KeySet(possibly_repeated_keys(rows, key), key)
+        .select(rows)
         .groupBy(*map(column, rows.columns))
         .agg(F.count("*").alias("_rows"))
-    )
-    return versions.groupBy(F.col(key).alias("key_value")).agg(
-        *named(row_count=F.sum("_rows"), version_count=F.count("*"))
+        .groupBy(F.col(key).alias("key_value"))
+        .agg(*named(row_count=F.sum("_rows"), version_count=F.count("*")))
+        .where("row_count > 1")
     )
 
 
@@ -68,13 +69,12 @@ def dominant_values(rows: DataFrame, key: str, min_share: float) -> DataFrame:
 def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the primary keys that occur more than once, telling exact repeats from conflicts."""
     data = SalesData(spark, data_dir)
-    findings = [
-        repeated_keys(data.table(layout.name), layout.key).select(
-            F.lit(layout.name).alias("table_name"), "*"
-        )
-        for layout in LAYOUTS
-    ]
-    return reduce(DataFrame.unionByName, findings)
+
+    def check(layout: Layout) -> DataFrame:
+        repeats = repeated_keys(data.table(layout.name), layout.key)
+        return repeats.select(F.lit(layout.name).alias("table_name"), "*")
+
+    return reduce(DataFrame.unionByName, run_together(spark, (partial(check, layout) for layout in LAYOUTS)))
 
 
 def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:

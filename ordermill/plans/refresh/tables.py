@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.model.layouts import HEADERS, LINES, PRODUCTS, Layout
-from ordermill.model.publish import BY_ORDER_MONTH, BY_PRODUCT_BUCKET, ORDER_TABLE, PRODUCT_TABLE
+from ordermill.model.publish import BY_ORDER_QUARTER, BY_PRODUCT_BUCKET, ORDER_TABLE, PRODUCT_TABLE
 from ordermill.model.sales import SalesData
 from ordermill.model.store import require_loadable, typed
 from ordermill.sources.warehouse import BY_BATCH, Warehouse
@@ -24,7 +24,7 @@ def write_product_table(warehouse: Warehouse, products: DataFrame) -> DataFrame:
 
 def write_order_table(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     """Replace the published order-line table."""
-    return warehouse.write(ORDER_TABLE, orders, partitioning=BY_ORDER_MONTH)
+    return warehouse.write(ORDER_TABLE, orders, partitioning=BY_ORDER_QUARTER)
 
 
 def store_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

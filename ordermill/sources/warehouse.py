@@ -219,6 +219,5 @@ def side_table(owner: str, name: str) -> str:
 def _writer(rows: DataFrame, partitioning: Partitioning | None) -> DataFrameWriter:
     if partitioning is None:
         return rows.write
-    # Rebalancing gives each folder few, full-sized files and splits a dominant folder over tasks.
     placed = rows.withColumn(partitioning.column, F.expr(partitioning.expression))
-    return placed.hint("rebalance", partitioning.column).write.partitionBy(partitioning.column)
+    return placed.write.partitionBy(partitioning.column)

@@ -12,7 +12,7 @@ from ordermill.model.sales import CHANGE_FEEDS
 from ordermill.model.store import typed
 from ordermill.operators.counted import count_rows
 from ordermill.streaming.job import Pace, StreamJob
-from ordermill.streaming.state import Snapshot, first_arrivals
+from ordermill.streaming.state import BatchLog, Snapshot, first_arrivals
 
 SLIDING_REVENUE_TABLE = "sliding_revenue"
 LATE_CHANGE_TABLE = "late_changes"
@@ -23,14 +23,16 @@ def stream_sliding_revenue(
 ) -> DataFrame:
     """Monitor revenue per colour over seven-day windows from every midnight, by ``ModifiedDate``.
 
-    A redelivered line counts once, however late it comes. Lines are summed per day before they
+    A redelivered line counts once, however late it comes. That takes a memory as large as the line
+    table, so it is a Parquet log rather than the state store. Lines are summed per day before they
     are spread over their seven windows.
     """
     job = StreamJob(spark, "sliding_revenue", data_dir, output_dir, pace)
-    products, totals = job.data.products(), Snapshot(job, "daily_totals")
+    products, seen, totals = job.data.products(), BatchLog(job, "lines"), Snapshot(job, "daily_totals")
     sums = {"line_count": count_rows(), "revenue": revenue()}
 
-    def update(lines: DataFrame, batch_no: int) -> None:
+    def update(arrivals: DataFrame, batch_no: int) -> None:
+        lines = seen.add_unseen(batch_no, arrivals, LINES.key)
         valued, day = with_line_value(typed(lines, LINES)), F.to_date("ModifiedDate").alias("day")
         daily = sum_by_product_attributes(valued, products, [day], ["Color"], sums)
         windows = (
@@ -41,7 +43,7 @@ def stream_sliding_revenue(
         )
         job.warehouse.write(SLIDING_REVENUE_TABLE, windows)
 
-    job.run(first_arrivals(job.source(LINES.name).where(F.isnotnull("ModifiedDate"))), update)
+    job.run(job.source(LINES.name).where(F.isnotnull("ModifiedDate")), update)
     return job.warehouse.read(SLIDING_REVENUE_TABLE)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.model.layouts import HEADERS, LINES, Layout
-from ordermill.model.publish import BY_ORDER_MONTH, ORDER_TABLE, join_orders, with_lead_time
+from ordermill.model.publish import BY_ORDER_QUARTER, ORDER_TABLE, join_orders, with_lead_time
 from ordermill.model.sales import CHANGE_FEEDS
 from ordermill.model.store import typed
 from ordermill.operators.joins import lookup_join, skew_join
@@ -81,7 +81,7 @@ def stream_order_status(
             fresh = _statuses(touched.select(log.rows()))
             replace_keys(job.warehouse, STATUS_TABLE, touched, fresh, lambda: _statuses(log.rows()))
         else:
-            job.warehouse.write(STATUS_TABLE, _statuses(log.rows()), partitioning=BY_ORDER_MONTH)
+            job.warehouse.write(STATUS_TABLE, _statuses(log.rows()), partitioning=BY_ORDER_QUARTER)
 
     feed = typed(job.source(CHANGE_FEEDS[HEADERS.name]), HEADERS)
     job.run(first_arrivals(feed.select(_ORDER_ID, *_STATUS_COLUMNS)), update)

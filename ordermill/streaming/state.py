@@ -38,6 +38,14 @@ class BatchLog:
         """Store a batch's rows, and return them as read back."""
         return self._warehouse.write_batch(self._table, rows, batch_no)
 
+    def add_unseen(self, batch_no: int, rows: DataFrame, key: str) -> DataFrame:
+        """Like ``add``, for just the distinct rows that no earlier batch stored."""
+        unseen = rows.distinct()
+        if batch_no:
+            seen = self.before(batch_no, KeySet(rows, key))
+            unseen = unseen.join(seen, [rows[name].eqNullSafe(seen[name]) for name in rows.columns], "left_anti")
+        return self.add(batch_no, unseen.sortWithinPartitions(key))
+
     def rows(self) -> DataFrame:
         """Everything stored so far."""
         return self._warehouse.read(self._table)

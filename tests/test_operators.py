@@ -15,6 +15,7 @@ from ordermill.operators.counted import count_rows, left_join_counted, total
 from ordermill.operators.graphs import connected_components, page_rank
 from ordermill.operators.itemsets import frequent_itemsets
 from ordermill.operators.joins import fan_out_join, skew_join, suffix_clashes
+from ordermill.operators.key_bitmaps import possibly_repeated_keys, unmatched_keys
 from ordermill.operators.pairs import frequent_pairs
 from ordermill.operators.quantiles import approx_quantiles, exact_quantiles
 from ordermill.operators.regression import fit_lines
@@ -49,6 +50,17 @@ def test_fan_out_join_equals_a_left_join(sides):
     assert_same_rows(fan_out_join(left, right, "key"), tuples(left.join(right, "key", "left")))
 
 
+def test_key_bitmaps(spark, draw):
+    extremes = [-(2**63), -33, -1, 0, 31, 2**63 - 1]
+    left = [*range(1000, 2000), 1001, 1002, 1100, *[1500] * 3, *[1600] * 4000, *extremes, *extremes[::2]]
+    right = draw.sample(left, 700)
+    left_rows, right_rows = (frame(spark, "key long", zip(keys)) for keys in (left, right))
+    assert_same_rows(unmatched_keys(left_rows, right_rows, "key"), list(zip(set(left) - set(right))))
+    beside_many_copies = {*range(1472, 1504), *range(1600, 1632)}
+    repeated = {key for key, count in Counter(left).items() if count > 1}
+    assert_same_rows(possibly_repeated_keys(left_rows, "key"), list(zip(repeated | beside_many_copies)))
+
+
 def test_counted_rows_give_the_totals_of_the_multiplied_rows(sides):
     left, right = sides
     plain = left.join(right, "key", "left").groupBy("label").agg(F.count("*"), F.sum("amount"))

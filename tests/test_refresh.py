@@ -10,7 +10,6 @@ from ordermill.functions.categories import CATEGORY_RULES, CategoryRule, derive_
 from ordermill.model.layouts import LAYOUTS, LINES
 from ordermill.model.publish import CATEGORY, LEAD_TIME, LINE_VALUE, fill_products
 from ordermill.model.store import LoadError, typed
-from ordermill.plans.refresh.export import export_orders_csv
 from ordermill.plans.refresh.full import full_refresh
 from ordermill.plans.refresh.ingest import raw_ingest
 from ordermill.plans.refresh.tables import store_order_header
