@@ -21,6 +21,11 @@ def struct_of(**fields: Column) -> Column:
     return F.struct(*named(**fields))
 
 
+def computed_once(value: Column) -> Column:
+    """The value as a generator's output, so that later filters cannot inline and repeat it."""
+    return F.explode(F.array(value))
+
+
 def array_where(entries: Iterable[tuple[Column, Column]]) -> Column:
     """An array of the values of those ``(condition, value)`` entries whose condition holds.
 

@@ -13,7 +13,7 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _PLAIN_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf'(?:"{_QUOTED_TEXT}")?+{_PLAIN_TEXT}'
 _RECORD = rf"(?!\A\ufeff|\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_OPEN_AT_END = rf'(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
+_ALL_CLOSED = rf'\A(?:[^"]++|(?<=[^,\n])"|"{_QUOTED_TEXT}")*+\z'
 
 
 def split_records(file_text: Column) -> Column:
@@ -39,13 +39,9 @@ def has_more_fields(record: Column, count: int) -> Column:
     return record.rlike(rf"\A(?:{_FIELD},){{{count}}}+")
 
 
-def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
-    """Whether a quoted field is still open at the end of one physical line."""
-    if starts_inside:
-        pattern = rf'\A{_QUOTED_TEXT}(?:\z|"[^,]*+,{_OPEN_AT_END})'
-    else:
-        pattern = rf"\A{_OPEN_AT_END}"
-    return F.when(line.contains('"'), line.rlike(pattern)).otherwise(starts_inside)
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether a quoted field is still open at the end of a text that begins with a record."""
+    return text.contains('"') & ~text.rlike(_ALL_CLOSED)
 
 
 def _unquote(field: Column) -> Column:

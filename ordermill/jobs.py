@@ -9,6 +9,7 @@ from ordermill.plans.baskets.recommendations import recommend_products
 from ordermill.plans.changes.history import color_revenue_as_ordered, product_history
 from ordermill.plans.changes.impact import publish_orders_diff, restate_color_revenue
 from ordermill.plans.changes.merge import (
+    incremental_refresh,
     merge_publish_orders,
     reload_order_year,
     upsert_publish_product,
@@ -28,6 +29,7 @@ from ordermill.plans.deliveries.inspection import (
 )
 from ordermill.plans.deliveries.loading import append_delivered_lines, quarantine_bad_records
 from ordermill.plans.fulfilment.lead_times import lead_time_by_category, lead_time_percentiles
+from ordermill.plans.fulfilment.order_days import estimate_order_days
 from ordermill.plans.fulfilment.prediction import predict_lead_time
 from ordermill.plans.fulfilment.shipping import on_time_shipping, open_order_backlog
 from ordermill.plans.pricing.margins import price_volume_bridge, price_waterfall
@@ -44,6 +46,7 @@ from ordermill.plans.quality.cleaning import (
     month_only_date_impact,
 )
 from ordermill.plans.quality.keys import approx_hot_keys, foreign_key_check, primary_key_check
+from ordermill.plans.quality.labels import label_variants
 from ordermill.plans.quality.lines import order_line_exceptions, revenue_reconciliation
 from ordermill.plans.refresh.export import export_orders_csv
 from ordermill.plans.refresh.full import full_refresh
@@ -98,6 +101,7 @@ _ALL = (
     primary_key_check,
     foreign_key_check,
     approx_hot_keys,
+    label_variants,
     revenue_reconciliation,
     order_line_exceptions,
     product_history,
@@ -106,6 +110,7 @@ _ALL = (
     restate_color_revenue,
     upsert_publish_product,
     merge_publish_orders,
+    incremental_refresh,
     reload_order_year,
     revenue_rollup,
     top_products_by_category,
@@ -124,6 +129,7 @@ _ALL = (
     price_elasticity,
     lead_time_by_category,
     lead_time_percentiles,
+    estimate_order_days,
     predict_lead_time,
     on_time_shipping,
     open_order_backlog,

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.columns import named, struct_of
+from ordermill.functions.columns import computed_once, named, struct_of
 from ordermill.functions.csv_text import header_names, split_fields, split_records
 from ordermill.functions.parsing import null_if_missing
 from ordermill.model.layouts import LAYOUTS, Layout
@@ -36,7 +36,7 @@ def check_files(deliveries: DataFrame) -> DataFrame:
         .when(F.size(F.array_except("required", "header")) > 0, "missing_columns")
         .otherwise("ok")
     )
-    header = _computed_once(header_names(F.col("FileText")))
+    header = computed_once(header_names(F.col("FileText")))
     described = deliveries.withColumn("required", required).withColumn("header", header)
     return described.withColumn("status", status)
 
@@ -48,7 +48,7 @@ def records_of(files: DataFrame) -> DataFrame:
     return (
         files.select(*about_file, records)
         .withColumn("record_no", F.col("record_no").cast("long"))
-        .withColumn("fields", _computed_once(split_fields(F.col("record"))))
+        .withColumn("fields", computed_once(split_fields(F.col("record"))))
     )
 
 
@@ -115,8 +115,3 @@ def _by_layout(values: dict[Layout, Column]) -> Column:
 
 def _literals(names: Sequence[str]) -> Column:
     return F.array(*map(F.lit, names))
-
-
-def _computed_once(value: Column) -> Column:
-    """The value as a generator's output, so that later filters cannot inline and repeat it."""
-    return F.explode(F.array(value))

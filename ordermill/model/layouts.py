@@ -39,7 +39,8 @@ LENIENT_DATE = ColumnType("timestamp_ntz", parse_date)
 class Layout:
     """An exported file. It must have all ``columns``, and may have ``optional`` and other ones.
 
-    ``control_column`` is the amount whose sum is reported to check a load.
+    ``control_column`` is the amount whose sum is reported to check a load, and ``change_feed`` the
+    table of the changes made since the export.
     """
 
     name: str
@@ -47,6 +48,7 @@ class Layout:
     columns: Mapping[str, ColumnType]
     optional: tuple[str, ...]
     control_column: str
+    change_feed: str
 
     @property
     def file_name(self) -> str:
@@ -86,6 +88,7 @@ PRODUCTS = Layout(
     },
     optional=("ProductName", "Description"),
     control_column="ListPrice",
+    change_feed="product_changes",
 )
 
 HEADERS = Layout(
@@ -103,6 +106,7 @@ HEADERS = Layout(
     },
     optional=("OrderNote",),
     control_column="Freight",
+    change_feed="order_header_changes",
 )
 
 LINES = Layout(
@@ -118,6 +122,7 @@ LINES = Layout(
     },
     optional=(),
     control_column="UnitPrice",
+    change_feed="order_detail_changes",
 )
 
 LAYOUTS = (PRODUCTS, HEADERS, LINES)

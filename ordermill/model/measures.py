@@ -9,6 +9,7 @@ from ordermill.functions.columns import named
 from ordermill.functions.money import or_zero, ratio, sum_money
 from ordermill.model.publish import LEAD_TIME, LINE_VALUE, with_line_value
 from ordermill.operators.counted import count_rows, counted, left_join_counted, total
+from ordermill.operators.joins import lookup_join
 
 
 def order_year() -> Column:
@@ -53,6 +54,20 @@ def sum_by_product_attributes(
     )
 
 
+def with_product_sales(products: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add to product rows the number of their typed ``lines`` and their ``revenue``; null if unsold."""
+    per_product = with_line_value(lines).groupBy("ProductID")
+    sales = per_product.agg(*named(lines=F.count("*"), revenue=sum_money(LINE_VALUE)))
+    return lookup_join(products, sales, "ProductID")
+
+
+def product_sales_sums() -> list[Column]:
+    """Aggregates over counted product rows that went through ``with_product_sales``."""
+    return named(
+        product_rows=count_rows(), line_count=F.zeroifnull(total("lines")), revenue=or_zero(total("revenue"))
+    )
+
+
 def sum_by_order(lines: DataFrame, headers: DataFrame, **sums: Column) -> DataFrame:
     """One row per order that has lines: its ``revenue``, further ``sums`` and its header columns.
 

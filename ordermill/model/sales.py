@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import is_month_only
-from ordermill.model.layouts import HEADERS, LINES, PRODUCTS, Layout
+from ordermill.model.layouts import HEADERS, LAYOUTS, LINES, PRODUCTS, Layout
 from ordermill.model.publish import count_orders, fill_products, join_orders, with_lead_time
 from ordermill.model.store import typed
 from ordermill.operators.joins import lookup_join
@@ -13,35 +13,32 @@ from ordermill.sources import files
 
 MONTH_ONLY = "is_month_only"
 
-CHANGE_FEEDS = {
-    PRODUCTS.name: "product_changes",
-    HEADERS.name: "order_header_changes",
-    LINES.name: "order_detail_changes",
-}
-
 _UNSPLIT_BYTES = 16 << 20
 _BYTES_PER_TASK = 256 << 10
 
 
 class SalesData:
-    """Lazy DataFrames over ``<data_dir>/<table>.parquet``. Nothing is written or refused here."""
+    """Lazy DataFrames over the tables of ``data_dir``. Nothing is written or refused here.
+
+    A table is ``<name>.parquet``, with required integers as longs and other exported values as text.
+    For a main table the ``raw_<name>`` of a refresh will do too, so ``data_dir`` may be its output.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
-        self._opened: dict[str, DataFrame] = {}
+        self._opened: dict[str, tuple[str, DataFrame]] = {}
 
     def table(self, name: str) -> DataFrame:
         """A source table as it is."""
-        if name not in self._opened:
-            self._opened[name] = self.spark.read.parquet(self._path(name))
-        return self._opened[name]
+        return self._open(name)[1]
 
     def spread(self, name: str) -> DataFrame:
         """A source table for heavy work: dealt out to all cores if it is too small to be split."""
-        size = files.total_size(self.spark, self._path(name))
+        path, rows = self._open(name)
+        size = files.total_size(self.spark, path)
         tasks = min(size // _BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
-        return self.table(name).repartition(tasks) if size < _UNSPLIT_BYTES and tasks > 1 else self.table(name)
+        return rows.repartition(tasks) if size < _UNSPLIT_BYTES and tasks > 1 else rows
 
     def stored(self, layout: Layout) -> DataFrame:
         """All rows of a main table, typed."""
@@ -53,7 +50,7 @@ class SalesData:
 
     def changes(self, layout: Layout) -> DataFrame:
         """The change feed of a main table, typed."""
-        return typed(self.table(CHANGE_FEEDS[layout.name]), layout)
+        return typed(self.table(layout.change_feed), layout)
 
     def corrected(self, layout: Layout) -> DataFrame:
         """The typed rows of a main table after its change feed."""
@@ -80,10 +77,26 @@ class SalesData:
         raw = current_rows(self.table(HEADERS.name), HEADERS.key)
         return with_lead_time(typed_with_precision(raw))
 
-    def _path(self, name: str) -> str:
-        return f"{self.data_dir}/{name}.parquet"
+    def _open(self, name: str) -> tuple[str, DataFrame]:
+        if name not in self._opened:
+            path = f"{self.data_dir}/{name}.parquet"
+            layout = next((layout for layout in LAYOUTS if layout.name == name), None)
+            landed = layout and f"{self.data_dir}/{layout.raw_table}"
+            if landed and not files.exists(self.spark, path) and files.exists(self.spark, landed):
+                self._opened[name] = landed, _as_source(self.spark.read.parquet(landed), layout)
+            else:
+                self._opened[name] = path, self.spark.read.parquet(path)
+        return self._opened[name]
 
 
 def typed_with_precision(raw_headers: DataFrame) -> DataFrame:
     """Type headers, noting in ``is_month_only`` what typing hides: a guessed order day."""
     return typed(raw_headers.withColumn(MONTH_ONLY, is_month_only(F.col("OrderDate"))), HEADERS)
+
+
+def _as_source(landed: DataFrame, layout: Layout) -> DataFrame:
+    """An all-text raw table in the shape of a source table; optional columns it lacks are null."""
+    absent = [name for name in (*layout.optional, "ModifiedDate") if name not in landed.columns]
+    integers = {name: kind.parse(F.col(name)) for name, kind in layout.columns.items() if kind.required}
+    completed = landed.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
+    return completed.withColumns({**integers, "ModifiedDate": F.col("ModifiedDate").try_cast("timestamp_ntz")})

@@ -20,13 +20,15 @@ from ordermill.model.publish import (
     fill_products,
     join_orders,
 )
-from ordermill.model.sales import CHANGE_FEEDS, SalesData
+from ordermill.model.sales import SalesData
+from ordermill.operators.joins import skew_join
 from ordermill.operators.key_set import KeySet
 from ordermill.operators.merge import replace_keys
 from ordermill.operators.versions import apply_changes, latest_changes
+from ordermill.plans.refresh.full import export_reports
 from ordermill.plans.refresh.tables import write_order_table, write_product_table
 from ordermill.session import run_together
-from ordermill.sources.scratch import materialize
+from ordermill.sources.scratch import materialize_together
 from ordermill.sources.warehouse import Warehouse, side_table
 
 
@@ -74,12 +76,9 @@ def merge_order_changes(
             apply_changes(lines, line_log, LINES.key), apply_changes(headers, header_log, HEADERS.key)
         )
 
-    fresh_lines, fresh_headers = run_together(
-        warehouse.spark,
-        [
-            partial(materialize, touched.select(apply_changes(touched.select(lines), line_log, LINES.key))),
-            partial(materialize, apply_changes(touched.select(headers), touched.select(header_log), HEADERS.key)),
-        ],
+    fresh_lines, fresh_headers = materialize_together(
+        touched.select(apply_changes(touched.select(lines), line_log, LINES.key)),
+        apply_changes(touched.select(headers), touched.select(header_log), HEADERS.key),
     )
     replace_keys(warehouse, ORDER_TABLE, touched, join_orders(fresh_lines, fresh_headers), rebuild)
 
@@ -89,7 +88,7 @@ def reload_year(warehouse: Warehouse, lines: DataFrame, headers: DataFrame, year
     in_year = headers.where(F.year("OrderDate") == year)
     its_lines = KeySet(in_year, HEADERS.key).select(lines)
     quarters = [year * 10 + quarter for quarter in (1, 2, 3, 4)]
-    warehouse.replace_partitions(ORDER_TABLE, join_orders(its_lines, in_year), quarters)
+    warehouse.replace_partitions(ORDER_TABLE, join_orders(its_lines, in_year, skew_join), quarters)
 
 
 def upsert_publish_product(
@@ -116,6 +115,17 @@ def merge_publish_orders(
     return warehouse.read(ORDER_TABLE)
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge all three change feeds into the published tables, and export both reports anew.
+
+    Returns the row count and a control total of each of these four outputs, as the full refresh does.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    merges = (merge_publish_orders, upsert_publish_product)
+    orders, products = run_together(spark, (partial(job, spark, data_dir, warehouse.root) for job in merges))
+    return export_reports(warehouse, orders, products)
+
+
 def reload_order_year(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2024
 ) -> DataFrame:
@@ -139,5 +149,5 @@ def _log_changes(
     warehouse: Warehouse, table: str, layout: Layout, changes: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Add a batch's deciding changes to a table's log; return them and the whole log."""
-    log = side_table(table, CHANGE_FEEDS[layout.name])
+    log = side_table(table, layout.change_feed)
     return warehouse.write_batch(log, latest_changes(changes, layout.key)), warehouse.read(log)

@@ -1,7 +1,7 @@
 """Two more ways to a category for products that lack one: users' own rules, and a classifier."""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,9 @@ from ordermill.sources.scratch import materialize
 
 RULE_TABLE = "category_rules"
 
-_VOCABULARY_SIZE = 1 << 16
+# These two bound the model that every executor holds. Rarer labels are typing errors, not suggestions.
+_VOCABULARY_SIZE = 1 << 15
+_MOST_LABELS = 200
 _HELD_OUT_EVERY = 5
 _MEASURES = ("ListPrice", "Weight", "SafetyStockLevel")
 
@@ -48,16 +50,18 @@ def suggest_categories(products: DataFrame) -> DataFrame:
         products.withColumns({"split": split, "traits": _traits()}).select(*about_product, "traits")
     )
     train = described.where("split = 'train'")
-    if train.isEmpty():
+    commonest = train.groupBy(CATEGORY).count().orderBy(F.desc("count"), CATEGORY).take(_MOST_LABELS)
+    if not commonest:
         unknown = ["CAST(NULL AS string) AS predicted_category", "CAST(NULL AS double) AS confidence"]
         return described.selectExpr(*about_product, *unknown)
 
-    labels = StringIndexer(inputCol=CATEGORY, outputCol="label").fit(train)
+    labels = [row[CATEGORY] for row in commonest]
+    numbering = StringIndexerModel.from_labels(labels, CATEGORY, "label", handleInvalid="skip")
     vocabulary = CountVectorizer(
         inputCol="traits", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True
     ).fit(train)
-    model = NaiveBayes(smoothing=0.1).fit(vocabulary.transform(labels.transform(train)))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels)
+    model = NaiveBayes(smoothing=0.1).fit(vocabulary.transform(numbering.transform(train)))
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels)
     confidence = F.array_max(vector_to_array("probability")).alias("confidence")
     scored = naming.transform(model.transform(vocabulary.transform(described)))
     return scored.select(*about_product, "predicted_category", confidence)

@@ -14,6 +14,8 @@ from ordermill.operators.series import fill_calendar
 
 # With less history than this, a slope would mostly measure the season.
 _MONTHS_FOR_TREND = 18
+# A month this many times above the category's 95th percentile is a one-off, not a pattern.
+_ONE_OFF_FACTOR = 2
 
 
 def monthly_demand(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -28,7 +30,8 @@ def forecast_demand(demand: DataFrame, cutoff: date, months: int) -> DataFrame:
 
     A rough trend gives the seasonal factors, and the final trend is fitted with the season taken
     out. A factor is the mean of the category's own and that of all categories, which steadies
-    small ones. The actual units and the plain historical mean come along for comparison.
+    small ones. One-off months are not learnt from. The actual units and the plain historical mean
+    come along for comparison.
     """
     first_month = month_start(F.lit(cutoff))
     series = (
@@ -39,8 +42,10 @@ def forecast_demand(demand: DataFrame, cutoff: date, months: int) -> DataFrame:
         .withColumn("baseline_units", F.avg("known").over(Window.partitionBy(CATEGORY)))
         .where("baseline_units > 0")
     )
+    busy_month = F.percentile_approx("known", 0.95).over(Window.partitionBy(CATEGORY))
     fitted = (
-        series.withColumn("rough_trend", _trend(F.col("known")))
+        series.withColumn("known", F.when(F.col("known") <= busy_month * _ONE_OFF_FACTOR, F.col("known")))
+        .withColumn("rough_trend", _trend(F.col("known")))
         .withColumn("season", (_seasonal_factor() + _seasonal_factor(CATEGORY)) / 2)
         .withColumn("trend", _trend(F.try_divide("known", "season")))
     )

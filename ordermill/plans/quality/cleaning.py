@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.categories import derive_category
-from ordermill.functions.columns import array_where, named, struct_of
-from ordermill.functions.money import or_zero, ratio, sum_money
+from ordermill.functions.columns import array_where, struct_of
+from ordermill.functions.money import ratio
 from ordermill.functions.parsing import null_if_missing
 from ordermill.model.layouts import FLAG, HEADERS, LAYOUTS, LINES, PRODUCTS, TEXT, Layout
-from ordermill.model.measures import sum_by_product_attributes
-from ordermill.model.publish import LEAD_TIME, LINE_VALUE, count_orders, with_line_value
+from ordermill.model.measures import product_sales_sums, sum_by_product_attributes, with_product_sales
+from ordermill.model.publish import CATEGORY, LEAD_TIME, SUBCATEGORY, count_orders
 from ordermill.model.sales import MONTH_ONLY, SalesData, typed_with_precision
 from ordermill.operators.counted import collapse, count_rows, total
-from ordermill.operators.joins import skew_join
 
 
 def silent_changes(raw: DataFrame, layout: Layout) -> DataFrame:
@@ -44,7 +43,7 @@ def category_origins(stored_products: DataFrame, lines: DataFrame) -> DataFrame:
     A category is ``given``, ``derived`` by the rules, given but ``contradicted`` by them, or still
     ``unmapped``.
     """
-    given, by_rule = F.col("ProductCategoryName"), F.col("by_rule")
+    given, by_rule = F.col(CATEGORY), F.col("by_rule")
     origin = (
         F.when(given.isNull() & by_rule.isNull(), "unmapped")
         .when(given.isNull(), "derived")
@@ -52,22 +51,14 @@ def category_origins(stored_products: DataFrame, lines: DataFrame) -> DataFrame:
         .otherwise("given")
     )
     products = collapse(
-        stored_products.withColumn("by_rule", derive_category(F.col("ProductSubCategoryName"))),
+        stored_products.withColumn("by_rule", derive_category(F.col(SUBCATEGORY))),
         "ProductID",
-        "ProductSubCategoryName",
-        *named(ProductCategoryName=F.coalesce(given, by_rule), origin=origin),
-    )
-    per_product = with_line_value(lines).groupBy("ProductID")
-    sales = per_product.agg(*named(lines=F.count("*"), revenue=sum_money(LINE_VALUE)))
-    return (
-        skew_join(products, sales, "ProductID", "left")
-        .groupBy("ProductSubCategoryName", "ProductCategoryName", "origin")
-        .agg(
-            count_rows().alias("product_rows"),
-            F.coalesce(total("lines"), F.lit(0)).alias("line_count"),
-            or_zero(total("revenue")).alias("revenue"),
-        )
+        SUBCATEGORY,
+        F.coalesce(given, by_rule).alias(CATEGORY),
+        origin.alias("origin"),
     )
+    sold = with_product_sales(products, lines)
+    return sold.groupBy(SUBCATEGORY, CATEGORY, "origin").agg(*product_sales_sums())
 
 
 def lead_times_by_date_precision(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -82,8 +73,8 @@ def lead_times_by_date_precision(orders: DataFrame, products: DataFrame) -> Data
     }
     measured = orders.where(lead_time.isNotNull())
     full_lines, month_lines = F.col("full_date_lines"), F.col("month_only_lines")
-    return sum_by_product_attributes(measured, products, [], ["ProductCategoryName"], sums).select(
-        "ProductCategoryName",
+    return sum_by_product_attributes(measured, products, [], [CATEGORY], sums).select(
+        CATEGORY,
         full_lines,
         month_lines,
         ratio(F.col("all_days"), full_lines + month_lines).alias("average_all"),

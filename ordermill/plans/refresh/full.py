@@ -51,17 +51,24 @@ def full_refresh(
             partial(write_product_table, warehouse, fill_products(stored[PRODUCTS])),
         ],
     )
+    summaries = [
+        *(_summary(layout.raw_table, warehouse.read(layout.raw_table)) for layout in LAYOUTS),
+        *(_summary(layout.store_table, stored[layout], layout.control_column) for layout in LAYOUTS),
+        export_reports(warehouse, orders, products),
+    ]
+    return reduce(DataFrame.unionByName, summaries)
+
+
+def export_reports(warehouse: Warehouse, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Export both reports from the published tables; return the control totals of all four."""
     top_colors, lead_times = run_together(
-        spark,
+        warehouse.spark,
         [
             partial(export_top_colors, warehouse, orders, products),
             partial(export_lead_times, warehouse, orders, products),
         ],
     )
-
     summaries = [
-        *(_summary(layout.raw_table, warehouse.read(layout.raw_table)) for layout in LAYOUTS),
-        *(_summary(layout.store_table, stored[layout], layout.control_column) for layout in LAYOUTS),
         _summary(PRODUCT_TABLE, products, PRODUCTS.control_column),
         _summary(ORDER_TABLE, orders, LINE_VALUE),
         _summary(TOP_COLOR_REPORT, top_colors, "revenue"),

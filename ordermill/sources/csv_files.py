@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ordermill.functions.columns import column
-from ordermill.functions.csv_text import ends_inside_quotes, has_more_fields
+from ordermill.functions.columns import column, computed_once
+from ordermill.functions.csv_text import ends_inside_quotes, has_more_fields, split_fields
 from ordermill.functions.parsing import null_if_missing
 from ordermill.sources import files
 from ordermill.sources.csv_lines import join_broken_lines
@@ -18,12 +18,15 @@ ROWS_PER_FILE = 2_000_000
 
 _DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 _RAGGED_RECORD = "_ragged_record"
 _HEADER_LINES = 100
+# Splitting a file with quoted line breaks takes about this many times the work of reading it whole.
+_COST_OF_SPLITTING = 4
 
 
 def read_csv(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
@@ -33,35 +36,20 @@ def read_csv(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_
     many fields fails the job. Nameless and repeated header fields get a name from their position.
 
     Spark's reader either splits a file or understands line breaks inside quotes, never both. So
-    files are read whole only if none is larger than ``whole_file_bytes`` or a core's fair share.
-    Larger ones are always split, and records that span lines are put together again afterwards.
+    files are read whole only if they are within ``whole_file_bytes``, or many enough to occupy the
+    cluster. Others are split, and records that span lines are put together again afterwards.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"No CSV file at {path}.")
     lines = spark.read.text(path, lineSep="\n")
     header, ends_in_crlf = _read_header(lines, path)
-    names = _distinct_names(header)
-    schema = StructType([StructField(name, StringType()) for name in (*names, _RAGGED_RECORD)])
-    options = {**_DIALECT, "columnNameOfCorruptRecord": _RAGGED_RECORD}
-    reader = spark.read.schema(schema).options(header=True, enforceSchema=names != header, **options)
-
-    sizes = files.list_sizes(spark, path).values()
-    fair_share = sum(sizes) / max(spark.sparkContext.defaultParallelism, 2)
     # In a CRLF file the whole-file reader would turn a quoted CRLF into LF.
-    if max(sizes) <= max(whole_file_bytes, fair_share) and not ends_in_crlf:
-        records = reader.csv(path, multiLine=True)
-    elif lines.where(_breaks_a_record(F.col("value"))).isEmpty():
-        records = reader.csv(path)
+    whole_files = _suit_one_task_each(spark, path, whole_file_bytes) and not ends_in_crlf
+    if whole_files or lines.where(_breaks_a_record(F.col("value"))).isEmpty():
+        rows = _read_directly(spark, path, header, whole_files)
     else:
-        records = _parse_records(join_broken_lines(lines), header, schema, options)
-
-    too_long = has_more_fields(F.col(_RAGGED_RECORD), len(names))
-    complaint = F.format_string(
-        "The record of %s that begins with %s has more fields than the header.", F.lit(path), column(names[0])
-    )
-    return records.where(_fail_if(too_long, complaint)).select(
-        *(null_if_missing(column(name)).alias(name) for name in names)
-    )
+        rows = _split_into_columns(join_broken_lines(lines), path, header)
+    return rows.select(*(null_if_missing(column(name)).alias(name) for name in rows.columns))
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -78,6 +66,12 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return rows.sparkSession.read.schema(rows.schema).options(multiLine=True, **options).csv(path)
 
 
+def _suit_one_task_each(spark: SparkSession, path: str, whole_file_bytes: int) -> bool:
+    sizes = files.list_sizes(spark, path).values()
+    tasks_wanted = max(spark.sparkContext.defaultParallelism / _COST_OF_SPLITTING, 2)
+    return max(sizes) <= max(whole_file_bytes, sum(sizes) / tasks_wanted)
+
+
 def _read_header(lines: DataFrame, path: str) -> tuple[list[str], bool]:
     """The header's fields, and whether it ends in CRLF."""
     head = [row.value + "\n" for row in lines.where(~lines.value.isin("", "\r")).head(_HEADER_LINES)]
@@ -100,18 +94,38 @@ def _distinct_names(header: Sequence[str]) -> list[str]:
 def _breaks_a_record(line: Column) -> Column:
     """Whether Spark's line-by-line reader, which also stops at a lone CR, would cut a record."""
     inner_return = line.contains("\r") & line.rlike(r"\r(?!\z)")
-    return ends_inside_quotes(line, starts_inside=False) | inner_return
+    return ends_inside_quotes(line) | inner_return
+
+
+def _read_directly(spark: SparkSession, path: str, header: list[str], whole_files: bool) -> DataFrame:
+    names = _distinct_names(header)
+    rows = spark.read.options(**_DIALECT).csv(
+        path,
+        StructType([StructField(name, StringType()) for name in (*names, _RAGGED_RECORD)]),
+        header=True,
+        enforceSchema=names != header,
+        multiLine=whole_files,
+        columnNameOfCorruptRecord=_RAGGED_RECORD,
+    )
+    too_long = has_more_fields(F.col(_RAGGED_RECORD), len(names))
+    checked = rows.where(F.when(too_long, _refuse_record(path, column(names[0]))).otherwise(True))
+    return checked.drop(_RAGGED_RECORD)
 
 
-def _parse_records(
-    records: DataFrame, header: Sequence[str], schema: StructType, options: dict[str, str]
-) -> DataFrame:
-    parsed = records.select("is_header", F.from_csv("record", schema.toDDL(), options).alias("row"))
-    found = F.array(*(F.coalesce(parsed.row[name], F.lit("")) for name in schema.names[:-1]))
-    same_header = _fail_if(found != F.lit(list(header)), F.lit("The parts' CSV headers differ."))
-    return parsed.where(F.when(parsed.is_header, ~same_header).otherwise(True)).select("row.*")
+def _split_into_columns(records: DataFrame, path: str, header: list[str]) -> DataFrame:
+    fields, is_header = F.col("fields"), F.col("is_header")
+    is_data = (
+        F.when(is_header & (fields != F.lit(header)), F.raise_error(f"The headers in {path} differ."))
+        .when(F.size(fields) > len(header), _refuse_record(path, fields[0]))
+        .otherwise(~is_header)
+    )
+    return (
+        records.withColumn("fields", computed_once(split_fields(F.col("record"))))
+        .where(is_data)
+        .select(*(F.get(fields, place).alias(name) for place, name in enumerate(_distinct_names(header))))
+    )
 
 
-def _fail_if(condition: Column, message: Column) -> Column:
-    """True, unless ``condition`` holds, which fails the job."""
-    return F.when(condition, F.raise_error(message)).otherwise(True)
+def _refuse_record(path: str, first_field: Column) -> Column:
+    complaint = "The record of %s that begins with %s has more fields than the header."
+    return F.raise_error(F.format_string(complaint, F.lit(path), first_field))

@@ -1,106 +1,107 @@
 """Putting CSV records back together after a large file was split into physical lines.
 
-A task that reads a block from the middle of a file cannot know whether it starts inside a quoted
-field. So each block is summed up by where it ends for either start, a pass over those summaries
-(one row per block) settles every block's true start, and the blocks then find their records in
-parallel. No task ever holds more than a block and the records that cross its edges.
+A task that reads from the middle of a file cannot know whether it starts inside a quoted field.
+So lines are gathered into chunks, and each chunk is summed up by where it ends for either start.
+A pass over those summaries settles every chunk's true start, and the chunks then find their
+records in parallel. Only the records that cross a chunk's edge are joined afterwards.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.csv_text import ends_inside_quotes
+from ordermill.functions.columns import computed_once
+from ordermill.functions.csv_text import ends_inside_quotes, split_records
 from ordermill.sources.scratch import materialize
 
-_BLOCK = ("file", "block")
+LINES_PER_CHUNK = 4096
+
+_CHUNK = ["file", "block", "chunk"]
 
 
 def join_broken_lines(lines: DataFrame) -> DataFrame:
     """Turn a text scan, split at LF, into ``(record, is_header)`` rows without empty lines."""
-    in_block = Window.partitionBy(*_BLOCK).orderBy("line_no")
+    chunks = materialize(_chunks(lines))
+    placed = chunks.join(materialize(_quote_states(chunks)), _CHUNK)
+    is_whole = ~F.col("lacks_start") & ~F.col("lacks_end")
+    fragments = _pieces(placed.where("starts_inside OR ends_inside")).where(~is_whole)
+    return _pieces(placed).where(is_whole).select("record", "is_header").union(_join_fragments(fragments))
+
+
+def _chunks(lines: DataFrame) -> DataFrame:
+    """Runs of lines as one ``text``, and whether it ends inside quotes if begun outside or inside."""
     numbered = lines.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("text"),
-        ends_inside_quotes(F.col("value"), starts_inside=False).alias("from_outside"),
-        ends_inside_quotes(F.col("value"), starts_inside=True).alias("from_inside"),
+        F.concat("value", F.lit("\n")).alias("line"),
     )
-    traced = materialize(_chain_quote_states(numbered, in_block))
-
-    ends_inside = F.when(F.col("starts_inside"), F.col("from_inside")).otherwise(
-        F.col("from_outside")
-    )
-    continues = F.coalesce(F.lag("is_open").over(in_block), F.col("starts_inside"))
-    is_empty = ~F.col("continues") & F.col("text").isin("", "\r")
-    pieces = (
-        traced.join(_block_starts(traced), list(_BLOCK))
-        .withColumn("is_open", ends_inside)
-        .withColumn("continues", continues)
-        .where(~is_empty)
-        .withColumn("record_no", F.count_if(~F.col("continues")).over(in_block))
-        .groupBy(*_BLOCK, "record_no")
-        .agg(
-            _join_lines("line_no").alias("text"),
-            F.max_by("is_open", "line_no").alias("is_open"),
-            F.bool_or(F.col("has_header") & (F.col("record_no") == 1)).alias("is_header"),
+    text = F.col("text")
+    return (
+        numbered.withColumn("chunk", F.expr(f"line_no div {LINES_PER_CHUNK}"))
+        .groupBy(*_CHUNK)
+        .agg(_concatenate("line", "line_no").alias("text"))
+        .select(
+            "*",
+            ends_inside_quotes(text).alias("from_outside"),
+            ends_inside_quotes(F.concat(F.lit('"'), text)).alias("from_inside"),
+            text.rlike(r"[^\r\n]").alias("has_text"),
         )
     )
 
-    crosses_an_edge = F.col("is_open") | (F.col("record_no") == 0)
-    whole = pieces.where(~crosses_an_edge).select("text", "is_header")
-    return whole.unionByName(_join_across_blocks(pieces.where(crosses_an_edge))).select(
-        F.regexp_replace("text", r"\r\z", "").alias("record"), "is_header"
-    )
-
 
-def _chain_quote_states(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Turn each step's own end states into those after all steps so far.
+def _quote_states(chunks: DataFrame) -> DataFrame:
+    """Per chunk: whether it starts and ends inside quotes, and whether the header begins in it.
 
-    ``from_outside`` and ``from_inside`` say whether a step ends inside quotes, given how it
-    starts. A step thus keeps the state, flips it or forces it, and the state after many steps is
-    the last forced one, flipped as often as has happened since.
+    A chunk keeps the state, flips it or forces it. The state after many chunks is thus the last
+    forced one, flipped as often as has happened since.
     """
+    in_file = Window.partitionBy("file").orderBy("block", "chunk")
     outside, inside, flipped = F.col("from_outside"), F.col("from_inside"), F.col("flipped")
-    forced = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(order)
+    forced = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(in_file)
     return (
-        steps.withColumn("flipped", F.count_if(outside & ~inside).over(order) % 2 == 1)
-        .withColumns(
-            {
-                "from_outside": F.coalesce(forced, F.lit(False)) != flipped,
-                "from_inside": F.coalesce(forced, F.lit(True)) != flipped,
-            }
+        chunks.withColumn("flipped", F.count_if(outside & ~inside).over(in_file) % 2 == 1)
+        .withColumn("ends_inside", F.coalesce(forced, F.lit(False)) != flipped)
+        .select(
+            *_CHUNK,
+            F.lag("ends_inside", default=False).over(in_file).alias("starts_inside"),
+            "ends_inside",
+            (F.count_if("has_text").over(in_file) == 1).alias("has_header"),
         )
-        .drop("flipped")
     )
 
 
-def _block_starts(traced: DataFrame) -> DataFrame:
-    """Per block: whether it starts inside quotes, and whether its first record is the header."""
-    in_file = Window.partitionBy("file").orderBy("block")
-    summaries = traced.groupBy(*_BLOCK).agg(
-        F.max_by("from_outside", "line_no").alias("from_outside"),
-        F.max_by("from_inside", "line_no").alias("from_inside"),
-        F.bool_or(~F.col("text").isin("", "\r")).alias("has_text"),
-    )
-    return _chain_quote_states(summaries, in_file).select(
-        *_BLOCK,
-        F.lag("from_outside", default=False).over(in_file).alias("starts_inside"),
-        (F.count_if("has_text").over(in_file) == 1).alias("has_header"),
+def _pieces(chunks: DataFrame) -> DataFrame:
+    """The records of each chunk. Quotes lent at its edges make cut-off records split like whole ones."""
+    lent_before, lent_after = (F.when(F.col(edge), '"') for edge in ("starts_inside", "ends_inside"))
+    records = split_records(F.concat_ws("", lent_before, "text", lent_after))
+    return (
+        chunks.withColumn("records", computed_once(records))
+        .withColumn("last_place", F.size("records") - 1)
+        .select("*", F.posexplode("records").alias("place", "record"))
+        .selectExpr(
+            *_CHUNK,
+            "place",
+            "record",
+            "starts_inside AND place = 0 AS lacks_start",
+            "ends_inside AND place = last_place AS lacks_end",
+            "has_header AND place = 0 AS is_header",
+        )
     )
 
 
-def _join_across_blocks(pieces: DataFrame) -> DataFrame:
-    """Join the pieces, at most two per block, of the records that cross a block's edge."""
-    in_file = Window.partitionBy("file").orderBy("block", "record_no")
+def _join_fragments(fragments: DataFrame) -> DataFrame:
+    """Join the pieces, at most two per chunk, of the records that cross a chunk's edge."""
+    in_file = Window.partitionBy("file").orderBy("block", "chunk", "place")
+    own_text = "substr(record, 1 + int(lacks_start), length(record) - int(lacks_start) - int(lacks_end))"
     return (
-        pieces.withColumn("crossing_no", F.count_if(F.col("record_no") > 0).over(in_file))
-        .groupBy("file", "crossing_no")
-        .agg(_join_lines("block").alias("text"), F.bool_or("is_header").alias("is_header"))
-        .select("text", "is_header")
+        fragments.withColumn("record", F.expr(own_text))
+        .withColumn("record_no", F.count_if(~F.col("lacks_start")).over(in_file))
+        .groupBy("file", "record_no")
+        .agg(_concatenate("record", "block", "chunk").alias("record"), F.max("is_header").alias("is_header"))
+        .select("record", "is_header")
     )
 
 
-def _join_lines(order: str) -> Column:
-    """Aggregate: the lines of one record, joined in order."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "\n")
+def _concatenate(text: str, *order: str) -> Column:
+    """Aggregate: the texts of a group of bounded size, joined in order."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text)))[text], "")

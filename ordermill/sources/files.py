@@ -46,13 +46,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a new, uniquely named folder in ``parent`` that lasts until the application ends."""
-    path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder that lasts until it is discarded or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -1,13 +1,22 @@
 """Scratch space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.session import run_together
 from ordermill.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_ROW_GROUP_BYTES = 16 << 20
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach.
@@ -24,7 +33,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder in the shared folder, kept until the application ends."""
-    return files.make_temporary_folder(spark, shared_folder(spark), f"ordermill-{label}")
+    return files.TemporaryFolder(spark, shared_folder(spark), f"ordermill-{label}").path
+
+
+@contextmanager
+def short_lived_steps(spark: SparkSession) -> Iterator[None]:
+    """Free the space of whatever is materialized in this block as soon as the block ends."""
+    folder = files.TemporaryFolder(spark, shared_folder(spark), "ordermill-steps")
+    outer = _step_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _step_folder.reset(outer)
+        folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,6 +55,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     pruning and a true size from which Spark can choose join strategies.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(path)
+    path = f"{_step_folder.get() or scratch_folder(spark, 'step')}/{uuid4().hex}"
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_together(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent frames at once."""
+    return run_together(frames[0].sparkSession, (partial(materialize, rows) for rows in frames))

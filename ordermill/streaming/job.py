@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.model.sales import SalesData
+from ordermill.sources.scratch import short_lived_steps
 from ordermill.sources.warehouse import Warehouse
 
 # State without a watermark grows with the data, so it is kept on disk rather than on the heap.
@@ -61,10 +62,15 @@ class StreamJob:
 
     def run(self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> None:
         """Call ``apply_batch`` with each micro-batch and its number, and wait for the end."""
+
+        def apply_and_tidy_up(batch: DataFrame, batch_no: int) -> None:
+            with short_lived_steps(self.spark):
+                apply_batch(batch, batch_no)
+
         interval = self.pace.interval
         writer = (
             stream.writeStream.outputMode("update")
-            .foreachBatch(apply_batch)
+            .foreachBatch(apply_and_tidy_up)
             .option("checkpointLocation", self.warehouse.path(self.state_table("checkpoint")))
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ordermill.model.layouts import LINES
 from ordermill.model.measures import revenue, sum_by_product_attributes
 from ordermill.model.publish import with_line_value
-from ordermill.model.sales import CHANGE_FEEDS
 from ordermill.model.store import typed
 from ordermill.operators.counted import count_rows
 from ordermill.streaming.job import Pace, StreamJob
@@ -74,7 +73,7 @@ def stream_late_changes(
         job.warehouse.write(LATE_CHANGE_TABLE, totals.save(batch_no, daily))
 
     # Each delivery is one row, and the first delivery of a change is a second, marked one.
-    deliveries = job.source(CHANGE_FEEDS[LINES.name]).selectExpr(
+    deliveries = job.source(LINES.change_feed).selectExpr(
         "ChangeID", "to_date(ModifiedDate) AS change_day", "ReceivedAt - ModifiedDate AS delay"
     )
     firsts = first_arrivals(deliveries).withColumn("is_first", F.lit(True))

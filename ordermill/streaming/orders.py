@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ordermill.model.layouts import HEADERS, LINES, Layout
 from ordermill.model.publish import BY_ORDER_QUARTER, ORDER_TABLE, join_orders, with_lead_time
-from ordermill.model.sales import CHANGE_FEEDS
 from ordermill.model.store import typed
 from ordermill.operators.joins import lookup_join, skew_join
 from ordermill.operators.key_set import KeySet
@@ -83,7 +82,7 @@ def stream_order_status(
         else:
             job.warehouse.write(STATUS_TABLE, _statuses(log.rows()), partitioning=BY_ORDER_QUARTER)
 
-    feed = typed(job.source(CHANGE_FEEDS[HEADERS.name]), HEADERS)
+    feed = typed(job.source(HEADERS.change_feed), HEADERS)
     job.run(first_arrivals(feed.select(_ORDER_ID, *_STATUS_COLUMNS)), update)
     return job.warehouse.read(STATUS_TABLE)
 

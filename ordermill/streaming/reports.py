@@ -9,7 +9,6 @@ from ordermill.functions.columns import named
 from ordermill.model.layouts import HEADERS, LINES
 from ordermill.model.measures import average_lead_time
 from ordermill.model.publish import CATEGORY, LEAD_TIME, count_orders, with_lead_time
-from ordermill.model.sales import CHANGE_FEEDS
 from ordermill.model.store import typed
 from ordermill.operators.counted import collapse, left_join_counted, total
 from ordermill.operators.joins import lookup_join
@@ -53,7 +52,7 @@ def stream_lead_time_by_category(
 ) -> DataFrame:
     """Keep the mean lead time per category current as headers are corrected or deleted."""
     job = StreamJob(spark, "lead_time_by_category", data_dir, output_dir, pace)
-    job.run(job.source(CHANGE_FEEDS[HEADERS.name]), _LeadTimeTracker(job).update)
+    job.run(job.source(HEADERS.change_feed), _LeadTimeTracker(job).update)
     return job.warehouse.read(LEAD_TIME_TABLE)
 
 

@@ -43,7 +43,8 @@ class BatchLog:
         unseen = rows.distinct()
         if batch_no:
             seen = self.before(batch_no, KeySet(rows, key))
-            unseen = unseen.join(seen, [rows[name].eqNullSafe(seen[name]) for name in rows.columns], "left_anti")
+            same_row = [rows[name].eqNullSafe(seen[name]) for name in rows.columns]
+            unseen = unseen.join(seen, same_row, "left_anti")
         return self.add(batch_no, unseen.sortWithinPartitions(key))
 
     def rows(self) -> DataFrame:

@@ -12,6 +12,7 @@ MISSING = [None, "", "NULL", "N/A", "nan", "#N/A N/A"]
 TEXTS = [
     "plain", " padded ", "a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "cr\r\nlf", "lone\rcr",
     "\n\nblank\n\n", "007", "#hash", "Null", " ", "軽量 🚲", "tab\t", '",\n"', "\\\"",
+    '\0"\0', "\uffff,",
 ]
 ODD_NUMBERS = [
     "0", "-3.5", " 12.5 ", "+7", "1.5E+2", "25e-1", ".5", "8.", "0.00005", "-0.00005", "1.23455", "1e16",

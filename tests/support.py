@@ -79,11 +79,15 @@ def tuples(result):
 
 def query(data_dir, sql):
     """The rows of DuckDB SQL over the source tables and the library's ``.sql`` files."""
+    return run_sql(data_dir, with_definitions(sql))
+
+
+def run_sql(data_dir, sql):
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             path = Path(data_dir) / f"{table}.parquet"
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-        return connection.sql(with_definitions(sql)).fetchall()
+        return connection.sql(sql).fetchall()
 
 
 def assert_same_rows(result, expected):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.csv_text import header_names, split_fields, split_records
 from ordermill.functions.parsing import MISSING_TOKENS
+from ordermill.sources import csv_lines
 from ordermill.sources.csv_files import WHOLE_FILE_BYTES, read_csv, write_csv
 from tests.awkward import TEXTS, csv_text
 from tests.support import assert_same_rows, evaluate, frame, settings
@@ -28,13 +29,14 @@ def as_read(records):
 
 
 @pytest.fixture(params=["whole", "split"])
-def read(request, spark, tmp_path):
+def read(request, spark, tmp_path, monkeypatch):
     """Reads CSV text as a small file is read, and as one of many blocks is."""
 
     def write_and_read(text):
         (tmp_path / "input.csv").write_bytes(text.encode())
         return read_csv(spark, str(tmp_path / "input.csv"), WHOLE_FILE_BYTES if request.param == "whole" else 0)
 
+    monkeypatch.setattr(csv_lines, "LINES_PER_CHUNK", 3)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "97"}):
         yield write_and_read
 

@@ -9,6 +9,7 @@ import pytest
 
 from ordermill.plans.baskets.recommendations import recommend_products
 from ordermill.plans.customers.value import customer_segments
+from ordermill.plans.fulfilment.order_days import estimate_order_days
 from ordermill.plans.fulfilment.prediction import predict_lead_time
 from ordermill.plans.products.categories import predict_missing_category
 from ordermill.plans.products.forecast import forecast_category_demand, forecast_demand
@@ -96,6 +97,17 @@ def test_lead_time_predictions(spark, data_dir, sample_dir):
         assert np.abs(actual - predicted).mean() <= 0.8 * np.abs(actual - train_mean).mean()
 
 
+def test_estimated_order_days_give_usual_lead_times(spark, sample_dir):
+    ((usual,),) = query(
+        sample_dir,
+        "SELECT avg(LeadTimeInBusinessDays) FROM timed_headers WHERE ChangeID IS NULL AND NOT is_month_only",
+    )
+    means = estimate_order_days(spark, sample_dir).groupBy().avg("LeadTimeInBusinessDays", "estimated_lead_time")
+    from_the_first, estimated = means.first()
+    assert from_the_first > 2 * usual
+    assert estimated == pytest.approx(usual, rel=0.1)
+
+
 def test_models_with_nothing_or_one_row_to_learn_from(spark, tmp_path):
     def predictions(product_id, placed):
         data_dir = write_tables(
@@ -103,8 +115,8 @@ def test_models_with_nothing_or_one_row_to_learn_from(spark, tmp_path):
             products=[{"ProductID": product_id, "SafetyStockLevel": 0, "ReorderPoint": 0, "ProductCategoryName": "X"}],
             sales_order_header=[{"SalesOrderID": 1, "CustomerID": 1, "OrderDate": placed, "ShipDate": placed}],
         )
-        (category,), (days,) = tuples(predict_missing_category(spark, data_dir)), tuples(predict_lead_time(spark, data_dir))
-        return *category[-2:], days[-1]
+        category, days = predict_missing_category(spark, data_dir).first(), predict_lead_time(spark, data_dir).first()
+        return category.predicted_category, category.confidence, days.predicted_days
 
     assert predictions(5, "2024-01-01") == (None, None, None)
     assert predictions(6, "2023-12-31") == ("X", 1.0, 0.0)
@@ -135,11 +147,12 @@ def test_demand_forecast(spark, data_dir, sample_dir):
         assert np.abs(actual - forecast).sum() <= 0.8 * np.abs(actual - baseline).sum()
 
 
-def test_a_forecast_follows_trend_and_season_and_ignores_the_future(spark):
+def test_a_forecast_follows_trend_and_season_but_not_one_offs_or_the_future(spark):
     def true_units(month_no):
         return int((1000 + 20 * month_no) * (1.5 if month_no % 12 in (5, 6, 7) else 1))
 
     history = [("Bikes", date(2021 + no // 12, no % 12 + 1, 1), true_units(no)) for no in range(42)]
+    history[33] = ("Bikes", date(2023, 10, 1), 50_000)
     future = [("Bikes", date(2024, 8, 1), 10**9), ("New", date(2024, 9, 1), 5)]
     demand = frame(spark, "ProductCategoryName string, order_month date, units long", history + future)
     forecast = forecast_demand(demand, date(2024, 7, 1), 6).orderBy("order_month").collect()

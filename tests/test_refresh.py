@@ -13,6 +13,7 @@ from ordermill.model.store import LoadError, typed
 from ordermill.plans.refresh.full import full_refresh
 from ordermill.plans.refresh.ingest import raw_ingest
 from ordermill.plans.refresh.tables import store_order_header
+from ordermill.plans.revenue.orders import order_totals
 from ordermill.sources.warehouse import Warehouse
 from tests import awkward
 from tests.support import assert_same_rows, evaluate, frame, query, tuples, write_tables
@@ -138,6 +139,11 @@ def test_reports_are_single_sorted_files(refreshed):
     ]
 
 
+def test_other_jobs_can_read_the_output_of_a_refresh(spark, refreshed):
+    totals = order_totals(spark, str(refreshed)).select("SalesOrderID", "units", "order_total")
+    assert_same_rows(totals, [(10, 5, Decimal("279.5")), (11, 1, 392), (12, 3, 60), (13, 1, 1), (99, 1, 1000)])
+
+
 def test_a_rerun_after_stops_completes_every_output(spark, tmp_path, stop_at):
     csv_dir, output_dir = write_files(tmp_path / "csv"), str(tmp_path / "out")
     for write_no in (7, 2):
@@ -215,7 +221,8 @@ def test_raw_ingest_profiles_what_it_landed(spark, awkward_csv_dir):
         for name in rows[0]:
             values = [str(row[name]) for row in rows if row[name] not in awkward.MISSING]
             characters = None if name == "ModifiedDate" else sum(map(len, values))
-            expected.append((layout.raw_table, name, len(rows), len(rows) - len(values), len(set(values)), characters))
+            counts = len(rows), len(rows) - len(values), len(set(values)), characters
+            expected.append((layout.raw_table, name, *counts))
     assert_same_rows(raw_ingest(spark, awkward_csv_dir), expected)
 
 

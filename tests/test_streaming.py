@@ -1,5 +1,7 @@
 """Streams fed in several batches, stopped between their writes, and resumed."""
 
+import os
+
 import pytest
 
 from ordermill.jobs import JOBS
@@ -55,8 +57,11 @@ def test_a_late_header_completes_the_lines_that_waited_for_it(spark, tmp_path):
     assert customers() == [(1,), (1,), (2,), (2,)]
 
 
-def test_a_stream_leaves_the_session_as_it_was(spark, awkward_dir):
-    before = spark.conf.getAll
-    JOBS["stream_late_changes"](spark, awkward_dir)
-    assert spark.conf.getAll == before
+def test_a_stream_leaves_no_settings_or_scratch_data_behind(spark, awkward_dir, tmp_path):
+    def traces():
+        return spark.conf.getAll, sorted(os.listdir(spark.conf.get("spark.checkpoint.dir")))
+
+    before = traces()
+    JOBS["stream_top_color_by_year"](spark, awkward_dir, str(tmp_path))
+    assert traces() == before
     assert spark.streams.active == []
