@@ -58,7 +58,7 @@ def require_loadable(raw: DataFrame, layout: Layout) -> None:
     the earlier table in place.
     """
     require_columns(raw, layout)
-    examples = raw.select(F.inline(faults(raw, layout))).take(_EXAMPLES)
+    examples = raw.select(F.inline(faults(raw, layout))).orderBy("column_name", "raw_value").take(_EXAMPLES)
     if examples:
         listed = "; ".join(f"{name} {value!r} ({reason})" for name, reason, value in examples)
         raise LoadError(f"{layout.name} has values that cannot be loaded, such as: {listed}.")

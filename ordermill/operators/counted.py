@@ -1,4 +1,4 @@
-"""Rows that stand for several equal rows, as told by a ``copies`` column.
+"""Rows that stand for several equal rows, as told by a ``COPIES`` column.
 
 Repeated keys multiply in a join. A report needs the multiplied totals but not the multiplied rows,
 so it collapses repeats first, multiplies the counts, and aggregates with the weighted functions
@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.joins import skew_join
 
-COPIES = "copies"
+COPIES = "_copies"
 
 
 def counted(rows: DataFrame) -> DataFrame:
-    """The rows with a ``copies`` column, 1 unless they have one already."""
+    """The rows with a ``COPIES`` column, 1 unless they have one already."""
     return rows if COPIES in rows.columns else rows.withColumn(COPIES, F.lit(1).cast("long"))
 
 
@@ -34,7 +34,7 @@ def left_join_counted(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 def count_rows(where: Column | None = None) -> Column:
     """Aggregate: how many rows there are, or how many meet a condition."""
     copies = F.col(COPIES) if where is None else F.when(where, F.col(COPIES))
-    return F.coalesce(F.sum(copies), F.lit(0))
+    return F.zeroifnull(F.sum(copies))
 
 
 def total(value: Column | str) -> Column:

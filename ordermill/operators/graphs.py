@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import skew_join
+from ordermill.operators.joins import lookup_join, skew_join
 from ordermill.sources.scratch import materialize
 
 _STEPS_PER_LINEAGE = 5
@@ -59,7 +59,7 @@ def _lowest_neighbors(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of each link to that end's own lowest neighbour."""
     lowest = _lowest_neighbors(links).withColumnRenamed("high", "low")
-    moved = skew_join(links, lowest, "low", "left")
+    moved = lookup_join(links, lowest, "low")
     return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 

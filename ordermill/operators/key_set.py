@@ -1,9 +1,8 @@
 """Finding the few rows of a large table that a batch of changes concerns."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.columns import named
 from ordermill.operators.joins import skew_join
 from ordermill.sources.scratch import materialize
 
@@ -17,18 +16,16 @@ class KeySet:
     """
 
     def __init__(self, rows: DataFrame, key: str) -> None:
-        written = Observation()
-        extent = named(size=F.count("*"), lowest=F.min(key), highest=F.max(key))
-        keys = materialize(rows.select(key).distinct().observe(written, *extent))
-        self.key = key
-        self.is_small = written.get["size"] <= MAX_BROADCAST_KEYS
-        self._keys = F.broadcast(keys) if self.is_small else keys
-        self._in_range = F.col(key).between(written.get["lowest"], written.get["highest"])
+        keys = materialize(rows.select(key).distinct())
+        size, lowest, highest = keys.agg(F.count("*"), F.min(key), F.max(key)).first()
+        self._key = key
+        self._keys = F.broadcast(keys) if size <= MAX_BROADCAST_KEYS else keys
+        self._in_range = F.col(key).between(lowest, highest)
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows with one of the keys. The scan skips row groups outside the keys' range."""
-        return skew_join(rows.where(self._in_range), self._keys, self.key, "left_semi")
+        return skew_join(rows.where(self._in_range), self._keys, self._key, "left_semi")
 
     def exclude(self, rows: DataFrame) -> DataFrame:
         """The rows with none of the keys."""
-        return skew_join(rows, self._keys, self.key, "left_anti")
+        return skew_join(rows, self._keys, self._key, "left_anti")

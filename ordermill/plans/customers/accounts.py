@@ -15,7 +15,7 @@ def account_groups(headers: DataFrame) -> DataFrame:
     """Each customer with the group that shared account numbers link them to, by any chain.
 
     An account's customers are tied to its smallest one, its holder, rather than to each other, so
-    there are no more links than uses.
+    there are no more links than uses. Counting accounts by holder counts each of them once.
     """
     uses = materialize(headers.select("CustomerID", "AccountNumber").distinct())
     billed = uses.where(F.isnotnull("AccountNumber"))
@@ -23,16 +23,16 @@ def account_groups(headers: DataFrame) -> DataFrame:
     links = skew_join(billed, holders, "AccountNumber").selectExpr("CustomerID AS a", "holder AS b")
     linked = connected_components(links).toDF("CustomerID", "group_id")
 
-    facts = (
-        uses.select("CustomerID", F.col("CustomerID").alias("group_id"))
-        .unionByName(linked)
-        .unionByName(holders.selectExpr("holder AS CustomerID", "true AS holds"), allowMissingColumns=True)
-    )
+    held = holders.groupBy(F.col("holder").alias("CustomerID")).agg(F.count("*").alias("accounts"))
     customers = materialize(
-        facts.groupBy("CustomerID").agg(*named(group_id=F.min("group_id"), accounts=F.count("holds")))
+        uses.select("CustomerID")
+        .distinct()
+        .join(linked, "CustomerID", "left")
+        .join(held, "CustomerID", "left")
+        .withColumn("group_id", F.coalesce("group_id", "CustomerID"))
     )
     groups = customers.groupBy("group_id").agg(
-        *named(group_size=F.count("*"), group_accounts=F.sum("accounts"))
+        *named(group_size=F.count("*"), group_accounts=F.zeroifnull(F.sum("accounts")))
     )
     return skew_join(customers.drop("accounts"), groups, "group_id")
 

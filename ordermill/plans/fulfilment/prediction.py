@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordermill.model.layouts import LINES, PRODUCTS
 from ordermill.model.publish import CATEGORY, LEAD_TIME, SUBCATEGORY
 from ordermill.model.sales import MONTH_ONLY, SalesData
-from ordermill.operators.joins import skew_join
+from ordermill.operators.joins import lookup_join
 from ordermill.sources.scratch import materialize
 
 _RIDGE_PENALTY = 0.001
@@ -23,7 +23,7 @@ def order_features(headers: DataFrame, lines: DataFrame, products: DataFrame) ->
         F.max(is_bike).alias("is_bike"), F.max("MakeFlag").alias("is_made")
     )
     contents = (
-        skew_join(lines, kinds, "ProductID", "left")
+        lookup_join(lines, kinds, "ProductID")
         .groupBy("SalesOrderID")
         .agg(
             F.count("*").alias("lines"),

@@ -81,12 +81,12 @@ def bridge(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
     old, new = F.col("old_revenue"), F.col("revenue")
-    volume = (F.col("units") - F.col("old_units")) * ratio(old, F.col("old_units"))
+    units, old_price = F.col("units"), ratio(old, F.col("old_units"))
     effects = {
         "previous_revenue": sum_money(old),
         "revenue": sum_money(new),
-        "volume_effect": F.coalesce(F.sum(volume), F.lit(0.0)),
-        "price_effect": F.coalesce(F.sum((new - old).cast("double") - volume), F.lit(0.0)),
+        "volume_effect": F.zeroifnull(F.sum((units - F.col("old_units")) * old_price)),
+        "price_effect": F.zeroifnull(F.sum(new - units * old_price)),
         "new_effect": sum_money(F.when(old.isNull(), new)),
         "lost_effect": sum_money(F.when(new.isNull(), -old)),
     }

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ordermill.model.layouts import PRODUCTS
 from ordermill.model.publish import CATEGORY, SUBCATEGORY, fill_products
 from ordermill.model.sales import SalesData
-from ordermill.operators.joins import skew_join
+from ordermill.operators.joins import lookup_join
 from ordermill.operators.text_rules import winning_rules
 from ordermill.sources.scratch import materialize
 
@@ -31,7 +31,7 @@ def fill_from_rules(products: DataFrame, rules: DataFrame) -> DataFrame:
     winners = winning_rules(products.where(is_missing), SUBCATEGORY, rules)
     lookup = materialize(winners.select(SUBCATEGORY, "RuleID", F.col("Category").alias("_by_rule")))
     filled = {CATEGORY: F.coalesce(CATEGORY, "_by_rule"), "RuleID": F.when(is_missing, F.col("RuleID"))}
-    return skew_join(products, lookup, SUBCATEGORY, "left").withColumns(filled).drop("_by_rule")
+    return lookup_join(products, lookup, SUBCATEGORY).withColumns(filled).drop("_by_rule")
 
 
 def suggest_categories(products: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from ordermill.functions.money import ratio, sum_money
 from ordermill.model.layouts import LINES, PRODUCTS
 from ordermill.model.publish import LINE_VALUE, with_line_value
 from ordermill.model.sales import SalesData
-from ordermill.operators.joins import skew_join
+from ordermill.operators.joins import lookup_join
 from ordermill.operators.running import scan_groups
 
 CLASS_A_PERCENT = 80
@@ -67,7 +67,7 @@ def review_stock_levels(orders: DataFrame, products: DataFrame) -> DataFrame:
         .otherwise("covered")
     )
     thresholds = products.select("ProductID", "ReorderPoint", "SafetyStockLevel")
-    reviewed = skew_join(thresholds, demand, "ProductID", "left").fillna(0, ["units", "peak_units"])
+    reviewed = lookup_join(thresholds, demand, "ProductID").fillna(0, ["units", "peak_units"])
     return reviewed.withColumn("status", status)
 
 

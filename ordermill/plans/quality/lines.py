@@ -10,7 +10,7 @@ from ordermill.model.measures import revenue
 from ordermill.model.publish import LINE_VALUE, with_line_value
 from ordermill.model.sales import SalesData
 from ordermill.operators.counted import count_rows, left_join_counted
-from ordermill.operators.joins import skew_join
+from ordermill.operators.joins import lookup_join
 
 # What can be wrong with a line that has been joined to its header and product.
 _PROBLEMS = {
@@ -41,7 +41,7 @@ def reconcile_revenue(lines: DataFrame, headers: DataFrame, products: DataFrame)
     )
     product_rows = products.groupBy("ProductID").agg(F.count("*").alias("products"))
     per_product = (
-        skew_join(with_line_value(lines), header_rows, "SalesOrderID", "left")
+        lookup_join(with_line_value(lines), header_rows, "SalesOrderID")
         .groupBy("ProductID", "headers", "undated_headers")
         .agg(
             F.count("*").alias("lines"),
@@ -50,9 +50,8 @@ def reconcile_revenue(lines: DataFrame, headers: DataFrame, products: DataFrame)
         )
     )
     # A line without a match stays once in a left join, and is undated if the header is what it lacks.
-    matched = skew_join(per_product, product_rows, "ProductID", "left").fillna(
-        1, ["headers", "undated_headers", "products"]
-    )
+    matches = ["headers", "undated_headers", "products"]
+    matched = lookup_join(per_product, product_rows, "ProductID").fillna(1, matches)
     stages = [
         struct_of(
             stage=F.lit(stage),

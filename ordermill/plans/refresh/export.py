@@ -30,6 +30,6 @@ def export_orders_csv(
             revenue=sum_money(LINE_VALUE),
             null_lead_times=F.count_if(F.isnull(LEAD_TIME)),
             account_count=F.count_distinct("AccountNumber"),
-            note_chars=F.coalesce(F.sum(F.length("OrderNote")), F.lit(0)),
+            note_chars=F.zeroifnull(F.sum(F.length("OrderNote"))),
         )
     )

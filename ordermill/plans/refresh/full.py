@@ -78,7 +78,7 @@ def export_reports(warehouse: Warehouse, orders: DataFrame, products: DataFrame)
 
 
 def _summary(name: str, rows: DataFrame, control_column: str | None = None) -> DataFrame:
-    control_total = F.coalesce(F.sum(control_column), F.lit(0)) if control_column else F.lit(None)
+    control_total = F.zeroifnull(F.sum(control_column)) if control_column else F.lit(None)
     return rows.agg(
         F.lit(name).alias("output_name"),
         F.count("*").alias("row_count"),

@@ -40,7 +40,7 @@ def profile_text_columns(rows: DataFrame) -> DataFrame:
                 row_count=count_rows(),
                 null_count=count_rows(F.isnull("value")),
                 distinct_count=F.count("value"),
-                char_count=F.coalesce(total(F.length("value")), F.lit(0)),
+                char_count=F.zeroifnull(total(F.length("value"))),
             )
         )
     )

@@ -25,7 +25,7 @@ def audited_writes(
     """Write batches of order lines in turn; tell each outcome and the table's totals after it."""
     totals = named(
         row_count=F.count("*"),
-        units=F.coalesce(F.sum("OrderQty"), F.lit(0)),
+        units=F.zeroifnull(F.sum("OrderQty")),
         price_total=sum_money("UnitPrice"),
     )
     audit = []

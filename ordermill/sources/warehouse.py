@@ -38,8 +38,8 @@ class Partitioning:
     expression: str
 
 
-# For tables that grow by whole batches. The writer gives the number, so there is no expression.
-BY_BATCH = Partitioning("batch_no", "")
+# For tables that grow by whole batches. The first content is batch 0; write_batch adds others.
+BY_BATCH = Partitioning("ordermill_batch", "0")
 
 
 class Warehouse:
@@ -104,7 +104,8 @@ class Warehouse:
     def write_batch(self, name: str, rows: DataFrame, batch_no: int | None = None) -> DataFrame:
         """Write one batch of a ``BY_BATCH`` table, by default a new one, and return it as read back.
 
-        Writing a number again replaces that batch, so a replayed micro-batch doubles nothing.
+        Writing a number again replaces that batch, so a replayed micro-batch doubles nothing. Each
+        task writes one file, whose rows appear all at once.
         """
         if not self.exists(name):
             self._define(name, rows.schema, BY_BATCH)
@@ -153,15 +154,14 @@ class Warehouse:
         return self._read_note(name, _REPLACING_FILE) or []
 
     def _replace(self, name: str, rows: DataFrame, partitioning: Partitioning | None) -> None:
-        overwrite = {"path": self.path(name), "mode": "overwrite"}
-        if partitioning == BY_BATCH:
-            nothing = rows.limit(0).withColumn(BY_BATCH.column, F.lit(0))
-            writer = nothing.write.partitionBy(BY_BATCH.column)
-            writer.option("partitionOverwriteMode", "static").parquet(**overwrite)
+        if partitioning and partitioning.column in map(str.lower, rows.columns):
+            raise ValueError(f"{name} cannot hold a column {partitioning.column}, which names its folders.")
+        # A batch goes straight into its folder, which spares it the sort of a partitioned write.
+        is_batch = partitioning == BY_BATCH
+        writer = _writer(rows.limit(0) if is_batch else rows, partitioning)
+        writer.option("partitionOverwriteMode", "static").parquet(self.path(name), mode="overwrite")
+        if is_batch:
             rows.write.parquet(self._partition_path(name, BY_BATCH, 0))
-        else:
-            writer = _writer(rows, partitioning)
-            writer.option("partitionOverwriteMode", "static").parquet(**overwrite)
         self._define(name, rows.schema, partitioning)
 
     def _append(self, name: str, rows: DataFrame) -> None:

@@ -33,7 +33,8 @@ def stream_sliding_revenue(
     def update(arrivals: DataFrame, batch_no: int) -> None:
         lines = seen.add_unseen(batch_no, arrivals, LINES.key)
         valued, day = with_line_value(typed(lines, LINES)), F.to_date("ModifiedDate").alias("day")
-        daily = sum_by_product_attributes(valued, products, [day], ["Color"], sums)
+        sold = KeySet(lines, "ProductID").select(products)
+        daily = sum_by_product_attributes(valued, sold, [day], ["Color"], sums)
         windows = (
             totals.add_up(batch_no, daily, ["day", "Color"])
             .groupBy(F.window(F.col("day").cast("timestamp_ntz"), "7 days", "1 day"), "Color")

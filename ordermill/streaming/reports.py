@@ -38,10 +38,10 @@ def stream_top_color_by_year(
     totals = Snapshot(job, "totals")
 
     def update(lines: DataFrame, batch_no: int) -> None:
-        their_headers = KeySet(lines, _ORDER_ID).select(headers)
-        orders = count_orders(typed(lines, LINES), their_headers, "OrderDate")
-        current = totals.add_up(batch_no, color_totals(orders, products), ["year", "Color"])
-        job.warehouse.write(TOP_COLOR_TABLE, top_colors(current))
+        ordered, sold = run_together(spark, (partial(KeySet, lines, key) for key in (_ORDER_ID, "ProductID")))
+        orders = count_orders(typed(lines, LINES), ordered.select(headers), "OrderDate")
+        increments = color_totals(orders, sold.select(products))
+        job.warehouse.write(TOP_COLOR_TABLE, top_colors(totals.add_up(batch_no, increments, ["year", "Color"])))
 
     job.run(job.source(LINES.name), update)
     return job.warehouse.read(TOP_COLOR_TABLE)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import key_set
 from ordermill.operators.asof import asof_join
-from ordermill.operators.counted import count_rows, left_join_counted, total
+from ordermill.operators.counted import COPIES, count_rows, left_join_counted, total
 from ordermill.operators.graphs import connected_components, page_rank
 from ordermill.operators.itemsets import frequent_itemsets
 from ordermill.operators.joins import fan_out_join, skew_join, suffix_clashes
@@ -122,7 +122,7 @@ def counted_values(spark, draw):
     for group, value, copies in rows:
         if value is not None:
             values[group] += [value] * copies
-    source = frame(spark, "group string, value long, copies long", rows)
+    source = frame(spark, f"group string, value long, {COPIES} long", rows)
     return source, {group: sorted(members) for group, members in values.items()}
 
 
@@ -150,7 +150,7 @@ def test_fit_lines(spark, draw):
     rows = [("sloped", *point) for point in sloped]
     rows += [("flat", 1.0, 0.1, 1), ("flat", 2.0, 0.1, 3), ("upright", 0.1, 1.0, 3), ("upright", 0.1, 2.0, 1)]
     xs, ys = zip(*((x, y) for x, y, copies in sloped for _ in range(copies)))
-    source = frame(spark, "group string, x double, y double, copies long", rows)
+    source = frame(spark, f"group string, x double, y double, {COPIES} long", rows)
     fits = {group: rest for group, *rest in tuples(fit_lines(source, ["group"], "x", "y"))}
     assert fits["sloped"] == pytest.approx([len(xs), *np.polyfit(xs, ys, 1), np.corrcoef(xs, ys)[0, 1] ** 2])
     assert fits["flat"] == fits["upright"] == [4, None, None, None]

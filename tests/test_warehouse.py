@@ -61,6 +61,8 @@ def test_bad_requests_are_refused(warehouse, ids):
         warehouse.read("absent")
     with pytest.raises(ValueError, match="write mode"):
         warehouse.write("t", ids(1), "upsert")
+    with pytest.raises(ValueError, match="names its folders"):
+        warehouse.write("t", ids(1).withColumn("Tens", F.lit(5)), partitioning=BY_TENS)
     for name in ("", "..", "a/../..", "/a"):
         with pytest.raises(ValueError, match="table name"):
             warehouse.write(name, ids(1))
@@ -70,7 +72,7 @@ def test_a_batch_written_twice_counts_once(warehouse, ids):
     for batch_no, rows in [(0, ids(1)), (1, ids(2, 3)), (1, ids(2, 3)), (None, ids(4))]:
         warehouse.write_batch("t", rows, batch_no)
     assert stored_ids(warehouse.read("t")) == [1, 2, 3, 4]
-    assert stored_ids(warehouse.read("t", F.col("batch_no") == 2)) == [4]
+    assert stored_ids(warehouse.read("t", F.col(BY_BATCH.column) == 2)) == [4]
 
 
 def test_replacing_partitions_fills_empties_and_spares_them(warehouse, ids):
