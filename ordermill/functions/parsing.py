@@ -32,7 +32,8 @@ def has_form(text: Column, pattern: str) -> Column:
 
 def null_if_missing(text: Column) -> Column:
     """Null for a missing-value token; any other text unchanged."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    tokens = F.expr("array('" + "', '".join(MISSING_TOKENS) + "')")
+    return F.when(~F.array_contains(tokens, text), text)
 
 
 def parse_money(text: Column) -> Column:

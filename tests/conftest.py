@@ -7,7 +7,7 @@ import pytest
 from ordermill.session import build_session
 from ordermill.sources.warehouse import Warehouse
 from tests import awkward
-from tests.support import settings, write_tables
+from tests.support import CLUSTER_LIKE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,8 +15,9 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.retainedExecutions": "3000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         }
@@ -27,14 +28,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Small data planned like large data: nothing is broadcast unasked, no partitions are merged."""
-    with settings(
-        spark,
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        },
-    ):
+    with settings(spark, CLUSTER_LIKE):
         yield
 
 

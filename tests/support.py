@@ -44,6 +44,12 @@ SCHEMAS = {
     },
 }
 
+# Small data planned like large data: nothing is broadcast unasked, and no partitions are merged.
+CLUSTER_LIKE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def add_part(folder, table, rows):
     """Add one Parquet file of dict rows to a source table; absent columns are null."""
