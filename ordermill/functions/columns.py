@@ -26,10 +26,15 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def all_computed_once(**values: Column) -> Column:
+    """``computed_once`` for several named values, to be used in a ``select``."""
+    return F.inline(F.array(struct_of(**values)))
+
+
 def array_where(entries: Iterable[tuple[Column, Column]]) -> Column:
     """An array of the values of those ``(condition, value)`` entries whose condition holds.
 
-    Unlike ``F.filter``, this stays inside whole-stage code generation.
+    Unlike ``F.array_compact``, this stays inside whole-stage code generation.
     """
     return F.concat(
         *(F.when(holds, F.array(value)).otherwise(F.array()) for holds, value in entries)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.columns import computed_once, named, struct_of
+from ordermill.functions.columns import all_computed_once, computed_once, named, struct_of
 from ordermill.functions.csv_text import header_names, split_fields, split_records
 from ordermill.functions.parsing import null_if_missing
 from ordermill.model.layouts import LAYOUTS, Layout
@@ -69,7 +69,7 @@ def bound_records(files: DataFrame, names: Sequence[str]) -> DataFrame:
         for index, name in enumerate(names)
     }
     records = records_of(files.withColumn("places", places)).where("record_no > 0")
-    return records.withColumns(values).drop("places")
+    return records.select("*", all_computed_once(**values)).drop("places")
 
 
 def record_faults(files: DataFrame) -> DataFrame:

@@ -65,4 +65,4 @@ def join_orders(lines: DataFrame, headers: DataFrame, join: Join = fan_out_join)
 def count_orders(lines: DataFrame, headers: DataFrame, *header_columns: str) -> DataFrame:
     """The same rows for a report: with just these header columns, and counted, not repeated."""
     narrow = with_lead_time(headers).select("SalesOrderID", *header_columns)
-    return with_line_value(left_join_counted(lines, narrow, "SalesOrderID"))
+    return left_join_counted(with_line_value(lines), narrow, "SalesOrderID")

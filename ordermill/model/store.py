@@ -5,7 +5,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.columns import array_where, column, struct_of
+from ordermill.functions.columns import column, struct_of
 from ordermill.functions.parsing import null_if_missing
 from ordermill.model.layouts import TEXT, ColumnType, Layout
 
@@ -40,8 +40,9 @@ def faults(raw: DataFrame, layout: Layout) -> Column:
             is_null = _typed_value(name, given_types[name], kind).isNull()
             reason = F.when(text.isNull(), "missing").otherwise(kind.unreadable)
             fault = struct_of(column_name=F.lit(name), reason=reason, raw_value=text)
-            found.append((is_null if kind.required else text.isNotNull() & is_null, fault))
-    return array_where(found)
+            found.append(F.when(is_null if kind.required else text.isNotNull() & is_null, fault))
+    # array_compact stays out of whole-stage code, where all these parsers make a method too large to compile.
+    return F.array_compact(F.array(*found))
 
 
 def require_columns(raw: DataFrame, layout: Layout) -> None:

@@ -55,11 +55,8 @@ def approx_quantiles(
     """
     midpoints = ", ".join(f"{(point + 0.5) / _SKETCH_POINTS}D" for point in range(_SKETCH_POINTS))
     points = F.percentile_approx(value, F.expr(f"array({midpoints})"), _SKETCH_ACCURACY)
-    sketches = (
-        counted(rows.where(F.isnotnull(value)))
-        .groupBy(*keys, COPIES)
-        .agg(F.sum(COPIES).alias("_weight"), points.alias("_points"))
-    )
+    weight = F.count(value) * F.col(COPIES)
+    sketches = counted(rows).groupBy(*keys, COPIES).agg(weight.alias("_weight"), points.alias("_points"))
     merged = sketches.select(*keys, F.col("_weight").alias(COPIES), F.explode("_points").alias(value))
     value_count = F.expr(f"sum({COPIES}) div {_SKETCH_POINTS}").alias("value_count")
     return histogram_quantiles(merged, keys, value, percents, also=[value_count])

@@ -2,9 +2,9 @@
 
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.model.layouts import LINES, PRODUCTS
@@ -16,8 +16,8 @@ from ordermill.sources.scratch import materialize
 _RIDGE_PENALTY = 0.001
 
 
-def order_features(headers: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """The headers with never-null ``feature_`` columns on channel, season, size and content."""
+def describe_orders(headers: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per header with its date, lead time and channel, and the size and content of the order."""
     is_bike = (F.col(CATEGORY) == "Bikes") | F.col(SUBCATEGORY).endswith("Bikes")
     kinds = products.groupBy("ProductID").agg(
         F.max(is_bike).alias("is_bike"), F.max("MakeFlag").alias("is_made")
@@ -32,19 +32,9 @@ def order_features(headers: DataFrame, lines: DataFrame, products: DataFrame) ->
             F.max("is_made").alias("has_made"),
         )
     )
-    is_dealer, month = ~F.col("OnlineOrderFlag") | F.isnotnull("SalesPersonID"), F.month("OrderDate")
-    general = [
-        F.log1p("lines"),
-        F.log1p("units"),
-        F.col("has_bike"),
-        F.col("has_made"),
-        *(month == number for number in range(1, 13)),
-    ]
-    # Dealers' orders respond differently to all of these, so each gets a second, dealer-only weight.
-    features = [is_dealer, *general, *(F.when(is_dealer, feature) for feature in general)]
-    return headers.join(contents, "SalesOrderID", "left").select(
-        *headers.columns, *(_as_number(value).alias(f"feature_{no}") for no, value in enumerate(features))
-    )
+    is_dealer = ~F.col("OnlineOrderFlag") | F.isnotnull("SalesPersonID")
+    placed = headers.select("SalesOrderID", "OrderDate", LEAD_TIME, is_dealer.alias("is_dealer"))
+    return placed.join(contents, "SalesOrderID", "left")
 
 
 def predicted_lead_times(
@@ -61,10 +51,8 @@ def predicted_lead_times(
         .otherwise("test")
     )
     dated = headers.where(F.isnotnull("OrderDate") & ~F.col(MONTH_ONLY))
-    described = order_features(dated, lines, products)
-    features = [name for name in described.columns if name not in dated.columns]
-    orders = materialize(described.select("SalesOrderID", split.alias("split"), LEAD_TIME, *features))
-    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(orders)
+    orders = materialize(describe_orders(dated, lines, products).withColumn("split", split))
+    assembled = _with_features(orders)
     train = assembled.where("split = 'train'").withColumn("label", F.log1p(LEAD_TIME))
 
     shortest, longest = train.agg(F.min(LEAD_TIME), F.max(LEAD_TIME)).first()
@@ -87,5 +75,12 @@ def predict_lead_time(
     )
 
 
-def _as_number(value: Column) -> Column:
-    return F.coalesce(value.cast("double"), F.lit(0.0))
+def _with_features(orders: DataFrame) -> DataFrame:
+    """Add the ``features`` vector, in which anything unknown is 0."""
+    is_dealer, month = F.col("is_dealer"), F.month("OrderDate")
+    general = [F.log1p("lines"), F.log1p("units"), F.col("has_bike"), F.col("has_made")]
+    general += [month == number for number in range(1, 13)]
+    # Dealers' orders respond differently to all of these, so each gets a second, dealer-only weight.
+    values = [is_dealer, *general, *(F.when(is_dealer, value) for value in general)]
+    numbers = [F.coalesce(value.cast("double"), F.lit(0.0)) for value in values]
+    return orders.withColumn("features", array_to_vector(F.array(*numbers)))

@@ -65,15 +65,15 @@ def lead_times_by_date_precision(orders: DataFrame, products: DataFrame) -> Data
     """Mean lead times per category over all lines and over those with and without an order day."""
     month_only, lead_time = F.col(MONTH_ONLY), F.col(LEAD_TIME)
     sums = {
-        "full_date_lines": count_rows(~month_only),
-        "month_only_lines": count_rows(month_only),
+        "full_date_lines": count_rows(lead_time.isNotNull() & ~month_only),
+        "month_only_lines": count_rows(lead_time.isNotNull() & month_only),
         "all_days": total(lead_time),
         "full_date_days": total(F.when(~month_only, lead_time)),
         "month_only_days": total(F.when(month_only, lead_time)),
     }
-    measured = orders.where(lead_time.isNotNull())
+    totals = sum_by_product_attributes(orders, products, [], [CATEGORY], sums)
     full_lines, month_lines = F.col("full_date_lines"), F.col("month_only_lines")
-    return sum_by_product_attributes(measured, products, [], [CATEGORY], sums).select(
+    return totals.where(full_lines + month_lines > 0).select(
         CATEGORY,
         full_lines,
         month_lines,

@@ -40,36 +40,13 @@ def allocate_freight(lines: DataFrame, headers: DataFrame) -> DataFrame:
     four places, and what that leaves goes to the heaviest line, ties to the smallest id. Order
     totals are aggregated and joined back, because a window would put a huge order in one task.
     """
-    key, freight, weight = "SalesOrderID", F.col("TotalOrderFreight"), F.col("weight")
-    weighed = materialize(
-        with_line_value(lines).select(
-            LINES.key, key, "ProductID", F.greatest(LINE_VALUE, F.lit(0)).alias("weight")
-        )
-    )
-    per_order = (
-        weighed.groupBy(key)
-        .agg(*named(lines=F.count("*"), order_weight=F.sum(weight), top_weight=F.max(weight)))
-        .join(headers.select(key, F.col("Freight").alias("TotalOrderFreight")), key, "left")
-    )
-    share = F.when(F.col("order_weight") > 0, pro_rata(freight, weight, F.col("order_weight")))
-    shared = materialize(
-        skew_join(weighed, per_order, key).select(
-            LINES.key,
-            key,
-            "ProductID",
-            freight,
-            share.otherwise(pro_rata(freight, F.lit(1), F.col("lines"))).alias("share"),
-            (weight == F.col("top_weight")).alias("is_heaviest"),
-        )
-    )
-    leftovers = shared.groupBy(key).agg(
-        F.min(F.when(F.col("is_heaviest"), F.col(LINES.key))).alias(LINES.key),
-        (F.max(freight) - F.sum("share")).alias("leftover"),
-    )
-    allocated = (F.col("share") + or_zero("leftover")).cast(MONEY).alias("allocated_freight")
-    return shared.join(leftovers.drop(key).where("leftover != 0"), LINES.key, "left").select(
-        LINES.key, key, "ProductID", freight, allocated
+    shares = materialize(_cut_shares(lines, headers))
+    is_heaviest, share = F.col("is_heaviest"), F.col("allocated_freight")
+    heaviest_lines = shares.groupBy("SalesOrderID", "TotalOrderFreight").agg(
+        *(F.max(F.when(is_heaviest, F.col(name))).alias(name) for name in (LINES.key, "ProductID")),
+        (F.col("TotalOrderFreight") - sum_money(F.when(~is_heaviest, share))).cast(MONEY).alias("allocated_freight"),
     )
+    return shares.where(~is_heaviest).drop("is_heaviest").unionByName(heaviest_lines)
 
 
 def rank_salespeople(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -110,3 +87,26 @@ def salesperson_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank salespeople within each year by revenue, with their orders, customers and discounts."""
     data = SalesData(spark, data_dir)
     return rank_salespeople(data.current(LINES), data.current(HEADERS))
+
+
+def _cut_shares(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each line's freight before the leftover is placed, and whether it is its order's heaviest."""
+    key, freight, weight = "SalesOrderID", F.col("TotalOrderFreight"), F.col("weight")
+    weighed = materialize(
+        with_line_value(lines).select(LINES.key, key, "ProductID", F.greatest(LINE_VALUE, F.lit(0)).alias("weight"))
+    )
+    heaviest = F.min_by(LINES.key, F.struct(-weight, LINES.key))
+    per_order = (
+        weighed.groupBy(key)
+        .agg(*named(lines=F.count("*"), order_weight=F.sum(weight), heaviest=heaviest))
+        .join(headers.select(key, F.col("Freight").alias("TotalOrderFreight")), key, "left")
+    )
+    by_value = F.when(F.col("order_weight") > 0, pro_rata(freight, weight, F.col("order_weight")))
+    return skew_join(weighed, per_order, key).select(
+        LINES.key,
+        key,
+        "ProductID",
+        freight,
+        by_value.otherwise(pro_rata(freight, F.lit(1), F.col("lines"))).alias("allocated_freight"),
+        (F.col(LINES.key) == F.col("heaviest")).alias("is_heaviest"),
+    )
