@@ -1,13 +1,48 @@
-"""Replacing the rows of some keys in a stored, partitioned table."""
+"""Applying changes to a stored, partitioned table."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from ordermill.functions.columns import column
 from ordermill.operators.key_set import KeySet
+from ordermill.operators.versions import latest_changes
+from ordermill.sources import files
 from ordermill.sources.scratch import materialize
-from ordermill.sources.warehouse import Warehouse
+from ordermill.sources.warehouse import BY_BATCH, Warehouse, side_table
+
+
+class ChangeLog:
+    """The changes from one feed that a table has seen, deletes included. It ends with the table."""
+
+    def __init__(self, warehouse: Warehouse, table: str, feed: str, key: str) -> None:
+        self._warehouse = warehouse
+        self._name = side_table(table, feed)
+        self._key = key
+        self._last_applied_file = f"{warehouse.path(self._name)}/_last_applied"
+
+    def add(self, changes: DataFrame) -> DataFrame:
+        """Log each key's deciding change unless it is known; return the changes that await applying.
+
+        Those include the changes of an earlier run that stopped before ``mark_applied``.
+        """
+        news = latest_changes(changes, self._key)
+        if self._warehouse.exists(self._name):
+            news = news.join(self.rows(), "ChangeID", "left_anti")
+        self._warehouse.write_batch(self._name, news)
+        last_applied = int(files.read_text(self._warehouse.spark, self._last_applied_file) or -1)
+        return self._warehouse.read(self._name, F.col(BY_BATCH.column) > last_applied)
+
+    def rows(self) -> DataFrame:
+        """All logged changes."""
+        return self._warehouse.read(self._name)
+
+    def mark_applied(self) -> None:
+        """Note that the table now reflects all logged changes."""
+        last_batch = max(self._warehouse.partitions(self._name))
+        files.write_text(self._warehouse.spark, self._last_applied_file, str(last_batch))
 
 
 def replace_keys(
@@ -19,11 +54,17 @@ def replace_keys(
     only called if an earlier run was stopped while it replaced partitions, to restore those.
     """
     if interrupted := warehouse.interrupted_partitions(table):
-        warehouse.replace_partitions(table, rebuild(), interrupted)
+        warehouse.replace_partitions(table, fit_to_table(warehouse, table, rebuild()), interrupted)
 
-    fresh = materialize(fresh)
+    fresh = materialize(fit_to_table(warehouse, table, fresh))
     partitioning = warehouse.partitioning(table)
     concerned = keys.select(warehouse.read(table)).unionByName(fresh, allowMissingColumns=True)
-    partitions = concerned.agg(F.collect_set(F.expr(partitioning.expression))).first()[0]
-    kept = keys.exclude(warehouse.read(table, F.col(partitioning.column).isin(partitions)))
-    warehouse.replace_partitions(table, kept.unionByName(fresh, allowMissingColumns=True), partitions)
+    if partitions := concerned.agg(F.collect_set(F.expr(partitioning.expression))).first()[0]:
+        kept = keys.exclude(warehouse.read(table, F.col(partitioning.column).isin(partitions)))
+        warehouse.replace_partitions(table, kept.unionByName(fresh, allowMissingColumns=True), partitions)
+
+
+def fit_to_table(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+    """Turn into text the columns that a table holds as text, such as the extras of a CSV export."""
+    as_text = {field.name for field in warehouse.schema(table) if field.dataType == StringType()}
+    return rows.withColumns({name: column(name).cast("string") for name in rows.columns if name in as_text})

@@ -2,7 +2,8 @@
 
 Per key the change with the greatest ``ChangeID`` decides. Each published table keeps a log of the
 changes that it has seen, deletes included, so feeds may come in any order, in any number of
-batches, and more than once. Republishing a table starts its log afresh.
+batches, and more than once; only new changes cause a rewrite. Republishing a table starts its log
+afresh.
 """
 
 from functools import partial
@@ -12,24 +13,18 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import month_start
 from ordermill.functions.money import sum_money
-from ordermill.model.layouts import HEADERS, LINES, PRODUCTS, Layout
-from ordermill.model.publish import (
-    LINE_VALUE,
-    ORDER_TABLE,
-    PRODUCT_TABLE,
-    fill_products,
-    join_orders,
-)
+from ordermill.model.layouts import HEADERS, LINES, PRODUCTS
+from ordermill.model.publish import LINE_VALUE, ORDER_TABLE, PRODUCT_TABLE, fill_products, join_orders
 from ordermill.model.sales import SalesData
 from ordermill.operators.joins import skew_join
 from ordermill.operators.key_set import KeySet
-from ordermill.operators.merge import replace_keys
-from ordermill.operators.versions import apply_changes, latest_changes
+from ordermill.operators.merge import ChangeLog, fit_to_table, replace_keys
+from ordermill.operators.versions import apply_changes
 from ordermill.plans.refresh.full import export_reports
 from ordermill.plans.refresh.tables import write_order_table, write_product_table
 from ordermill.session import run_together
 from ordermill.sources.scratch import materialize_together
-from ordermill.sources.warehouse import Warehouse, side_table
+from ordermill.sources.warehouse import Warehouse
 
 
 def merge_product_changes(warehouse: Warehouse, products: DataFrame, changes: DataFrame) -> None:
@@ -37,15 +32,16 @@ def merge_product_changes(warehouse: Warehouse, products: DataFrame, changes: Da
 
     The table gains ``ChangeID``: the change that a row comes from, or null.
     """
-    batch, log = _log_changes(warehouse, PRODUCT_TABLE, PRODUCTS, changes)
+    log = ChangeLog(warehouse, PRODUCT_TABLE, PRODUCTS.change_feed, PRODUCTS.key)
+    touched = KeySet(log.add(changes), PRODUCTS.key)
     unchanged = products.withColumn("ChangeID", F.lit(None).cast("long"))
-    touched = KeySet(batch, PRODUCTS.key)
 
     def publish(rows: DataFrame, logged: DataFrame) -> DataFrame:
         return fill_products(apply_changes(rows, logged, PRODUCTS.key))
 
-    fresh = publish(unchanged.limit(0), touched.select(log))
-    replace_keys(warehouse, PRODUCT_TABLE, touched, fresh, partial(publish, unchanged, log))
+    fresh = publish(unchanged.limit(0), touched.select(log.rows()))
+    replace_keys(warehouse, PRODUCT_TABLE, touched, fresh, lambda: publish(unchanged, log.rows()))
+    log.mark_applied()
 
 
 def merge_order_changes(
@@ -60,16 +56,14 @@ def merge_order_changes(
     Only touched orders are published again: those with a changed header, and those that a changed
     line has ever belonged to.
     """
-    (line_batch, line_log), (header_batch, header_log) = run_together(
-        warehouse.spark,
-        [
-            partial(_log_changes, warehouse, ORDER_TABLE, LINES, line_changes),
-            partial(_log_changes, warehouse, ORDER_TABLE, HEADERS, header_changes),
-        ],
-    )
+    logs = [ChangeLog(warehouse, ORDER_TABLE, layout.change_feed, layout.key) for layout in (LINES, HEADERS)]
+    additions = (partial(log.add, changes) for log, changes in zip(logs, (line_changes, header_changes)))
+    changed_lines, changed_headers = run_together(warehouse.spark, additions)
+    line_log, header_log = (log.rows() for log in logs)
+
     all_versions = lines.unionByName(line_log, allowMissingColumns=True)
-    homes = KeySet(line_batch, LINES.key).select(all_versions).select(HEADERS.key)
-    touched = KeySet(homes.union(header_batch.select(HEADERS.key)), HEADERS.key)
+    homes = KeySet(changed_lines, LINES.key).select(all_versions).select(HEADERS.key)
+    touched = KeySet(homes.union(changed_headers.select(HEADERS.key)), HEADERS.key)
 
     def rebuild() -> DataFrame:
         return join_orders(
@@ -81,6 +75,8 @@ def merge_order_changes(
         apply_changes(touched.select(headers), touched.select(header_log), HEADERS.key),
     )
     replace_keys(warehouse, ORDER_TABLE, touched, join_orders(fresh_lines, fresh_headers), rebuild)
+    for log in logs:
+        log.mark_applied()
 
 
 def reload_year(warehouse: Warehouse, lines: DataFrame, headers: DataFrame, year: int) -> None:
@@ -88,7 +84,8 @@ def reload_year(warehouse: Warehouse, lines: DataFrame, headers: DataFrame, year
     in_year = headers.where(F.year("OrderDate") == year)
     its_lines = KeySet(in_year, HEADERS.key).select(lines)
     quarters = [year * 10 + quarter for quarter in (1, 2, 3, 4)]
-    warehouse.replace_partitions(ORDER_TABLE, join_orders(its_lines, in_year, skew_join), quarters)
+    reloaded = fit_to_table(warehouse, ORDER_TABLE, join_orders(its_lines, in_year, skew_join))
+    warehouse.replace_partitions(ORDER_TABLE, reloaded, quarters)
 
 
 def upsert_publish_product(
@@ -143,11 +140,3 @@ def reload_order_year(
             sum_money(LINE_VALUE).alias("revenue"),
         )
     )
-
-
-def _log_changes(
-    warehouse: Warehouse, table: str, layout: Layout, changes: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Add a batch's deciding changes to a table's log; return them and the whole log."""
-    log = side_table(table, layout.change_feed)
-    return warehouse.write_batch(log, latest_changes(changes, layout.key)), warehouse.read(log)

@@ -113,11 +113,19 @@ class Warehouse:
             raise ValueError(f"Table {name} is not stored in batches.")
         self._admit_columns(name, rows.schema)
         if batch_no is None:
-            batch_no = max(self._stored_partitions(name), default=-1) + 1
+            batch_no = max(self.partitions(name), default=-1) + 1
         folder = self._partition_path(name, BY_BATCH, batch_no)
         rows.write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
+    def schema(self, name: str) -> StructType:
+        """The table's columns."""
+        return self._definition(name)[0]
+
+    def partitions(self, name: str) -> list[int]:
+        """The values or batch numbers for which a partitioned table has a folder."""
+        return [int(folder.partition("=")[2]) for folder in files.list_sizes(self.spark, self.path(name))]
+
     def partitioning(self, name: str) -> Partitioning | None:
         """How the table is split into folders, if at all."""
         return self._definition(name)[1]
@@ -136,7 +144,7 @@ class Warehouse:
         self._write_note(name, _REPLACING_FILE, [*still_open, *partitions])
 
         # Spark only replaces folders that get new rows; a mark that survives shows one that got none.
-        stored = set(self._stored_partitions(name)).intersection(partitions)
+        stored = set(self.partitions(name)).intersection(partitions)
         folders = [self._partition_path(name, partitioning, value) for value in stored]
         for folder in folders:
             files.write_text(self.spark, f"{folder}/{_SUPERSEDED_FILE}", "")
@@ -196,10 +204,6 @@ class Warehouse:
         partitioning = note["partitioning"] and Partitioning(**note["partitioning"])
         return StructType.fromJson(note["schema"]), partitioning
 
-    def _stored_partitions(self, name: str) -> list[int]:
-        folders = files.list_sizes(self.spark, self.path(name))
-        return [int(folder.partition("=")[2]) for folder in folders]
-
     def _partition_path(self, name: str, partitioning: Partitioning, value: int) -> str:
         return f"{self.path(name)}/{partitioning.column}={value}"
 

@@ -10,6 +10,7 @@ from ordermill.functions.categories import CATEGORY_RULES, CategoryRule, derive_
 from ordermill.model.layouts import LAYOUTS, LINES
 from ordermill.model.publish import CATEGORY, LEAD_TIME, LINE_VALUE, fill_products
 from ordermill.model.store import LoadError, typed
+from ordermill.plans.changes.merge import incremental_refresh
 from ordermill.plans.refresh.full import full_refresh
 from ordermill.plans.refresh.ingest import raw_ingest
 from ordermill.plans.refresh.tables import store_order_header
@@ -207,11 +208,18 @@ def awkward_csv_dir(tmp_path_factory):
     return str(folder)
 
 
-def test_awkward_files_publish_the_same_rows_as_awkward_tables(spark, awkward_csv_dir, awkward_dir, tmp_path):
-    full_refresh(spark, awkward_csv_dir, str(tmp_path))
-    for table in ("publish_product", "publish_orders"):
+def test_awkward_files_are_published_and_can_then_be_merged_into(spark, awkward_csv_dir, awkward_dir, tmp_path):
+    def assert_holds(table, statement):
         published = Warehouse(spark, tmp_path).read(table).drop("ModifiedDate", "ModifiedDate_header")
-        assert_same_rows(published, query(awkward_dir, f"SELECT {', '.join(published.columns)} FROM {table}"))
+        assert_same_rows(published, query(awkward_dir, f"SELECT {', '.join(published.columns)} FROM {statement}"))
+
+    full_refresh(spark, awkward_csv_dir, str(tmp_path))
+    assert_holds("publish_product", "publish_product")
+    assert_holds("publish_orders", "publish_orders")
+
+    incremental_refresh(spark, awkward_dir, str(tmp_path))
+    assert_holds("publish_product", "upsert_publish_product")
+    assert_holds("publish_orders", "merge_publish_orders")
 
 
 def test_raw_ingest_profiles_what_it_landed(spark, awkward_csv_dir):
