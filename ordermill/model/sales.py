@@ -13,6 +13,7 @@ from ordermill.sources import files
 
 MONTH_ONLY = "is_month_only"
 
+_LAYOUT_OF = {layout.name: layout for layout in LAYOUTS}
 _UNSPLIT_BYTES = 16 << 20
 _BYTES_PER_TASK = 256 << 10
 
@@ -27,16 +28,19 @@ class SalesData:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
-        self._opened: dict[str, tuple[str, DataFrame]] = {}
+        self._opened: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         """A source table as it is."""
-        return self._open(name)[1]
+        if name not in self._opened:
+            path = self._path(name)
+            rows = self.spark.read.parquet(path)
+            self._opened[name] = rows if path.endswith(".parquet") else _as_source(rows, _LAYOUT_OF[name])
+        return self._opened[name]
 
     def spread(self, name: str) -> DataFrame:
         """A source table for heavy work: dealt out to all cores if it is too small to be split."""
-        path, rows = self._open(name)
-        size = files.total_size(self.spark, path)
+        rows, size = self.table(name), files.total_size(self.spark, self._path(name))
         tasks = min(size // _BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
         return rows.repartition(tasks) if size < _UNSPLIT_BYTES and tasks > 1 else rows
 
@@ -77,16 +81,13 @@ class SalesData:
         raw = current_rows(self.table(HEADERS.name), HEADERS.key)
         return with_lead_time(typed_with_precision(raw))
 
-    def _open(self, name: str) -> tuple[str, DataFrame]:
-        if name not in self._opened:
-            path = f"{self.data_dir}/{name}.parquet"
-            layout = next((layout for layout in LAYOUTS if layout.name == name), None)
-            landed = layout and f"{self.data_dir}/{layout.raw_table}"
-            if landed and not files.exists(self.spark, path) and files.exists(self.spark, landed):
-                self._opened[name] = landed, _as_source(self.spark.read.parquet(landed), layout)
-            else:
-                self._opened[name] = path, self.spark.read.parquet(path)
-        return self._opened[name]
+    def _path(self, name: str) -> str:
+        source = f"{self.data_dir}/{name}.parquet"
+        if files.exists(self.spark, source):
+            return source
+        if name in _LAYOUT_OF and files.exists(self.spark, landed := f"{self.data_dir}/{_LAYOUT_OF[name].raw_table}"):
+            return landed
+        raise FileNotFoundError(f"No table {name} in {self.data_dir}.")
 
 
 def typed_with_precision(raw_headers: DataFrame) -> DataFrame:

@@ -93,7 +93,7 @@ class Warehouse:
         """
         if mode not in get_args(WriteMode):
             raise ValueError(f"Unknown write mode {mode!r}; use one of {get_args(WriteMode)}.")
-        if mode == "replace" or not self.exists(name):
+        if mode == "replace" or self._is_vacant(name):
             self._replace(name, rows, partitioning)
         elif mode == "append":
             self._append(name, rows)
@@ -107,7 +107,7 @@ class Warehouse:
         Writing a number again replaces that batch, so a replayed micro-batch doubles nothing. Each
         task writes one file, whose rows appear all at once.
         """
-        if not self.exists(name):
+        if self._is_vacant(name):
             self._define(name, rows.schema, BY_BATCH)
         if self.partitioning(name) != BY_BATCH:
             raise ValueError(f"Table {name} is not stored in batches.")
@@ -161,6 +161,12 @@ class Warehouse:
         """Partitions whose replacement was stopped, and which may be old, new or absent."""
         return self._read_note(name, _REPLACING_FILE) or []
 
+    def _is_vacant(self, name: str) -> bool:
+        """Whether neither a table nor anybody else's files lie under this name."""
+        folder = self.path(name)
+        has_files = files.exists(self.spark, folder) and files.list_sizes(self.spark, folder)
+        return not has_files and not self.exists(name)
+
     def _replace(self, name: str, rows: DataFrame, partitioning: Partitioning | None) -> None:
         if partitioning and partitioning.column in map(str.lower, rows.columns):
             raise ValueError(f"{name} cannot hold a column {partitioning.column}, which names its folders.")

@@ -56,7 +56,9 @@ def add_part(folder, table, rows):
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist(list(rows), pa.schema(SCHEMAS[table]))
-    pq.write_table(content, target / f"part-{len(list(target.iterdir())):03}.parquet")
+    # The file gets its visible name last, so that a running stream never sees half of it.
+    pq.write_table(content, target / "_incoming")
+    (target / "_incoming").rename(target / f"part-{len(list(target.iterdir())):03}.parquet")
 
 
 def write_tables(folder, **tables):

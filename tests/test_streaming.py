@@ -1,6 +1,8 @@
 """Streams fed in several batches, stopped between their writes, and resumed."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -57,6 +59,23 @@ def test_a_late_header_completes_the_lines_that_waited_for_it(spark, tmp_path):
     assert customers() == [(1,), (1,), (2,), (2,)]
 
 
+def test_a_stream_with_an_interval_keeps_taking_new_files(spark, tmp_path):
+    name, changes = "stream_late_changes", awkward.tables()["order_detail_changes"]
+    data_dir = write_tables(tmp_path / "in", order_detail_changes=changes[:100])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(JOBS[name], spark, data_dir, str(tmp_path / "out"), Pace(interval="1 second"))
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            stream.processAllAvailable()
+            add_part(data_dir, "order_detail_changes", changes[100:])
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+    assert_matches_sql(running.result(), data_dir, name)
+
+
 def test_a_stream_leaves_no_settings_or_scratch_data_behind(spark, awkward_dir, tmp_path):
     def traces():
         return spark.conf.getAll, sorted(os.listdir(spark.conf.get("spark.checkpoint.dir")))

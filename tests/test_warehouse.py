@@ -68,6 +68,15 @@ def test_bad_requests_are_refused(warehouse, ids):
             warehouse.write(name, ids(1))
 
 
+def test_only_replace_overwrites_files_that_are_not_a_table(spark, warehouse, ids):
+    ids(1).write.parquet(warehouse.path("t"))
+    with pytest.raises(TableExistsError):
+        warehouse.write("t", ids(2), "fail")
+    with pytest.raises(TableNotFoundError):
+        warehouse.write("t", ids(2), "append")
+    assert stored_ids(spark.read.parquet(warehouse.path("t"))) == [1]
+
+
 def test_a_batch_written_twice_counts_once(warehouse, ids):
     for batch_no, rows in [(0, ids(1)), (1, ids(2, 3)), (1, ids(2, 3)), (None, ids(4))]:
         warehouse.write_batch("t", rows, batch_no)
