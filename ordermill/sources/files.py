@@ -1,8 +1,9 @@
 """Small file operations through Hadoop's file systems, so that any path Spark reads will do."""
 
+from urllib.parse import unquote, urlparse
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -24,6 +25,13 @@ def total_size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def is_read_by(rows: DataFrame, folder: str) -> bool:
+    """Whether computing the rows reads a file below the folder."""
+    file_system, location = _locate(rows.sparkSession, folder)
+    prefix = file_system.makeQualified(location).toUri().getPath() + "/"
+    return any(unquote(urlparse(file).path).startswith(prefix) for file in rows.inputFiles())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file; empty if there is no such file."""
     file_system, location = _locate(spark, path)

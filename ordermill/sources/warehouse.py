@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ordermill.sources import files
-from ordermill.sources.scratch import scratch_folder
+from ordermill.sources.scratch import materialize, scratch_folder
 
 WriteMode = Literal["replace", "append", "fail"]
 
@@ -170,6 +170,10 @@ class Warehouse:
     def _replace(self, name: str, rows: DataFrame, partitioning: Partitioning | None) -> None:
         if partitioning and partitioning.column in map(str.lower, rows.columns):
             raise ValueError(f"{name} cannot hold a column {partitioning.column}, which names its folders.")
+        if self.exists(name):
+            # Spark clears the folder before it computes the new rows, which may come from the old ones.
+            rows = materialize(rows) if files.is_read_by(rows, self.path(name)) else rows
+            self._write_note(name, _DEFINITION_FILE, {})
         # A batch goes straight into its folder, which spares it the sort of a partitioned write.
         is_batch = partitioning == BY_BATCH
         writer = _writer(rows.limit(0) if is_batch else rows, partitioning)

@@ -42,6 +42,13 @@ def test_write_modes(warehouse, ids, partitioning):
     assert stored_ids(warehouse.write("t", ids(7), partitioning=partitioning)) == [7]
 
 
+@LAYOUTS
+def test_a_table_can_be_replaced_by_rows_computed_from_it(spark, tmp_path, ids, partitioning):
+    warehouse = Warehouse(spark, str(tmp_path / "with space"))
+    table = warehouse.write("t", ids(1, 11), partitioning=partitioning)
+    assert stored_ids(warehouse.write("t", table.where("id > 1"), partitioning=partitioning)) == [11]
+
+
 @LAYOUTS
 def test_an_empty_table_keeps_its_columns(warehouse, ids, partitioning):
     table = warehouse.write("t", ids(), partitioning=partitioning)
