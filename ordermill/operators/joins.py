@@ -21,11 +21,13 @@ def skew_join(
     Spark splits a skewed partition only if both sides are shuffled for the join alone. When a side
     was just grouped by the key, or the result is grouped by it next, Spark shares that shuffle
     instead and the hot key stays in one task. Joining on ``greatest(key, key)``, which equals the
-    key but is another expression to the planner, rules that out.
+    key but is another expression to the planner, rules that out. A semi join, which often comes
+    right before another join on its key, uses ``least`` so that those two don't share one either.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     right_keys = {key: f"_right_{key}" for key in keys}
-    matches = [F.greatest(key, key) == F.greatest(twin, twin) for key, twin in right_keys.items()]
+    same = F.least if how == "left_semi" else F.greatest
+    matches = [same(key, key) == same(twin, twin) for key, twin in right_keys.items()]
     return left.join(right.withColumnsRenamed(right_keys), matches, how).drop(*right_keys.values())
 
 

@@ -79,7 +79,10 @@ def segment_customers(figures: DataFrame, segments: int, seed: int = 1) -> DataF
 
 
 def cohorts(orders: DataFrame) -> DataFrame:
-    """Active customers and revenue by month of first order and months since."""
+    """Active customers and revenue by month of first order and months since.
+
+    Orders are summed per month first, so the busiest customer is only as many rows as there are months.
+    """
     monthly = orders.groupBy("CustomerID", month_start("OrderDate").alias("month")).agg(
         F.sum("revenue").alias("revenue")
     )

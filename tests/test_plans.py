@@ -50,6 +50,13 @@ def test_a_hot_key_is_split_on_the_right_of_a_left_join(spark, skewed):
     assert fullest_task(fan_out_join(keys, skewed, "key").where("NOT value <=> key")) < ROWS / 10
 
 
+def test_a_hot_key_is_split_in_a_join_that_follows_a_large_key_filter(spark, skewed, monkeypatch):
+    monkeypatch.setattr("ordermill.operators.key_set.MAX_BROADCAST_KEYS", 0)
+    keys = spark.range(ROWS).selectExpr("id AS key", "id AS other")
+    joined = lookup_join(KeySet(keys, "key").select(skewed), keys, "key")
+    assert fullest_task(joined.where("NOT value <=> other")) < ROWS / 10
+
+
 def test_a_running_total_spreads_a_hot_group(skewed):
     scanned = scan_groups(skewed.withColumn("one", F.lit(1)), ["key"], ["value"], sums=["one"])
     assert fullest_task(scanned.where("one_before >= 0")) < ROWS / 6
