@@ -9,7 +9,7 @@ from ordermill.functions.categories import CATEGORY_RULES, CategoryRule, derive_
 from ordermill.functions.dates import business_days
 from ordermill.functions.money import extended_price
 from ordermill.operators.counted import left_join_counted
-from ordermill.operators.joins import Join, fan_out_join, suffix_clashes
+from ordermill.operators.joins import Join, fan_out_join, lookup_join, suffix_clashes
 from ordermill.sources.warehouse import Partitioning
 
 PRODUCT_TABLE = "publish_product"
@@ -62,7 +62,7 @@ def join_orders(lines: DataFrame, headers: DataFrame, join: Join = fan_out_join)
     return with_line_value(joined).withColumnRenamed("Freight", "TotalOrderFreight")
 
 
-def count_orders(lines: DataFrame, headers: DataFrame, *header_columns: str) -> DataFrame:
+def count_orders(lines: DataFrame, headers: DataFrame, *header_columns: str, join: Join = lookup_join) -> DataFrame:
     """The same rows for a report: with just these header columns, and counted, not repeated."""
     narrow = with_lead_time(headers).select("SalesOrderID", *header_columns)
-    return left_join_counted(with_line_value(lines), narrow, "SalesOrderID")
+    return left_join_counted(with_line_value(lines), narrow, "SalesOrderID", join)

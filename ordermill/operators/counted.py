@@ -8,7 +8,7 @@ below. The work stays linear even if one key is repeated a million times on both
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import skew_join
+from ordermill.operators.joins import Join, lookup_join
 
 COPIES = "_copies"
 
@@ -23,11 +23,14 @@ def collapse(rows: DataFrame, *columns: str | Column) -> DataFrame:
     return counted(rows).groupBy(*columns).agg(F.sum(COPIES).alias(COPIES))
 
 
-def left_join_counted(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """The counted rows of a left join, with the repeats on the right collapsed beforehand."""
+def left_join_counted(left: DataFrame, right: DataFrame, key: str, join: Join = lookup_join) -> DataFrame:
+    """The counted rows of a left join, with the repeats on the right collapsed beforehand.
+
+    Pass ``fan_out_join`` if the right side is so wide that a hot key would still be many rows.
+    """
     columns = [name for name in right.columns if name != COPIES]
     distinct = collapse(right, *columns).withColumnRenamed(COPIES, "_matches")
-    joined = skew_join(counted(left), distinct, key, "left")
+    joined = join(counted(left), distinct, key)
     return joined.withColumn(COPIES, F.col(COPIES) * F.coalesce("_matches", F.lit(1))).drop("_matches")
 
 

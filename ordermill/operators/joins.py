@@ -32,7 +32,7 @@ def skew_join(
 
 
 def lookup_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """A left join on a key that may be hot on the left and is unique on the right."""
+    """A left join on a key that may be hot on the left, but not on the right."""
     return skew_join(left, right, key, "left")
 
 

@@ -18,14 +18,14 @@ class KeySet:
     def __init__(self, rows: DataFrame, key: str) -> None:
         keys = materialize(rows.select(key).distinct())
         size, lowest, highest = keys.agg(F.count("*"), F.min(key), F.max(key)).first()
-        self._key = key
+        self.key = key
         self._keys = F.broadcast(keys) if size <= MAX_BROADCAST_KEYS else keys
         self._in_range = F.col(key).between(lowest, highest)
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows with one of the keys. The scan skips row groups outside the keys' range."""
-        return skew_join(rows.where(self._in_range), self._keys, self._key, "left_semi")
+        return skew_join(rows.where(self._in_range), self._keys, self.key, "left_semi")
 
     def exclude(self, rows: DataFrame) -> DataFrame:
         """The rows with none of the keys."""
-        return skew_join(rows, self._keys, self._key, "left_anti")
+        return skew_join(rows, self._keys, self.key, "left_anti")

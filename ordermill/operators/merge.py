@@ -58,8 +58,9 @@ def replace_keys(
 
     fresh = materialize(fit_to_table(warehouse, table, fresh))
     partitioning = warehouse.partitioning(table)
-    concerned = keys.select(warehouse.read(table)).unionByName(fresh, allowMissingColumns=True)
-    if partitions := concerned.agg(F.collect_set(F.expr(partitioning.expression))).first()[0]:
+    place = F.expr(partitioning.expression).alias("place")
+    old_places = keys.select(warehouse.read(table).select(keys.key, place).distinct()).select("place")
+    if partitions := old_places.union(fresh.select(place)).agg(F.collect_set("place")).first()[0]:
         kept = keys.exclude(warehouse.read(table, F.col(partitioning.column).isin(partitions)))
         warehouse.replace_partitions(table, kept.unionByName(fresh, allowMissingColumns=True), partitions)
 

@@ -14,6 +14,7 @@ from ordermill.model.measures import order_year, revenue
 from ordermill.model.publish import LINE_VALUE, count_orders, fill_products
 from ordermill.model.sales import SalesData
 from ordermill.operators.counted import COPIES, count_rows, counted, left_join_counted, total
+from ordermill.operators.joins import fan_out_join
 from ordermill.operators.key_set import KeySet
 from ordermill.operators.versions import apply_changes
 from ordermill.plans.revenue.colors import color_rank
@@ -37,8 +38,8 @@ def reachable_lines(data: SalesData, *header_columns: str) -> tuple[DataFrame, D
     new_lines = apply_changes(old_lines, line_changes, LINES.key)
     new_headers = apply_changes(old_headers, header_changes, HEADERS.key)
     return (
-        count_orders(old_lines, old_headers, *header_columns),
-        count_orders(new_lines, new_headers, *header_columns),
+        count_orders(old_lines, old_headers, *header_columns, join=fan_out_join),
+        count_orders(new_lines, new_headers, *header_columns, join=fan_out_join),
     )
 
 
