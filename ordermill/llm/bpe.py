@@ -102,8 +102,9 @@ class Encoder:
         specials = list(self._special.finditer(text))
         decided = max(len(text) - undecided, 0)
         edges = np.flatnonzero(self._piece_edges(text, specials)[: decided + 1])
-        # Two characters of an unfinished piece stay as text, so that the next split continues the piece.
-        is_open = decided - 2 > edges[-1]
+        # An unfinished piece is begun once it is too long for a special token. Two of its characters
+        # stay as text, so that the next split continues it.
+        is_open = decided - edges[-1] > self._undecided
         if is_open:
             edges = np.append(edges, decided - 2)
         self._text = text[edges[-1] :]
