@@ -38,6 +38,7 @@ _FURNITURE_WORDS = frozenset(
 )
 _COMMENT_WORDS = frozenset("comment comments commentlist disqus reply replies respond".split())
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_UNFINISHED_MARKUP = re.compile("<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -60,7 +61,9 @@ def parse_page(html: str) -> list[Element]:
     builder = _TreeBuilder()
     # Browsers read a marked section as a comment, whereas the parser fails on an unknown one.
     builder.feed(html.replace("<![", "<!-["))
-    builder.close()
+    # What is left of a page that was cut off within a tag or comment is markup, not text.
+    if not _UNFINISHED_MARKUP.match(builder.rawdata):
+        builder.close()
     return builder.elements
 
 

@@ -80,8 +80,11 @@ class TemplateIndex:
             in_text, in_index = grain.postings.find(hashes)
             hits = np.stack([rows[in_text], grain.templates[in_index], places[in_text] - grain.places[in_index]])
             row, template, diagonal = hits[:, np.lexsort(hits[::-1])]
-            is_far = np.diff(diagonal, prepend=0) > 2 * self._slack[template]
-            firsts = np.flatnonzero(is_far | (np.diff(row, prepend=-1) != 0) | (np.diff(template, prepend=-1) != 0))
+            is_first = np.diff(diagonal, prepend=0) > 2 * self._slack[template]
+            is_first |= (np.diff(row, prepend=-1) != 0) | (np.diff(template, prepend=-1) != 0)
+            # Hits half a template apart belong to different copies of it, however close those stand.
+            drift = diagonal - diagonal[is_first][np.cumsum(is_first) - 1]
+            firsts = np.flatnonzero(is_first | (np.diff(2 * drift // self._words.sizes[template], prepend=0) != 0))
             n_hits = np.diff(firsts, append=len(row))
             # A stray phrase of a long template is no reason to align all of it.
             enough = 16 * n_hits >= np.bincount(grain.templates)[template[firsts]]
