@@ -12,7 +12,7 @@ from ordermill.llm.words import GOLDEN_GAMMA, Ragged, mix
 # The paper's setting for two-byte registers, good for sets of up to 10^18 elements.
 BASE, RATE, REGISTER = 1.001, 20.0, np.dtype("<u2")
 
-_GRID = np.linspace(0, 1, 41)
+_GRID = np.linspace(-1, 1, 17)
 
 
 def sketch(sets: Ragged, n_registers: int) -> np.ndarray:
@@ -59,8 +59,12 @@ class JointLikelihood:
         self._highest = np.minimum(size, other_sizes) / np.maximum(size, other_sizes)
 
     def estimate(self) -> np.ndarray:
-        """The likeliest similarities, on a grid over what the sizes allow."""
-        return _GRID[self._log_likelihood(_GRID[:, None] * self._highest).argmax(axis=0)] * self._highest
+        """The likeliest similarities that the sizes allow. The likelihood is concave, so two grids find them."""
+        best = self._highest / 2
+        for radius in (self._highest / 2, self._highest / (len(_GRID) - 1)):
+            grid = np.clip(best + _GRID[:, None] * radius, 0, self._highest)
+            best = grid[self._log_likelihood(grid).argmax(axis=0), np.arange(len(best))]
+        return best
 
     def may_reach(self, threshold: float, miss_chance: float) -> np.ndarray:
         """A likelihood-ratio test, which rejects a pair at the threshold with at most ``miss_chance``."""
