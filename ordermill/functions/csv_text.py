@@ -34,17 +34,13 @@ def split_fields(record: Column) -> Column:
     )
 
 
-def has_more_fields(record: Column, count: int) -> Column:
-    """Whether a record has more than ``count`` fields."""
-    return record.rlike(rf"\A(?:{_FIELD},){{{count}}}+")
-
-
 def ends_inside_quotes(text: Column) -> Column:
     """Whether a quoted field is still open at the end of a text that begins with a record."""
     return text.contains('"') & ~text.rlike(_ALL_CLOSED)
 
 
 def _unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """Text after the closing quote belongs to the field. A quote that never closes is a character."""
+    quoted_start = rf'\A"({_QUOTED_TEXT})"'
+    inner = F.replace(F.regexp_extract(field, quoted_start, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inner, F.regexp_replace(field, quoted_start, ""))).otherwise(field)

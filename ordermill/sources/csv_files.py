@@ -1,19 +1,17 @@
 """Reading and writing headed CSV files without changing a value."""
 
-import csv
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from ordermill.functions.columns import column, computed_once
-from ordermill.functions.csv_text import ends_inside_quotes, has_more_fields, split_fields
+from ordermill.functions.columns import computed_once
+from ordermill.functions.csv_text import split_fields
 from ordermill.functions.parsing import null_if_missing
 from ordermill.sources import files
-from ordermill.sources.csv_lines import join_broken_lines
+from ordermill.sources.csv_lines import find_records
 
-WHOLE_FILE_BYTES = 128 * 1024 * 1024
+MAX_RECORD_LINES = 1_000_000
 ROWS_PER_FILE = 2_000_000
 
 _DIALECT = {
@@ -23,33 +21,29 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
-_RAGGED_RECORD = "_ragged_record"
-_HEADER_LINES = 100
-# Splitting a file with quoted line breaks takes about this many times the work of reading it whole.
-_COST_OF_SPLITTING = 4
 
 
-def read_csv(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, max_record_lines: int = MAX_RECORD_LINES) -> DataFrame:
     """Read a headed CSV file, or a folder of parts with one header, as text columns.
 
+    Files of every size are split over tasks and read by the one grammar of ``functions.csv_text``.
     Missing-value tokens become null and short records are padded with nulls; a record with too
     many fields fails the job. Nameless and repeated header fields get a name from their position.
 
-    Spark's reader either splits a file or understands line breaks inside quotes, never both. So
-    files are read whole only if they are within ``whole_file_bytes``, or many enough to occupy the
-    cluster. Others are split, and records that span lines are put together again afterwards.
+    Raises ``ValueError`` for a quote that never closes, or not within ``max_record_lines``.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"No CSV file at {path}.")
-    lines = spark.read.text(path, lineSep="\n")
-    header, ends_in_crlf = _read_header(lines, path)
-    # In a CRLF file the whole-file reader would turn a quoted CRLF into LF.
-    whole_files = _suit_one_task_each(spark, path, whole_file_bytes) and not ends_in_crlf
-    if whole_files or lines.where(_breaks_a_record(F.col("value"))).isEmpty():
-        rows = _read_directly(spark, path, header, whole_files)
-    else:
-        rows = _split_into_columns(join_broken_lines(lines), path, header)
-    return rows.select(*(null_if_missing(column(name)).alias(name) for name in rows.columns))
+    headers, records = find_records(spark.read.text(path, lineSep="\n"), max_record_lines)
+    names = distinct_names(_common_header(headers, path))
+    fields = F.col("fields")
+    complaint = "The record of %s that begins with %s has more fields than the header."
+    refusal = F.raise_error(F.format_string(complaint, F.lit(path), fields[0]))
+    return (
+        records.select(computed_once(split_fields(F.col("record"))).alias("fields"))
+        .where(F.when(F.size(fields) > len(names), refusal).otherwise(True))
+        .select(*(null_if_missing(F.get(fields, place)).alias(name) for place, name in enumerate(names)))
+    )
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -66,22 +60,8 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return rows.sparkSession.read.schema(rows.schema).options(multiLine=True, **options).csv(path)
 
 
-def _suit_one_task_each(spark: SparkSession, path: str, whole_file_bytes: int) -> bool:
-    sizes = files.list_sizes(spark, path).values()
-    tasks_wanted = max(spark.sparkContext.defaultParallelism / _COST_OF_SPLITTING, 2)
-    return max(sizes) <= max(whole_file_bytes, sum(sizes) / tasks_wanted)
-
-
-def _read_header(lines: DataFrame, path: str) -> tuple[list[str], bool]:
-    """The header's fields, and whether it ends in CRLF."""
-    head = [row.value + "\n" for row in lines.where(~lines.value.isin("", "\r")).head(_HEADER_LINES)]
-    if not head:
-        raise ValueError(f"{path} has no header.")
-    parser = csv.reader(head)
-    return next(parser), head[parser.line_num - 1].endswith("\r\n")
-
-
-def _distinct_names(header: Sequence[str]) -> list[str]:
+def distinct_names(header: Sequence[str]) -> list[str]:
+    """Column names for a header: a nameless field, or one that repeats in any case, gets its position added."""
     names: dict[str, str] = {}
     for position, field in enumerate(header, 1):
         name = field or f"column_{position}"
@@ -91,41 +71,8 @@ def _distinct_names(header: Sequence[str]) -> list[str]:
     return list(names.values())
 
 
-def _breaks_a_record(line: Column) -> Column:
-    """Whether Spark's line-by-line reader, which also stops at a lone CR, would cut a record."""
-    inner_return = line.contains("\r") & line.rlike(r"\r(?!\z)")
-    return ends_inside_quotes(line) | inner_return
-
-
-def _read_directly(spark: SparkSession, path: str, header: list[str], whole_files: bool) -> DataFrame:
-    names = _distinct_names(header)
-    rows = spark.read.options(**_DIALECT).csv(
-        path,
-        StructType([StructField(name, StringType()) for name in (*names, _RAGGED_RECORD)]),
-        header=True,
-        enforceSchema=names != header,
-        multiLine=whole_files,
-        columnNameOfCorruptRecord=_RAGGED_RECORD,
-    )
-    too_long = has_more_fields(F.col(_RAGGED_RECORD), len(names))
-    checked = rows.where(F.when(too_long, _refuse_record(path, column(names[0]))).otherwise(True))
-    return checked.drop(_RAGGED_RECORD)
-
-
-def _split_into_columns(records: DataFrame, path: str, header: list[str]) -> DataFrame:
-    fields, is_header = F.col("fields"), F.col("is_header")
-    is_data = (
-        F.when(is_header & (fields != F.lit(header)), F.raise_error(f"The headers in {path} differ."))
-        .when(F.size(fields) > len(header), _refuse_record(path, fields[0]))
-        .otherwise(~is_header)
-    )
-    return (
-        records.withColumn("fields", computed_once(split_fields(F.col("record"))))
-        .where(is_data)
-        .select(*(F.get(fields, place).alias(name) for place, name in enumerate(_distinct_names(header))))
-    )
-
-
-def _refuse_record(path: str, first_field: Column) -> Column:
-    complaint = "The record of %s that begins with %s has more fields than the header."
-    return F.raise_error(F.format_string(complaint, F.lit(path), first_field))
+def _common_header(headers: DataFrame, path: str) -> list[str]:
+    found = headers.select(split_fields(F.col("record"))).distinct().take(2)
+    if len(found) != 1:
+        raise ValueError(f"The headers in {path} differ." if found else f"{path} has no header.")
+    return found[0][0]

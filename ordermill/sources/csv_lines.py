@@ -1,107 +1,144 @@
-"""Putting CSV records back together after a large file was split into physical lines.
+"""Finding the records of CSV files that were split over tasks at line ends.
 
-A task that reads from the middle of a file cannot know whether it starts inside a quoted field.
-So lines are gathered into chunks, and each chunk is summed up by where it ends for either start.
-A pass over those summaries settles every chunk's true start, and the chunks then find their
-records in parallel. Only the records that cross a chunk's edge are joined afterwards.
+A task that reads from the middle of a file cannot know whether it starts inside a quoted field. So
+a first scan sums up each chunk of lines by where quotes would open and close for either start, and
+a pass over those summaries settles every chunk's true start. That tells which lines belong to
+records with line breaks. Only they are shuffled to be joined; every other line is a record as it is.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.columns import computed_once
-from ordermill.functions.csv_text import ends_inside_quotes, split_records
+from ordermill.functions.columns import named, struct_of
+from ordermill.functions.csv_text import ends_inside_quotes
 from ordermill.sources.scratch import materialize
 
 LINES_PER_CHUNK = 4096
 
-_CHUNK = ["file", "block", "chunk"]
+_IN_FILE = ("block", "first_line")
 
 
-def join_broken_lines(lines: DataFrame) -> DataFrame:
-    """Turn a text scan, split at LF, into ``(record, is_header)`` rows without empty lines."""
-    chunks = materialize(_chunks(lines))
-    placed = chunks.join(materialize(_quote_states(chunks)), _CHUNK)
-    is_whole = ~F.col("lacks_start") & ~F.col("lacks_end")
-    fragments = _pieces(placed.where("starts_inside OR ends_inside")).where(~is_whole)
-    return _pieces(placed).where(is_whole).select("record", "is_header").union(_join_fragments(fragments))
-
-
-def _chunks(lines: DataFrame) -> DataFrame:
-    """Runs of lines as one ``text``, and whether it ends inside quotes if begun outside or inside."""
-    numbered = lines.select(
+def find_records(text_scan: DataFrame, max_record_lines: int) -> tuple[DataFrame, DataFrame]:
+    """For a text scan split at LF: each file's first ``record``, and all others, without line ends and empty lines."""
+    # Reading the same splits again, also after a lost executor, numbers the lines alike.
+    lines = text_scan.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_no"),
-        F.concat("value", F.lit("\n")).alias("line"),
+        F.col("value").alias("line"),
+    )
+    chunks = materialize(_summarize_chunks(lines))
+    firsts = chunks.groupBy("file").agg(F.min_by("first_text", F.when(F.isnotnull("first_text"), F.struct(*_IN_FILE))))
+    firsts = firsts.toDF("file", "first").where(F.isnotnull("first")).select("first.*")
+
+    whole, headers = lines.select("line_no", "line"), firsts
+    if not chunks.where(F.size("from_outside") > 0).isEmpty():
+        spans = materialize(_quoted_spans(chunks))
+        _require_closed(spans, max_record_lines)
+        members = spans.select("record_no", "block", F.explode(F.sequence("start", "end")).alias("line_no"))
+        in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))["line"]
+        joined = whole.join(members, "line_no").groupBy("record_no").agg(F.array_join(in_order, "\n"))
+        joined = materialize(joined.toDF("line_no", "line"))
+        whole = whole.join(members, "line_no", "left_anti").union(joined)
+        headers = firsts.join(joined, "line_no", "left_anti").union(joined.join(firsts, "line_no", "left_semi"))
+
+    line = F.col("line")
+    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("record")
+    return headers.select(record), whole.where(_has_text(line)).join(firsts, "line_no", "left_anti").select(record)
+
+
+def _has_text(line: Column) -> Column:
+    return ~line.isin("", "\r")
+
+
+def _summarize_chunks(lines: DataFrame) -> DataFrame:
+    """Per run of lines: its extent, its first line with text, and the lines at which quotes open and close in turn.
+
+    The last are given for a chunk that starts outside quotes and, after its first line, for one inside.
+    """
+    line = F.col("line")
+    effect = struct_of(
+        line_no=F.col("line_no"),
+        opens=ends_inside_quotes(line),
+        closes=~ends_inside_quotes(F.concat(F.lit('"'), line)),
+    )
+
+    def follow(turns: Column, effect: Column) -> Column:
+        is_turn = F.when(F.size(turns) % 2 == 0, effect["opens"]).otherwise(effect["closes"])
+        return F.when(is_turn, F.array_append(turns, effect["line_no"])).otherwise(turns)
+
+    def turns_after(*start: str) -> Column:
+        return F.aggregate("effects", F.array(*start).cast("array<long>"), follow)
+
+    summary = named(
+        first_line=F.min("line_no"),
+        last_line=F.max("line_no"),
+        first_text=F.min_by(F.struct("line_no", "line"), F.when(_has_text(line), F.col("line_no"))),
+        effects=F.sort_array(F.collect_list(F.when(line.contains('"'), effect))),
+    )
+    return (
+        lines.groupBy("file", "block", F.expr(f"line_no div {LINES_PER_CHUNK}").alias("chunk"))
+        .agg(*summary)
+        .withColumns({"from_outside": turns_after(), "from_inside": turns_after("first_line")})
+        .drop("chunk", "effects")
     )
-    text = F.col("text")
+
+
+def _quoted_spans(chunks: DataFrame) -> DataFrame:
+    """The lines, from ``start`` to ``end``, that a record with line breaks has in each chunk.
+
+    ``record_no`` is the record's first line, and ``is_open`` tells that it goes on beyond the chunk.
+    """
+    turns, place = F.col("turns"), F.col("place")
+    own_turns = F.when(F.col("starts_inside"), F.col("from_inside")).otherwise(F.col("from_outside"))
+    continues = F.col("starts_inside") & (place == 0)
     return (
-        numbered.withColumn("chunk", F.expr(f"line_no div {LINES_PER_CHUNK}"))
-        .groupBy(*_CHUNK)
-        .agg(_concatenate("line", "line_no").alias("text"))
+        chunks.join(_quote_states(chunks), "first_line")
+        .withColumn("turns", own_turns)
+        .select("*", F.posexplode(turns).alias("place", "start"))
+        .where(place % 2 == 0)
         .select(
-            "*",
-            ends_inside_quotes(text).alias("from_outside"),
-            ends_inside_quotes(F.concat(F.lit('"'), text)).alias("from_inside"),
-            text.rlike(r"[^\r\n]").alias("has_text"),
+            "file",
+            "block",
+            "start",
+            F.coalesce(F.get(turns, place + 1), "last_line").alias("end"),
+            F.get(turns, place + 1).isNull().alias("is_open"),
+            F.when(continues, F.col("opened_at")).otherwise(F.col("start")).alias("record_no"),
         )
     )
 
 
 def _quote_states(chunks: DataFrame) -> DataFrame:
-    """Per chunk: whether it starts and ends inside quotes, and whether the header begins in it.
+    """Per chunk: whether it starts inside quotes, and the line at which that record began.
 
     A chunk keeps the state, flips it or forces it. The state after many chunks is thus the last
     forced one, flipped as often as has happened since.
     """
-    in_file = Window.partitionBy("file").orderBy("block", "chunk")
-    outside, inside, flipped = F.col("from_outside"), F.col("from_inside"), F.col("flipped")
+    in_file = Window.partitionBy("file").orderBy(*_IN_FILE)
+    outside, inside, flipped = F.col("outside"), F.col("inside"), F.col("flipped")
     forced = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(in_file)
-    return (
-        chunks.withColumn("flipped", F.count_if(outside & ~inside).over(in_file) % 2 == 1)
-        .withColumn("ends_inside", F.coalesce(forced, F.lit(False)) != flipped)
-        .select(
-            *_CHUNK,
-            F.lag("ends_inside", default=False).over(in_file).alias("starts_inside"),
-            "ends_inside",
-            (F.count_if("has_text").over(in_file) == 1).alias("has_header"),
-        )
+    last_turn = F.when(F.col("starts_inside"), F.col("last_inside")).otherwise(F.col("last_outside"))
+    opened_at = F.last(last_turn, ignorenulls=True).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    ends = named(
+        outside=F.size("from_outside") % 2 == 1,
+        inside=F.size("from_inside") % 2 == 1,
+        last_outside=F.array_max("from_outside"),
+        last_inside=F.when(F.size("from_inside") > 1, F.array_max("from_inside")),
     )
-
-
-def _pieces(chunks: DataFrame) -> DataFrame:
-    """The records of each chunk. Quotes lent at its edges make cut-off records split like whole ones."""
-    lent_before, lent_after = (F.when(F.col(edge), '"') for edge in ("starts_inside", "ends_inside"))
-    records = split_records(F.concat_ws("", lent_before, "text", lent_after))
     return (
-        chunks.withColumn("records", computed_once(records))
-        .withColumn("last_place", F.size("records") - 1)
-        .select("*", F.posexplode("records").alias("place", "record"))
-        .selectExpr(
-            *_CHUNK,
-            "place",
-            "record",
-            "starts_inside AND place = 0 AS lacks_start",
-            "ends_inside AND place = last_place AS lacks_end",
-            "has_header AND place = 0 AS is_header",
-        )
+        chunks.select("file", *_IN_FILE, *ends)
+        .withColumn("flipped", F.count_if(outside & ~inside).over(in_file) % 2 == 1)
+        .withColumn("ends_inside", F.coalesce(forced, F.lit(False)) != flipped)
+        .withColumn("starts_inside", F.lag("ends_inside", default=False).over(in_file))
+        .select("first_line", "starts_inside", opened_at.alias("opened_at"))
     )
 
 
-def _join_fragments(fragments: DataFrame) -> DataFrame:
-    """Join the pieces, at most two per chunk, of the records that cross a chunk's edge."""
-    in_file = Window.partitionBy("file").orderBy("block", "chunk", "place")
-    own_text = "substr(record, 1 + int(lacks_start), length(record) - int(lacks_start) - int(lacks_end))"
-    return (
-        fragments.withColumn("record", F.expr(own_text))
-        .withColumn("record_no", F.count_if(~F.col("lacks_start")).over(in_file))
-        .groupBy("file", "record_no")
-        .agg(_concatenate("record", "block", "chunk").alias("record"), F.max("is_header").alias("is_header"))
-        .select("record", "is_header")
+def _require_closed(spans: DataFrame, max_record_lines: int) -> None:
+    """Refuse a runaway quote from the line numbers alone, before any text is gathered."""
+    records = spans.groupBy("file", "record_no").agg(
+        *named(is_open=F.every("is_open"), lines=F.sum(F.col("end") - F.col("start") + 1))
     )
-
-
-def _concatenate(text: str, *order: str) -> Column:
-    """Aggregate: the texts of a group of bounded size, joined in order."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text)))[text], "")
+    if runaway := records.where(F.col("is_open") | (F.col("lines") > max_record_lines)).first():
+        extent = "the last " if runaway.is_open else ""
+        raise ValueError(f"A quote in {runaway.file} stays open over {extent}{runaway.lines} lines.")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.csv_text import header_names, split_fields, split_records
 from ordermill.functions.parsing import MISSING_TOKENS
 from ordermill.sources import csv_lines
-from ordermill.sources.csv_files import WHOLE_FILE_BYTES, read_csv, write_csv
+from ordermill.sources.csv_files import read_csv, write_csv
 from tests.awkward import TEXTS, csv_text
 from tests.support import assert_same_rows, evaluate, frame, settings
 
@@ -29,16 +29,21 @@ def as_read(records):
 
 
 @pytest.fixture(params=["whole", "split"])
-def read(request, spark, tmp_path, monkeypatch):
-    """Reads CSV text as a small file is read, and as one of many blocks is."""
+def splits(request, spark, monkeypatch):
+    """Files are read in one piece, or in blocks and chunks far shorter than some records."""
+    if request.param == "split":
+        monkeypatch.setattr(csv_lines, "LINES_PER_CHUNK", 3)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "97" if request.param == "split" else "128m"}):
+        yield
 
-    def write_and_read(text):
+
+@pytest.fixture
+def read(spark, tmp_path, splits):
+    def write_and_read(text, **options):
         (tmp_path / "input.csv").write_bytes(text.encode())
-        return read_csv(spark, str(tmp_path / "input.csv"), WHOLE_FILE_BYTES if request.param == "whole" else 0)
+        return read_csv(spark, str(tmp_path / "input.csv"), **options)
 
-    monkeypatch.setattr(csv_lines, "LINES_PER_CHUNK", 3)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "97"}):
-        yield write_and_read
+    return write_and_read
 
 
 def test_text_is_split_as_the_standard_library_splits_it(spark):
@@ -48,7 +53,7 @@ def test_text_is_split_as_the_standard_library_splits_it(spark):
         for line_end in ("\n", "\r\n")
         for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL)
     ]
-    texts += ["", "\ufeff", '\ufeff"a",b', "\n\r\na,b\r\n\r\n \n,\n", 'a,29",b"c\n1,2', '""\n""""']
+    texts += ["", "\ufeff", '\ufeff"a",b', "\n\r\na,b\r\n\r\n \n,\n", 'a,29",b"c\n1,2', '""\n""""', '"a" ,"b"c"']
     assert evaluate(spark, lambda text: F.transform(split_records(text), split_fields), texts) == {
         text: python_records(text) for text in texts
     }
@@ -78,6 +83,21 @@ def test_files_without_quoted_line_breaks(read, line_end):
     assert_same_rows(read(csv_text([["id", "a", "b"], [], *records], line_end)), as_read(records))
 
 
+@pytest.mark.parametrize("last", ["", '6,"two\nlines"\n'], ids=["plain", "with a line break"])
+def test_mixed_line_ends_lines_of_spaces_and_text_after_a_quote(read, last):
+    text = "a,b\n" + '1,0\n2,0\r\n   \n4,"x,y" \n5,c\rd\n' * 20 + last
+    records = [("1", "0"), ("2", "0"), ("   ", None), ("4", "x,y "), ("5", "c\rd")] * 20
+    assert_same_rows(read(text), records + as_read(python_records(last)))
+
+
+def test_a_runaway_quote_is_refused(read):
+    lines = "2,y\n" * 100
+    with pytest.raises(ValueError, match="input.csv stays open over the last 101 lines"):
+        read(f'a,b\n0,"x\n"\n1,"x\n{lines}')
+    with pytest.raises(ValueError, match="stays open over 102 lines"):
+        read(f'a,b\n1,"x\n{lines}3,z"\n', max_record_lines=50)
+
+
 def test_a_quote_inside_an_unquoted_field_opens_nothing(read):
     text = "\n\nid,size,note\n" + "".join(f'{no},29","one\ntwo"\n{no},26",x\n' for no in range(30))
     assert_same_rows(read(text), as_read(python_records(text)[1:]))
@@ -107,12 +127,20 @@ def test_an_absent_or_empty_file_fails(spark, read, tmp_path):
         read("\n")
 
 
-@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0], ids=["whole", "split"])
-def test_parts_with_different_headers_fail(spark, tmp_path, whole_file_bytes):
+def test_each_part_of_a_folder_has_its_own_header(spark, tmp_path, splits):
+    for number in range(3):
+        (tmp_path / f"{number}.csv").write_text(f'\na,"b\nc"\n{number},"x\n"\n')
+    (tmp_path / "3.csv").write_text("")
+    result = read_csv(spark, str(tmp_path))
+    assert result.columns == ["a", "b\nc"]
+    assert_same_rows(result, [(str(number), "x\n") for number in range(3)])
+
+
+def test_parts_with_different_headers_fail(spark, tmp_path, splits):
     (tmp_path / "1.csv").write_text('a,b\n1,"2\n"\n')
     (tmp_path / "2.csv").write_text("b,a\n2,1\n")
     with pytest.raises(Exception, match="header"):
-        read_csv(spark, str(tmp_path), whole_file_bytes).collect()
+        read_csv(spark, str(tmp_path)).collect()
 
 
 def test_written_files_read_back_exactly(spark, tmp_path):
