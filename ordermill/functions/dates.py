@@ -24,6 +24,11 @@ def parse_date(text: Column) -> Column:
     return iso.try_cast("timestamp_ntz")
 
 
+def parse_timestamp(text: Column) -> Column:
+    """Like ``parse_date``, but any ISO time will do, such as one with fractions of a second."""
+    return F.when(has_form(text, f"{_MONTH_ONLY}-.*"), text.try_cast("timestamp_ntz")).otherwise(parse_date(text))
+
+
 def is_month_only(text: Column) -> Column:
     """Whether a date is written ``yyyy-MM``, so that its day is a guess. Never null."""
     return F.coalesce(has_form(text, _MONTH_ONLY), F.lit(False))

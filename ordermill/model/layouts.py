@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column
 
 from ordermill.functions import parsing
-from ordermill.functions.dates import parse_date
+from ordermill.functions.dates import parse_date, parse_timestamp
 from ordermill.functions.free_form_dates import parse_free_form_date
 from ordermill.functions.money import MONEY
 
@@ -34,6 +34,9 @@ TEXT = ColumnType("string", parsing.null_if_missing)
 STRICT_DATE = ColumnType("timestamp_ntz", parse_date, "bad_date")
 LENIENT_DATE = ColumnType("timestamp_ntz", parse_date)
 
+# The columns that any file may have or lack, and that are no text.
+TYPED_EXTRAS = {"ModifiedDate": ColumnType("timestamp_ntz", parse_timestamp)}
+
 
 @dataclass(frozen=True, eq=False)
 class Layout:

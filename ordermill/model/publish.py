@@ -10,7 +10,6 @@ from ordermill.functions.dates import business_days
 from ordermill.functions.money import extended_price
 from ordermill.operators.counted import left_join_counted
 from ordermill.operators.joins import Join, fan_out_join, lookup_join, suffix_clashes
-from ordermill.sources.warehouse import Partitioning
 
 PRODUCT_TABLE = "publish_product"
 ORDER_TABLE = "publish_orders"
@@ -21,11 +20,6 @@ LEAD_TIME = "LeadTimeInBusinessDays"
 LINE_VALUE = "TotalLineExtendedPrice"
 NO_COLOR = "N/A"
 
-# Most corrections concern recent orders, so a merge rewrites few quarters; and quarters are few
-# enough for each task to write to all of them without a further shuffle. Undated lines are in 0.
-BY_ORDER_QUARTER = Partitioning("order_quarter", "coalesce(year(OrderDate) * 10 + quarter(OrderDate), 0)")
-BY_PRODUCT_BUCKET = Partitioning("product_bucket", "pmod(hash(ProductID), 8)")
-
 
 def fill_products(products: DataFrame, rules: Sequence[CategoryRule] = CATEGORY_RULES) -> DataFrame:
     """Fill a missing colour with ``N/A`` and a missing category from the subcategory.

@@ -1,55 +1,57 @@
-"""A folder of source tables, seen at each stage from raw to published."""
+"""A folder of sales data, seen at each stage from raw to published."""
+
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import is_month_only
-from ordermill.model.layouts import HEADERS, LAYOUTS, LINES, PRODUCTS, Layout
-from ordermill.model.publish import count_orders, fill_products, join_orders, with_lead_time
+from ordermill.model.layouts import HEADERS, LAYOUTS, LINES, PRODUCTS, TEXT, TYPED_EXTRAS, Layout
+from ordermill.model.publish import ORDER_TABLE, PRODUCT_TABLE, count_orders, fill_products, join_orders, with_lead_time
 from ordermill.model.store import typed
+from ordermill.operators.counted import counted
 from ordermill.operators.joins import lookup_join
 from ordermill.operators.versions import apply_changes, current_rows
 from ordermill.sources import files
+from ordermill.sources.warehouse import Warehouse
 
 MONTH_ONLY = "is_month_only"
 
 _LAYOUT_OF = {layout.name: layout for layout in LAYOUTS}
-_UNSPLIT_BYTES = 16 << 20
-_BYTES_PER_TASK = 256 << 10
+_FREE_FORM_MARK = f"{HEADERS.store_table}/_free_form_dates"
 
 
 class SalesData:
     """Lazy DataFrames over the tables of ``data_dir``. Nothing is written or refused here.
 
-    A table is ``<name>.parquet``, with required integers as longs and other exported values as text.
-    For a main table the ``raw_<name>`` of a refresh will do too, so ``data_dir`` may be its output.
+    The folder is either one of source tables or a warehouse. A source table is ``<name>.parquet``,
+    with required integers as longs and other exported values as text, and every later stage is worked
+    out from it. In a warehouse each stage is read from its own table, so that the stored rows include
+    appended deliveries and the published rows merged changes.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self._warehouse = Warehouse(spark, self.data_dir)
         self._opened: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        """A source table as it is."""
+        """A source table as it is, or a warehouse's raw table in that shape."""
         if name not in self._opened:
-            path = self._path(name)
-            rows = self.spark.read.parquet(path)
-            self._opened[name] = rows if path.endswith(".parquet") else _as_source(rows, _LAYOUT_OF[name])
+            self._opened[name] = self._open(name)
         return self._opened[name]
 
-    def spread(self, name: str) -> DataFrame:
-        """A source table for heavy work: dealt out to all cores if it is too small to be split."""
-        rows, size = self.table(name), files.total_size(self.spark, self._path(name))
-        tasks = min(size // _BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
-        return rows.repartition(tasks) if size < _UNSPLIT_BYTES and tasks > 1 else rows
-
     def stored(self, layout: Layout) -> DataFrame:
         """All rows of a main table, typed."""
+        if self._holds(layout.store_table):
+            return _with_optional_columns(self._warehouse.read(layout.store_table), layout)
         return typed(self.table(layout.name), layout)
 
     def current(self, layout: Layout) -> DataFrame:
         """The current row of each key of a main table, typed."""
+        if self._holds(layout.store_table):
+            return current_rows(self.stored(layout), layout.key)
         return typed(current_rows(self.table(layout.name), layout.key), layout)
 
     def changes(self, layout: Layout) -> DataFrame:
@@ -62,14 +64,20 @@ class SalesData:
 
     def products(self) -> DataFrame:
         """The published product rows."""
+        if self._holds(PRODUCT_TABLE):
+            return _with_optional_columns(self._warehouse.read(PRODUCT_TABLE), PRODUCTS)
         return fill_products(self.stored(PRODUCTS))
 
     def orders(self) -> DataFrame:
         """The published order-line rows."""
-        return join_orders(typed(self.spread(LINES.name), LINES), typed(self.spread(HEADERS.name), HEADERS))
+        if self._holds(ORDER_TABLE):
+            return self._warehouse.read(ORDER_TABLE)
+        return join_orders(self.stored(LINES), self.stored(HEADERS))
 
     def counted_orders(self, *header_columns: str) -> DataFrame:
-        """The published order lines as counted rows, with only the given header columns."""
+        """The published order lines as counted rows, with at least the given header columns."""
+        if self._holds(ORDER_TABLE):
+            return counted(self.orders())
         return count_orders(self.stored(LINES), self.stored(HEADERS), *header_columns)
 
     def current_orders(self) -> DataFrame:
@@ -78,26 +86,48 @@ class SalesData:
 
     def current_headers(self) -> DataFrame:
         """One typed row per order, with its lead time and whether its date lacked the day."""
-        raw = current_rows(self.table(HEADERS.name), HEADERS.key)
-        return with_lead_time(typed_with_precision(raw))
+        return with_lead_time(self.typed_with_precision(current_rows(self.table(HEADERS.name), HEADERS.key)))
+
+    def typed_with_precision(self, raw_headers: DataFrame) -> DataFrame:
+        """Type headers as the stored ones are, noting in ``is_month_only`` what that hides: a guessed day."""
+        is_free_form = files.exists(self.spark, self._warehouse.path(_FREE_FORM_MARK))
+        marked = raw_headers.withColumn(MONTH_ONLY, is_month_only(F.col("OrderDate")))
+        return typed(marked, HEADERS.with_free_form_dates() if is_free_form else HEADERS)
+
+    def fingerprint(self, layout: Layout) -> str:
+        """A text that changes whenever the files behind ``stored`` do."""
+        return files.fingerprint(self.spark, self.stored(layout).inputFiles())
 
-    def _path(self, name: str) -> str:
+    @cached_property
+    def _has_sources(self) -> bool:
+        return any(files.exists(self.spark, f"{self.data_dir}/{name}.parquet") for name in _LAYOUT_OF)
+
+    def _holds(self, table: str) -> bool:
+        return not self._has_sources and self._warehouse.exists(table)
+
+    def _open(self, name: str) -> DataFrame:
         source = f"{self.data_dir}/{name}.parquet"
         if files.exists(self.spark, source):
-            return source
-        if name in _LAYOUT_OF and files.exists(self.spark, landed := f"{self.data_dir}/{_LAYOUT_OF[name].raw_table}"):
-            return landed
+            return self.spark.read.parquet(source)
+        if (layout := _LAYOUT_OF.get(name)) and self._warehouse.exists(layout.raw_table):
+            return _as_source(self._warehouse.read(layout.raw_table), layout)
         raise FileNotFoundError(f"No table {name} in {self.data_dir}.")
 
 
-def typed_with_precision(raw_headers: DataFrame) -> DataFrame:
-    """Type headers, noting in ``is_month_only`` what typing hides: a guessed order day."""
-    return typed(raw_headers.withColumn(MONTH_ONLY, is_month_only(F.col("OrderDate"))), HEADERS)
+def note_free_form_dates(warehouse: Warehouse) -> None:
+    """Record that the stored headers were typed with free-form dates. The note ends with that table."""
+    files.write_text(warehouse.spark, warehouse.path(_FREE_FORM_MARK), "")
 
 
 def _as_source(landed: DataFrame, layout: Layout) -> DataFrame:
-    """An all-text raw table in the shape of a source table; optional columns it lacks are null."""
-    absent = [name for name in (*layout.optional, "ModifiedDate") if name not in landed.columns]
-    integers = {name: kind.parse(F.col(name)) for name, kind in layout.columns.items() if kind.required}
-    completed = landed.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
-    return completed.withColumns({**integers, "ModifiedDate": F.col("ModifiedDate").try_cast("timestamp_ntz")})
+    """An all-text raw table in the shape of a source table."""
+    kinds = {name: kind for name, kind in layout.columns.items() if kind.required} | TYPED_EXTRAS
+    parsed = {name: kind.parse(F.col(name)) for name, kind in kinds.items() if name in landed.columns}
+    return _with_optional_columns(landed.withColumns(parsed), layout)
+
+
+def _with_optional_columns(rows: DataFrame, layout: Layout) -> DataFrame:
+    """The rows with nulls for the optional columns that they lack."""
+    kinds = dict.fromkeys(layout.optional, TEXT) | TYPED_EXTRAS
+    absent = {name: F.lit(None).cast(kind.spark_type) for name, kind in kinds.items() if name not in rows.columns}
+    return rows.withColumns(absent)

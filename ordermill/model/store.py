@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.columns import column, struct_of
 from ordermill.functions.parsing import null_if_missing
-from ordermill.model.layouts import TEXT, ColumnType, Layout
+from ordermill.model.layouts import TEXT, TYPED_EXTRAS, ColumnType, Layout
 
 _EXAMPLES = 5
 _VALID_AS_THEY_ARE = ("bigint", "timestamp_ntz")
@@ -18,14 +18,14 @@ class LoadError(ValueError):
 
 
 def typed(raw: DataFrame, layout: Layout) -> DataFrame:
-    """Type the layout's columns by name, unreadable values giving null; keep every row.
+    """Type the layout's columns and ``ModifiedDate`` by name, unreadable values giving null; keep every row.
 
     Other columns pass through, except that missing-value tokens in their text become null.
     """
     require_columns(raw, layout)
-    columns = []
+    kinds, columns = {**TYPED_EXTRAS, **layout.columns}, []
     for name, given_type in raw.dtypes:
-        kind = layout.columns.get(name, TEXT if given_type == "string" else None)
+        kind = kinds.get(name, TEXT if given_type == "string" else None)
         columns.append(_typed_value(name, given_type, kind).alias(name) if kind else column(name))
     return raw.select(*columns)
 

@@ -1,6 +1,6 @@
 """Finding the few rows of a large table that a batch of changes concerns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import skew_join
@@ -19,6 +19,7 @@ class KeySet:
         keys = materialize(rows.select(key).distinct())
         size, lowest, highest = keys.agg(F.count("*"), F.min(key), F.max(key)).first()
         self.key = key
+        self._distinct = keys
         self._keys = F.broadcast(keys) if size <= MAX_BROADCAST_KEYS else keys
         self._in_range = F.col(key).between(lowest, highest)
 
@@ -29,3 +30,7 @@ class KeySet:
     def exclude(self, rows: DataFrame) -> DataFrame:
         """The rows with none of the keys."""
         return skew_join(rows, self._keys, self.key, "left_anti")
+
+    def distinct_values(self, of_key: Column) -> list:
+        """What an expression with few possible values, such as a folder number, comes to for the keys."""
+        return self._distinct.agg(F.collect_set(of_key)).first()[0]

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType
 
 from ordermill.functions.columns import column
 from ordermill.operators.key_set import KeySet
-from ordermill.operators.versions import latest_changes
+from ordermill.operators.versions import apply_changes, latest_changes
 from ordermill.sources import files
 from ordermill.sources.scratch import materialize
 from ordermill.sources.warehouse import BY_BATCH, Warehouse, side_table
@@ -39,6 +39,15 @@ class ChangeLog:
         """All logged changes."""
         return self._warehouse.read(self._name)
 
+    def apply_to(self, rows: DataFrame, keys: KeySet | None = None) -> DataFrame:
+        """Source rows after the logged changes, if any; with ``keys``, only the rows that then have one of them."""
+        narrowed = keys.select if keys else lambda frame: frame
+        if not self._warehouse.exists(self._name):
+            return narrowed(rows)
+        # A change can move a row into or out of the keys, unless they are the feed's own.
+        changes = narrowed(self.rows()) if keys and keys.key == self._key else self.rows()
+        return narrowed(apply_changes(narrowed(rows), changes, self._key))
+
     def mark_applied(self) -> None:
         """Note that the table now reflects all logged changes."""
         last_batch = max(self._warehouse.partitions(self._name))
@@ -50,6 +59,7 @@ def replace_keys(
 ) -> None:
     """Swap all stored rows of ``keys`` for ``fresh``, rewriting only the partitions that either is in.
 
+    The table is stored by ranges of the key, and no range without one of the keys is even read.
     Doing it twice changes nothing. ``rebuild`` works out the whole table from its sources. It is
     only called if an earlier run was stopped while it replaced partitions, to restore those.
     """
@@ -59,7 +69,10 @@ def replace_keys(
     fresh = materialize(fit_to_table(warehouse, table, fresh))
     partitioning = warehouse.partitioning(table)
     place = F.expr(partitioning.expression).alias("place")
-    old_places = keys.select(warehouse.read(table).select(keys.key, place).distinct()).select("place")
+    in_ranges = F.expr(f"{partitioning.column} div {partitioning.folders_per_range}").isin(
+        keys.distinct_values(F.expr(partitioning.key_range))
+    )
+    old_places = keys.select(warehouse.read(table, in_ranges).select(keys.key, place).distinct()).select("place")
     if partitions := old_places.union(fresh.select(place)).agg(F.collect_set("place")).first()[0]:
         kept = keys.exclude(warehouse.read(table, F.col(partitioning.column).isin(partitions)))
         warehouse.replace_partitions(table, kept.unionByName(fresh, allowMissingColumns=True), partitions)

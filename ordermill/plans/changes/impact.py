@@ -18,6 +18,7 @@ from ordermill.operators.joins import fan_out_join
 from ordermill.operators.key_set import KeySet
 from ordermill.operators.versions import apply_changes
 from ordermill.plans.revenue.colors import color_rank
+from ordermill.sources import files
 from ordermill.sources.scratch import materialize
 from ordermill.sources.warehouse import Warehouse
 
@@ -115,20 +116,25 @@ def publish_orders_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff_orders(*reachable_lines(data, *header_columns))
 
 
-def restate_color_revenue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, new_baseline: bool = False
-) -> DataFrame:
+def restate_color_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the stored revenue by year and colour for corrections, and show if a winner changed.
 
-    The first run stores the uncorrected totals as a baseline. Every run applies the feeds to that
-    baseline rather than to the last result, so no correction counts twice. Ask for a
-    ``new_baseline`` when the main tables have been exported anew.
+    The uncorrected totals are stored as a baseline, and worked out again whenever the files of the
+    main tables have changed. Every run applies the feeds to that baseline rather than to the last
+    result, so no correction counts twice.
     """
     data, warehouse = SalesData(spark, data_dir), Warehouse(spark, output_dir)
-    if new_baseline or not warehouse.exists(BASELINE_TABLE):
-        warehouse.write(BASELINE_TABLE, product_year_totals(data.counted_orders("OrderDate")))
-    baseline = warehouse.read(BASELINE_TABLE)
+    baseline = _current_baseline(data, warehouse)
     corrected = correct_totals(baseline, *reachable_lines(data, "OrderDate"))
-    corrected_products = fill_products(data.corrected(PRODUCTS))
-    restated = compare_color_totals(baseline, data.products(), corrected, corrected_products)
-    return warehouse.write(RESTATED_TABLE, restated)
+    old_products, new_products = fill_products(data.stored(PRODUCTS)), fill_products(data.corrected(PRODUCTS))
+    return warehouse.write(RESTATED_TABLE, compare_color_totals(baseline, old_products, corrected, new_products))
+
+
+def _current_baseline(data: SalesData, warehouse: Warehouse) -> DataFrame:
+    note = f"{warehouse.path(BASELINE_TABLE)}/_sources"
+    sources = " ".join(data.fingerprint(layout) for layout in (LINES, HEADERS))
+    if not warehouse.exists(BASELINE_TABLE) or files.read_text(data.spark, note) != sources:
+        orders = count_orders(data.stored(LINES), data.stored(HEADERS), "OrderDate")
+        warehouse.write(BASELINE_TABLE, product_year_totals(orders))
+        files.write_text(data.spark, note, sources)
+    return warehouse.read(BASELINE_TABLE)

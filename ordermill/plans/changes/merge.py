@@ -21,9 +21,9 @@ from ordermill.operators.key_set import KeySet
 from ordermill.operators.merge import ChangeLog, fit_to_table, replace_keys
 from ordermill.operators.versions import apply_changes
 from ordermill.plans.refresh.full import export_reports
-from ordermill.plans.refresh.tables import write_order_table, write_product_table
+from ordermill.plans.refresh.tables import YEAR_DIGITS, write_order_table, write_product_table
 from ordermill.session import run_together
-from ordermill.sources.scratch import materialize_together
+from ordermill.sources.scratch import materialize, materialize_together
 from ordermill.sources.warehouse import Warehouse
 
 
@@ -56,36 +56,36 @@ def merge_order_changes(
     Only touched orders are published again: those with a changed header, and those that a changed
     line has ever belonged to.
     """
-    logs = [ChangeLog(warehouse, ORDER_TABLE, layout.change_feed, layout.key) for layout in (LINES, HEADERS)]
+    logs = _order_logs(warehouse)
     additions = (partial(log.add, changes) for log, changes in zip(logs, (line_changes, header_changes)))
     changed_lines, changed_headers = run_together(warehouse.spark, additions)
-    line_log, header_log = (log.rows() for log in logs)
 
-    all_versions = lines.unionByName(line_log, allowMissingColumns=True)
+    all_versions = lines.unionByName(logs[0].rows(), allowMissingColumns=True)
     homes = KeySet(changed_lines, LINES.key).select(all_versions).select(HEADERS.key)
-    touched = KeySet(homes.union(changed_headers.select(HEADERS.key)), HEADERS.key)
+    republish_orders(warehouse, lines, headers, KeySet(homes.union(changed_headers.select(HEADERS.key)), HEADERS.key))
+    for log in logs:
+        log.mark_applied()
+
+
+def republish_orders(warehouse: Warehouse, lines: DataFrame, headers: DataFrame, orders: KeySet) -> None:
+    """Publish some orders anew, from typed sources and all changes that the order table has seen."""
+    line_log, header_log = _order_logs(warehouse)
 
     def rebuild() -> DataFrame:
-        return join_orders(
-            apply_changes(lines, line_log, LINES.key), apply_changes(headers, header_log, HEADERS.key)
-        )
+        return join_orders(line_log.apply_to(lines), header_log.apply_to(headers))
 
-    fresh_lines, fresh_headers = materialize_together(
-        touched.select(apply_changes(touched.select(lines), line_log, LINES.key)),
-        apply_changes(touched.select(headers), touched.select(header_log), HEADERS.key),
-    )
-    replace_keys(warehouse, ORDER_TABLE, touched, join_orders(fresh_lines, fresh_headers), rebuild)
-    for log in logs:
-        log.mark_applied()
+    fresh = materialize_together(line_log.apply_to(lines, orders), header_log.apply_to(headers, orders))
+    replace_keys(warehouse, ORDER_TABLE, orders, join_orders(*fresh), rebuild)
 
 
 def reload_year(warehouse: Warehouse, lines: DataFrame, headers: DataFrame, year: int) -> None:
     """Replace one order year of the published table from typed sources; rewrite no other year."""
     in_year = headers.where(F.year("OrderDate") == year)
     its_lines = KeySet(in_year, HEADERS.key).select(lines)
-    quarters = [year * 10 + quarter for quarter in (1, 2, 3, 4)]
-    reloaded = fit_to_table(warehouse, ORDER_TABLE, join_orders(its_lines, in_year, skew_join))
-    warehouse.replace_partitions(ORDER_TABLE, reloaded, quarters)
+    reloaded = materialize(fit_to_table(warehouse, ORDER_TABLE, join_orders(its_lines, in_year, skew_join)))
+    filled = reloaded.agg(F.collect_set(F.expr(warehouse.partitioning(ORDER_TABLE).expression))).first()[0]
+    known = {*filled, *warehouse.partitions(ORDER_TABLE), *warehouse.interrupted_partitions(ORDER_TABLE)}
+    warehouse.replace_partitions(ORDER_TABLE, reloaded, [folder for folder in known if folder % YEAR_DIGITS == year])
 
 
 def upsert_publish_product(
@@ -94,7 +94,7 @@ def upsert_publish_product(
     """Merge the product change feed into the published product table, publishing it if need be."""
     data, warehouse = SalesData(spark, data_dir), Warehouse(spark, output_dir)
     if not warehouse.exists(PRODUCT_TABLE):
-        write_product_table(warehouse, data.products())
+        write_product_table(warehouse, data.stored(PRODUCTS))
     merge_product_changes(warehouse, data.stored(PRODUCTS), data.changes(PRODUCTS))
     return warehouse.read(PRODUCT_TABLE)
 
@@ -105,7 +105,7 @@ def merge_publish_orders(
     """Merge the header and line change feeds into the published order table, publishing it if need be."""
     data, warehouse = SalesData(spark, data_dir), Warehouse(spark, output_dir)
     if not warehouse.exists(ORDER_TABLE):
-        write_order_table(warehouse, data.orders())
+        write_order_table(warehouse, data.stored(LINES), data.stored(HEADERS))
     merge_order_changes(
         warehouse, data.stored(LINES), data.stored(HEADERS), data.changes(LINES), data.changes(HEADERS)
     )
@@ -129,7 +129,7 @@ def reload_order_year(
     """Reload one order year from corrected sources, and report the table's totals by month."""
     data, warehouse = SalesData(spark, data_dir), Warehouse(spark, output_dir)
     if not warehouse.exists(ORDER_TABLE):
-        write_order_table(warehouse, data.orders())
+        write_order_table(warehouse, data.stored(LINES), data.stored(HEADERS))
     reload_year(warehouse, data.corrected(LINES), data.corrected(HEADERS), year)
     return (
         warehouse.read(ORDER_TABLE)
@@ -140,3 +140,7 @@ def reload_order_year(
             sum_money(LINE_VALUE).alias("revenue"),
         )
     )
+
+
+def _order_logs(warehouse: Warehouse) -> list[ChangeLog]:
+    return [ChangeLog(warehouse, ORDER_TABLE, layout.change_feed, layout.key) for layout in (LINES, HEADERS)]

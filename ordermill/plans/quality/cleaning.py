@@ -12,7 +12,7 @@ from ordermill.functions.parsing import null_if_missing
 from ordermill.model.layouts import FLAG, HEADERS, LAYOUTS, LINES, PRODUCTS, TEXT, Layout
 from ordermill.model.measures import product_sales_sums, sum_by_product_attributes, with_product_sales
 from ordermill.model.publish import CATEGORY, LEAD_TIME, SUBCATEGORY, count_orders
-from ordermill.model.sales import MONTH_ONLY, SalesData, typed_with_precision
+from ordermill.model.sales import MONTH_ONLY, SalesData
 from ordermill.operators.counted import collapse, count_rows, total
 
 
@@ -99,6 +99,6 @@ def category_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_only_date_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how reading month-only order dates as the 1st distorts each category's lead time."""
     data = SalesData(spark, data_dir)
-    headers = typed_with_precision(data.table(HEADERS.name))
+    headers = data.typed_with_precision(data.table(HEADERS.name))
     orders = count_orders(data.stored(LINES), headers, LEAD_TIME, MONTH_ONLY)
     return lead_times_by_date_precision(orders, data.products())

@@ -6,13 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.model.layouts import HEADERS, LAYOUTS, LINES, PRODUCTS, Layout
-from ordermill.model.publish import (
-    LINE_VALUE,
-    ORDER_TABLE,
-    PRODUCT_TABLE,
-    fill_products,
-    join_orders,
-)
+from ordermill.model.publish import CATEGORY, LINE_VALUE, ORDER_TABLE, PRODUCT_TABLE
+from ordermill.model.sales import note_free_form_dates
 from ordermill.model.store import require_columns
 from ordermill.plans.fulfilment.lead_times import LEAD_TIME_REPORT, export_lead_times
 from ordermill.plans.refresh.ingest import read_exports
@@ -44,11 +39,13 @@ def full_refresh(
         )
 
     stored = dict(zip(LAYOUTS, run_together(spark, (partial(load, layout) for layout in LAYOUTS))))
+    if free_form_dates:
+        note_free_form_dates(warehouse)
     orders, products = run_together(
         spark,
         [
-            partial(write_order_table, warehouse, join_orders(stored[LINES], stored[HEADERS])),
-            partial(write_product_table, warehouse, fill_products(stored[PRODUCTS])),
+            partial(write_order_table, warehouse, stored[LINES], stored[HEADERS]),
+            partial(write_product_table, warehouse, stored[PRODUCTS]),
         ],
     )
     summaries = [
@@ -59,15 +56,21 @@ def full_refresh(
     return reduce(DataFrame.unionByName, summaries)
 
 
+def reports_from_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Export both reports from a warehouse's published tables as they stand, merged changes included.
+
+    Reads no other table, and fails if one of the two is absent. Returns the rows of both reports.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    top_colors, lead_times = _export_both(warehouse, warehouse.read(ORDER_TABLE), warehouse.read(PRODUCT_TABLE))
+    colors = top_colors.select(F.lit(TOP_COLOR_REPORT).alias("report"), "*").withColumnRenamed("Color", "label")
+    categories = lead_times.withColumn("report", F.lit(LEAD_TIME_REPORT)).withColumnRenamed(CATEGORY, "label")
+    return colors.unionByName(categories, allowMissingColumns=True)
+
+
 def export_reports(warehouse: Warehouse, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Export both reports from the published tables; return the control totals of all four."""
-    top_colors, lead_times = run_together(
-        warehouse.spark,
-        [
-            partial(export_top_colors, warehouse, orders, products),
-            partial(export_lead_times, warehouse, orders, products),
-        ],
-    )
+    top_colors, lead_times = _export_both(warehouse, orders, products)
     summaries = [
         _summary(PRODUCT_TABLE, products, PRODUCTS.control_column),
         _summary(ORDER_TABLE, orders, LINE_VALUE),
@@ -77,6 +80,11 @@ def export_reports(warehouse: Warehouse, orders: DataFrame, products: DataFrame)
     return reduce(DataFrame.unionByName, summaries)
 
 
+def _export_both(warehouse: Warehouse, orders: DataFrame, products: DataFrame) -> list[DataFrame]:
+    exports = (export_top_colors, export_lead_times)
+    return run_together(warehouse.spark, (partial(export, warehouse, orders, products) for export in exports))
+
+
 def _summary(name: str, rows: DataFrame, control_column: str | None = None) -> DataFrame:
     control_total = F.zeroifnull(F.sum(control_column)) if control_column else F.lit(None)
     return rows.agg(

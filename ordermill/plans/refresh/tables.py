@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.model.layouts import HEADERS, LINES, PRODUCTS, Layout
-from ordermill.model.publish import BY_ORDER_QUARTER, BY_PRODUCT_BUCKET, ORDER_TABLE, PRODUCT_TABLE
+from ordermill.model.publish import ORDER_TABLE, PRODUCT_TABLE, fill_products, join_orders
 from ordermill.model.sales import SalesData
 from ordermill.model.store import require_loadable, typed
-from ordermill.sources.warehouse import BY_BATCH, Warehouse
+from ordermill.operators.key_ranges import by_key_range, subdivided
+from ordermill.sources.warehouse import BY_BATCH, Partitioning, Warehouse
 
 DEDUPLICATED_ORDER_TABLE = "publish_orders_deduplicated"
+# The number of an order table's folder is that of its key range, followed by the four digits of its year.
+YEAR_DIGITS = 10_000
 
 
 def write_store_table(warehouse: Warehouse, raw: DataFrame, layout: Layout) -> DataFrame:
@@ -18,13 +21,20 @@ def write_store_table(warehouse: Warehouse, raw: DataFrame, layout: Layout) -> D
 
 
 def write_product_table(warehouse: Warehouse, products: DataFrame) -> DataFrame:
-    """Replace the published product table."""
-    return warehouse.write(PRODUCT_TABLE, products, partitioning=BY_PRODUCT_BUCKET)
+    """Publish typed products, stored by ranges of their id."""
+    partitioning = by_key_range(products, PRODUCTS.key, "product_range")
+    return warehouse.write(PRODUCT_TABLE, fill_products(products), partitioning=partitioning)
 
 
-def write_order_table(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
-    """Replace the published order-line table."""
-    return warehouse.write(ORDER_TABLE, orders, partitioning=BY_ORDER_QUARTER)
+def write_order_table(warehouse: Warehouse, lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Publish typed lines and headers as the order-line table."""
+    return warehouse.write(ORDER_TABLE, join_orders(lines, headers), partitioning=order_partitioning(lines))
+
+
+def order_partitioning(lines: DataFrame) -> Partitioning:
+    """Ranges of order ids, for merges, split by order year, for reloads. Undated lines have the year 0."""
+    ranges = by_key_range(lines, HEADERS.key, "order_range_year")
+    return subdivided(ranges, f"pmod(coalesce(year(OrderDate), 0), {YEAR_DIGITS})", YEAR_DIGITS)
 
 
 def store_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -51,12 +61,13 @@ def store_order_detail(
 
 def publish_product(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the product dimension, with missing colours and categories filled."""
-    return write_product_table(Warehouse(spark, output_dir), SalesData(spark, data_dir).products())
+    return write_product_table(Warehouse(spark, output_dir), SalesData(spark, data_dir).stored(PRODUCTS))
 
 
 def publish_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each order line with its header, business-day lead time and extended price."""
-    return write_order_table(Warehouse(spark, output_dir), SalesData(spark, data_dir).orders())
+    data = SalesData(spark, data_dir)
+    return write_order_table(Warehouse(spark, output_dir), data.stored(LINES), data.stored(HEADERS))
 
 
 def publish_orders_deduplicated(

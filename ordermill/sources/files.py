@@ -1,9 +1,10 @@
 """Small file operations through Hadoop's file systems, so that any path Spark reads will do."""
 
-from urllib.parse import unquote, urlparse
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -19,17 +20,12 @@ def list_sizes(spark: SparkSession, path: str) -> dict[str, int]:
     return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
 
 
-def total_size(spark: SparkSession, path: str) -> int:
-    """The bytes of a file, or of all files below a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
-def is_read_by(rows: DataFrame, folder: str) -> bool:
-    """Whether computing the rows reads a file below the folder."""
-    file_system, location = _locate(rows.sparkSession, folder)
-    prefix = file_system.makeQualified(location).toUri().getPath() + "/"
-    return any(unquote(urlparse(file).path).startswith(prefix) for file in rows.inputFiles())
+def fingerprint(spark: SparkSession, file_uris: list[str]) -> str:
+    """A text that changes when one of the files is rewritten, or the list does. No content is read."""
+    if not file_uris:
+        return "no files"
+    listing = spark.read.format("binaryFile").load([unquote(uri) for uri in file_uris])
+    return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -63,11 +59,19 @@ class TemporaryFolder:
     """A new, uniquely named folder that lasts until it is discarded or the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self._spark = spark
         self.path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
         self._file_system, self._location = _locate(spark, self.path)
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
 
+    def move_content(self, target: str) -> None:
+        """Move what was written here, except hidden files, into another folder of the same file system."""
+        for name in list_sizes(self._spark, self.path):
+            source, destination = (_locate(self._spark, f"{folder}/{name}")[1] for folder in (self.path, target))
+            if not self._file_system.rename(source, destination):
+                raise OSError(f"Could not move {name} from {self.path} to {target}.")
+
     def discard(self) -> None:
         """Remove the folder now."""
         self._file_system.delete(self._location, True)

@@ -7,10 +7,10 @@ from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ordermill.sources import files
-from ordermill.sources.scratch import materialize, scratch_folder
+from ordermill.sources.scratch import scratch_folder
 
 WriteMode = Literal["replace", "append", "fail"]
 
@@ -31,11 +31,14 @@ class TableNotFoundError(LookupError):
 class Partitioning:
     """How a table is split into folders: by ``expression``, SQL for a never-null integer.
 
-    ``column`` names the folders and is not part of the table's rows.
+    ``column`` names the folders and is not part of the table's rows. If the folders follow ranges of
+    a key, ``key_range`` is SQL of the key alone that equals ``expression div folders_per_range``.
     """
 
     column: str
     expression: str
+    key_range: str | None = None
+    folders_per_range: int = 1
 
 
 # For tables that grow by whole batches. The first content is batch 0; write_batch adds others.
@@ -75,7 +78,7 @@ class Warehouse:
         """A table's rows. ``where`` may name the partition column, which skips other folders."""
         schema, partitioning = self._definition(name)
         hidden = [partitioning.column] if partitioning else []
-        stored = StructType([*schema, *(StructField(field, IntegerType()) for field in hidden)])
+        stored = StructType([*schema, *(StructField(field, LongType()) for field in hidden)])
         rows = self.spark.read.schema(stored).parquet(self.path(name))
         return (rows if where is None else rows.where(where)).drop(*hidden)
 
@@ -88,8 +91,9 @@ class Warehouse:
     ) -> DataFrame:
         """Write a table and return all of it as read back.
 
-        If it exists, ``replace`` discards its rows, ``append`` adds to them, matching columns by
-        name and keeping its partitioning, and ``fail`` raises ``TableExistsError``.
+        If it exists, ``replace`` discards its rows once all new ones are written, ``append`` adds to
+        them, matching columns by name and keeping its partitioning, and ``fail`` raises
+        ``TableExistsError``.
         """
         if mode not in get_args(WriteMode):
             raise ValueError(f"Unknown write mode {mode!r}; use one of {get_args(WriteMode)}.")
@@ -170,18 +174,23 @@ class Warehouse:
     def _replace(self, name: str, rows: DataFrame, partitioning: Partitioning | None) -> None:
         if partitioning and partitioning.column in map(str.lower, rows.columns):
             raise ValueError(f"{name} cannot hold a column {partitioning.column}, which names its folders.")
-        if self.exists(name):
-            # Spark clears the folder before it computes the new rows, which may come from the old ones.
-            rows = materialize(rows) if files.is_read_by(rows, self.path(name)) else rows
-            self._write_note(name, _DEFINITION_FILE, {})
-        # A batch goes straight into its folder, which spares it the sort of a partitioned write.
-        is_batch = partitioning == BY_BATCH
-        writer = _writer(rows.limit(0) if is_batch else rows, partitioning)
-        writer.option("partitionOverwriteMode", "static").parquet(self.path(name), mode="overwrite")
-        if is_batch:
-            rows.write.parquet(self._partition_path(name, BY_BATCH, 0))
+        if self._is_vacant(name):
+            _fill(self.path(name), rows, partitioning)
+        else:
+            self._swap_in(name, rows, partitioning)
         self._define(name, rows.schema, partitioning)
 
+    def _swap_in(self, name: str, rows: DataFrame, partitioning: Partitioning | None) -> None:
+        """Write beside the table, so that it outlives a failure and ``rows`` may be computed from it."""
+        staging = files.TemporaryFolder(self.spark, self.root, "_staging")
+        try:
+            _fill(staging.path, rows, partitioning)
+            self._write_note(name, _DEFINITION_FILE, {})
+            _empty(self.spark, self.path(name))
+            staging.move_content(self.path(name))
+        finally:
+            staging.discard()
+
     def _append(self, name: str, rows: DataFrame) -> None:
         partitioning = self.partitioning(name)
         if partitioning == BY_BATCH:
@@ -230,8 +239,22 @@ def side_table(owner: str, name: str) -> str:
     return f"{owner}/_side/{name}"
 
 
+def _fill(folder: str, rows: DataFrame, partitioning: Partitioning | None) -> None:
+    if partitioning == BY_BATCH:
+        # A batch goes straight into its folder, which spares it the shuffle of a partitioned write.
+        folder, partitioning = f"{folder}/{BY_BATCH.column}=0", None
+    _writer(rows, partitioning).option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
+
+
+def _empty(spark: SparkSession, folder: str) -> None:
+    """Overwrite a table with no rows. A partitioned write leaves no file for them."""
+    nothing = spark.sql("SELECT 0 AS value, 0 AS folder LIMIT 0").write.partitionBy("folder")
+    nothing.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
+
+
 def _writer(rows: DataFrame, partitioning: Partitioning | None) -> DataFrameWriter:
     if partitioning is None:
         return rows.write
+    # Rebalancing gives each folder few files, yet still spreads a large folder over many tasks.
     placed = rows.withColumn(partitioning.column, F.expr(partitioning.expression))
-    return placed.write.partitionBy(partitioning.column)
+    return placed.hint("rebalance", partitioning.column).write.partitionBy(partitioning.column)

@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.model.layouts import HEADERS, LINES, Layout
-from ordermill.model.publish import BY_ORDER_QUARTER, ORDER_TABLE, join_orders, with_lead_time
+from ordermill.model.publish import ORDER_TABLE, join_orders, with_lead_time
 from ordermill.model.store import typed
-from ordermill.operators.joins import lookup_join, skew_join
+from ordermill.operators.key_ranges import by_key_range
 from ordermill.operators.key_set import KeySet
 from ordermill.operators.merge import replace_keys
+from ordermill.plans.changes.merge import republish_orders
+from ordermill.plans.refresh.tables import order_partitioning
 from ordermill.session import run_together
 from ordermill.streaming.job import Pace, StreamJob
-from ordermill.streaming.state import BatchLog, Snapshot, first_arrivals
+from ordermill.streaming.state import BatchLog, first_arrivals
 
 STATUS_TABLE = "order_status"
 
 _ORDER_ID = HEADERS.key
-_WAITING_BATCH = -1
 _STATUS_COLUMNS = ("ChangeID", "IsDeleted", "OrderDate", "ShipDate")
 
 
@@ -27,37 +28,25 @@ def stream_publish_orders(
 ) -> DataFrame:
     """Keep the published order table current while headers and lines arrive in either order.
 
-    A line-header pair never changes, so each batch just appends the pairs that it completes. Only
-    the lines that still wait for a header are rewritten, in a folder of their own. Spark's outer
-    stream join would hold those back until a watermark passed, and then drop their late headers.
+    Each batch publishes anew the orders that it brings a line or header of, and so rewrites only
+    their key ranges. It is the table of the batch jobs, and changes merged into it stay in force.
+    Spark's outer stream join would hold lines back until a watermark passed, and drop later headers.
     """
     job = StreamJob(spark, "publish_orders", data_dir, output_dir, pace)
     logs = {layout: BatchLog(job, layout.name) for layout in (LINES, HEADERS)}
-    waiting = Snapshot(job, "waiting_lines")
 
     def log(arrivals: DataFrame, batch_no: int, layout: Layout) -> DataFrame:
         raw = arrivals.where(F.isnotnull(layout.name)).select(f"{layout.name}.*")
-        return logs[layout].add(batch_no, typed(raw, layout))
-
-    def publish_waiting(batch_no: int, lines: DataFrame, headers: DataFrame) -> None:
-        known = headers.select(_ORDER_ID).distinct()
-        left_over = skew_join(waiting.extended(batch_no, lines), known, _ORDER_ID, "left_anti")
-        rows = join_orders(waiting.save(batch_no, left_over), headers.limit(0), lookup_join)
-        job.warehouse.write_batch(ORDER_TABLE, rows, _WAITING_BATCH)
+        return logs[layout].add(batch_no, typed(raw, layout)).select(_ORDER_ID)
 
     def publish(arrivals: DataFrame, batch_no: int) -> None:
-        lines, headers = run_together(spark, (partial(log, arrivals, batch_no, key) for key in logs))
-        if batch_no:
-            old_lines = logs[LINES].before(batch_no, KeySet(headers, _ORDER_ID))
-            old_headers = logs[HEADERS].before(batch_no, KeySet(lines, _ORDER_ID))
+        by_line, by_header = run_together(spark, (partial(log, arrivals, batch_no, layout) for layout in logs))
+        lines, headers = logs[LINES].rows(), logs[HEADERS].rows()
+        if job.warehouse.exists(ORDER_TABLE):
+            republish_orders(job.warehouse, lines, headers, KeySet(by_line.union(by_header), _ORDER_ID))
         else:
-            old_lines, old_headers = lines.limit(0), headers.limit(0)
-        all_headers = old_headers.unionByName(headers)
-        pairs = join_orders(lines, all_headers, skew_join).unionByName(
-            join_orders(old_lines, headers, skew_join)
-        )
-        job.warehouse.write_batch(ORDER_TABLE, pairs, batch_no)
-        publish_waiting(batch_no, lines, all_headers)
+            partitioning = order_partitioning(job.data.table(LINES.name))
+            job.warehouse.write(ORDER_TABLE, join_orders(lines, headers), partitioning=partitioning)
 
     lines, headers = (job.source(layout.name).select(F.struct("*").alias(layout.name)) for layout in logs)
     job.run(lines.unionByName(headers, allowMissingColumns=True), publish)
@@ -80,7 +69,8 @@ def stream_order_status(
             fresh = _statuses(touched.select(log.rows()))
             replace_keys(job.warehouse, STATUS_TABLE, touched, fresh, lambda: _statuses(log.rows()))
         else:
-            job.warehouse.write(STATUS_TABLE, _statuses(log.rows()), partitioning=BY_ORDER_QUARTER)
+            partitioning = by_key_range(job.data.table(HEADERS.change_feed), _ORDER_ID, "order_range")
+            job.warehouse.write(STATUS_TABLE, _statuses(log.rows()), partitioning=partitioning)
 
     feed = typed(job.source(HEADERS.change_feed), HEADERS)
     job.run(first_arrivals(feed.select(_ORDER_ID, *_STATUS_COLUMNS)), update)

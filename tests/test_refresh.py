@@ -1,5 +1,6 @@
 """The refresh from CSV files, on an example small enough to work out by hand."""
 
+import shutil
 from datetime import datetime
 from decimal import Decimal
 
@@ -9,14 +10,18 @@ from ordermill import cli
 from ordermill.functions.categories import CATEGORY_RULES, CategoryRule, derive_category
 from ordermill.model.layouts import LAYOUTS, LINES
 from ordermill.model.publish import CATEGORY, LEAD_TIME, LINE_VALUE, fill_products
+from ordermill.model.sales import SalesData
 from ordermill.model.store import LoadError, typed
 from ordermill.plans.changes.merge import incremental_refresh
-from ordermill.plans.refresh.full import full_refresh
+from ordermill.plans.fulfilment.lead_times import lead_time_by_category
+from ordermill.plans.refresh.full import full_refresh, reports_from_warehouse
 from ordermill.plans.refresh.ingest import raw_ingest
 from ordermill.plans.refresh.tables import store_order_header
+from ordermill.plans.revenue.colors import revenue_by_year_color, top_color_by_year
 from ordermill.plans.revenue.orders import order_totals
-from ordermill.sources.warehouse import Warehouse
+from ordermill.sources.warehouse import TableNotFoundError, Warehouse
 from tests import awkward
+from tests.result_columns import RESULT_COLUMNS
 from tests.support import assert_same_rows, evaluate, frame, query, tuples, write_tables
 
 FILES = {
@@ -171,9 +176,26 @@ def test_bad_input_is_refused_before_anything_is_published(spark, tmp_path, old,
     assert not list(tmp_path.glob("out/publish_*"))
 
 
-def test_free_form_dates_can_be_allowed(spark, tmp_path):
-    csv_dir = write_files(tmp_path, "2022-01-07", "7 January 2022")
-    assert_same_rows(full_refresh(spark, csv_dir, free_form_dates=True), SUMMARY)
+def test_free_form_dates_can_be_allowed_and_later_jobs_see_them(spark, tmp_path):
+    csv_dir, output_dir = write_files(tmp_path / "csv", "2022-01-07", "7 January 2022"), str(tmp_path / "out")
+    assert_same_rows(full_refresh(spark, csv_dir, output_dir, free_form_dates=True), SUMMARY)
+    assert (2022, "Black", 200) in tuples(top_color_by_year(spark, output_dir))
+    assert all("/publish_" in file for file in revenue_by_year_color(spark, output_dir).inputFiles())
+    assert SalesData(spark, output_dir).current_headers().where("OrderDate IS NULL").isEmpty()
+
+
+def test_a_record_that_ends_in_crlf_among_others_keeps_its_revenue(spark, tmp_path):
+    csv_dir = write_files(tmp_path)
+    lines = ",".join(LINES.columns) + "\n1,10,1,1,100,0\n2,10,1,1,50,0\r\n"
+    (tmp_path / LINES.file_name).write_bytes(lines.encode())
+    assert ("colour_revenue", 1, 150.0) in tuples(full_refresh(spark, csv_dir))
+
+
+def test_reports_need_both_published_tables(spark, refreshed, tmp_path):
+    assert reports_from_warehouse(spark, str(refreshed)).dtypes == RESULT_COLUMNS["reports_from_warehouse"]
+    shutil.copytree(refreshed / "publish_orders", tmp_path / "publish_orders")
+    with pytest.raises(TableNotFoundError, match="publish_product"):
+        reports_from_warehouse(spark, str(tmp_path))
 
 
 @pytest.mark.parametrize("job", [full_refresh, raw_ingest])
@@ -210,7 +232,8 @@ def awkward_csv_dir(tmp_path_factory):
 
 def test_awkward_files_are_published_and_can_then_be_merged_into(spark, awkward_csv_dir, awkward_dir, tmp_path):
     def assert_holds(table, statement):
-        published = Warehouse(spark, tmp_path).read(table).drop("ModifiedDate", "ModifiedDate_header")
+        published = Warehouse(spark, tmp_path).read(table)
+        assert set(published.dtypes) == set(RESULT_COLUMNS[statement])
         assert_same_rows(published, query(awkward_dir, f"SELECT {', '.join(published.columns)} FROM {statement}"))
 
     full_refresh(spark, awkward_csv_dir, str(tmp_path))
@@ -221,6 +244,24 @@ def test_awkward_files_are_published_and_can_then_be_merged_into(spark, awkward_
     assert_holds("publish_product", "upsert_publish_product")
     assert_holds("publish_orders", "merge_publish_orders")
 
+    merged = "merge_publish_orders LEFT JOIN upsert_publish_product USING (ProductID)"
+    lead_times = query(awkward_dir, f"SELECT {CATEGORY}, avg({LEAD_TIME}) FROM {merged} GROUP BY ALL")
+    colors = query(
+        awkward_dir,
+        f"SELECT year(OrderDate) AS year, Color, coalesce(sum({LINE_VALUE}), 0) AS revenue FROM {merged}"
+        " WHERE year IS NOT NULL GROUP BY year, Color"
+        " QUALIFY row_number() OVER (PARTITION BY year ORDER BY revenue DESC, Color NULLS LAST) = 1",
+    )
+    assert_same_rows(lead_time_by_category(spark, str(tmp_path)), lead_times)
+    assert_same_rows(top_color_by_year(spark, str(tmp_path)), colors)
+    for table in [*tmp_path.glob("raw_*"), *tmp_path.glob("store_*")]:
+        shutil.rmtree(table)
+    assert_same_rows(
+        reports_from_warehouse(spark, str(tmp_path)),
+        [("colour_revenue", *row, None) for row in colors]
+        + [("average_lead", None, category, None, days) for category, days in lead_times],
+    )
+
 
 def test_raw_ingest_profiles_what_it_landed(spark, awkward_csv_dir):
     expected = []

@@ -49,6 +49,17 @@ def test_a_table_can_be_replaced_by_rows_computed_from_it(spark, tmp_path, ids,
     assert stored_ids(warehouse.write("t", table.where("id > 1"), partitioning=partitioning)) == [11]
 
 
+@LAYOUTS
+def test_a_write_that_fails_midway_leaves_the_earlier_table(spark, warehouse, ids, partitioning):
+    warehouse.write("t", ids(1, 11), partitioning=partitioning)
+    failing = spark.range(0, 40, 1, 4).where(F.assert_true(F.col("id") < 35, "stopped").isNull())
+    with pytest.raises(Exception, match="stopped"):
+        warehouse.write("t", failing, partitioning=partitioning)
+    assert stored_ids(warehouse.read("t")) == [1, 11]
+    assert stored_ids(warehouse.write("t", ids(2), partitioning=partitioning)) == [2]
+    assert stored_ids(spark.read.parquet(warehouse.path("t"))) == [2]
+
+
 @LAYOUTS
 def test_an_empty_table_keeps_its_columns(warehouse, ids, partitioning):
     table = warehouse.write("t", ids(), partitioning=partitioning)
