@@ -1,23 +1,22 @@
 """Two more ways to a category for products that lack one: users' own rules, and a classifier."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.columns import named
 from ordermill.model.layouts import PRODUCTS
 from ordermill.model.publish import CATEGORY, SUBCATEGORY, fill_products
 from ordermill.model.sales import SalesData
-from ordermill.operators.joins import lookup_join
+from ordermill.operators.joins import lookup_join, skew_join
 from ordermill.operators.text_rules import winning_rules
 from ordermill.sources.scratch import materialize
 
 RULE_TABLE = "category_rules"
 
-# These two bound the model that every executor holds. Rarer labels are typing errors, not suggestions.
-_VOCABULARY_SIZE = 1 << 15
-_MOST_LABELS = 200
+# The trait that all products have, and which therefore suggests the commonest label.
+_ANY_PRODUCT = ""
+# How many products with the usual mix of labels are added to those of each trait.
+_SMOOTHING = 2
 _HELD_OUT_EVERY = 5
 _MEASURES = ("ListPrice", "Weight", "SafetyStockLevel")
 
@@ -35,10 +34,12 @@ def fill_from_rules(products: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def suggest_categories(products: DataFrame) -> DataFrame:
-    """A ``predicted_category`` and its ``confidence`` for each product, by naive Bayes.
+    """A ``predicted_category`` and its ``confidence`` for each product, by a decision list.
 
-    Categorised products whose id is a multiple of five are held out as ``test``; the other
-    categorised ones ``train`` the model. It sees neither the subcategory nor the id.
+    Every trait suggests the label that is likeliest given it, and a product follows the surest of its
+    traits (Yarowsky, ACL 1994). The model is a table with one row per trait, so there may be any number
+    of labels and traits. Categorised products whose id is a multiple of five are held out as ``test``;
+    the other categorised ones ``train`` the model. It sees neither the subcategory nor the id.
     """
     split = (
         F.when(F.isnull(CATEGORY), "unlabeled")
@@ -47,24 +48,11 @@ def suggest_categories(products: DataFrame) -> DataFrame:
     )
     about_product = ["ProductID", "split", CATEGORY]
     described = materialize(
-        products.withColumns({"split": split, "traits": _traits()}).select(*about_product, "traits")
+        products.withColumn("split", split).select(*about_product, F.explode(_traits()).alias("trait"))
     )
-    train = described.where("split = 'train'")
-    commonest = train.groupBy(CATEGORY).count().orderBy(F.desc("count"), CATEGORY).take(_MOST_LABELS)
-    if not commonest:
-        unknown = ["CAST(NULL AS string) AS predicted_category", "CAST(NULL AS double) AS confidence"]
-        return described.selectExpr(*about_product, *unknown)
-
-    labels = [row[CATEGORY] for row in commonest]
-    numbering = StringIndexerModel.from_labels(labels, CATEGORY, "label", handleInvalid="skip")
-    vocabulary = CountVectorizer(
-        inputCol="traits", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True
-    ).fit(train)
-    model = NaiveBayes(smoothing=0.1).fit(vocabulary.transform(numbering.transform(train)))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels)
-    confidence = F.array_max(vector_to_array("probability")).alias("confidence")
-    scored = naming.transform(model.transform(vocabulary.transform(described)))
-    return scored.select(*about_product, "predicted_category", confidence)
+    suggestions = materialize(_suggestions(described.where("split = 'train'")))
+    surest = lookup_join(described, suggestions, "trait").groupBy(*about_product).agg(F.max("best").alias("best"))
+    return surest.select(*about_product, "best.predicted_category", "best.confidence")
 
 
 def fill_category_by_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +67,20 @@ def predict_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_categories(fill_products(SalesData(spark, data_dir).current(PRODUCTS)))
 
 
+def _suggestions(train: DataFrame) -> DataFrame:
+    """For each trait, its ``best`` label together with that label's smoothed share."""
+    counts = materialize(train.groupBy("trait", CATEGORY).agg(F.count("*").alias("both")))
+    by_label = counts.where(F.col("trait") == _ANY_PRODUCT).select(CATEGORY, F.col("both").alias("with_label"))
+    usual_share = F.col("with_label") / by_label.agg(F.sum("with_label")).scalar()
+    support = F.col("both") + _SMOOTHING * usual_share
+    per_trait = skew_join(counts, by_label, CATEGORY).groupBy("trait").agg(
+        *named(with_trait=F.sum("both"), top=F.max(F.struct(support.alias("support"), CATEGORY)))
+    )
+    confidence = F.col("top.support") / (F.col("with_trait") + _SMOOTHING)
+    best = F.struct(*named(confidence=confidence, predicted_category=F.col("top")[CATEGORY]))
+    return per_trait.select("trait", best.alias("best"))
+
+
 def _traits() -> Column:
     """The words of the name, whether it is made in house, and each measure's band of size."""
     name = F.lower(F.coalesce("ProductName", F.lit("")))
@@ -87,4 +89,5 @@ def _traits() -> Column:
         for measure in _MEASURES
     ]
     made = F.concat_ws("=", F.lit("MakeFlag"), F.col("MakeFlag").cast("string"))
-    return F.concat(F.regexp_extract_all(name, F.lit(r"[\p{L}\p{N}]++"), 0), F.array(made, *bands))
+    words = F.regexp_extract_all(name, F.lit(r"[\p{L}\p{N}]++"), 0)
+    return F.array_union(words, F.array(F.lit(_ANY_PRODUCT), made, *bands))

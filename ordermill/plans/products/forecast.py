@@ -12,10 +12,11 @@ from ordermill.model.sales import SalesData
 from ordermill.operators.counted import total
 from ordermill.operators.series import fill_calendar
 
-# With less history than this, a slope would mostly measure the season.
-_MONTHS_FOR_TREND = 18
-# A month this many times above the category's 95th percentile is a one-off, not a pattern.
-_ONE_OFF_FACTOR = 2
+TREND_MONTHS = 18
+ONE_OFF_FACTOR = 2.0
+
+# How quickly trust in a slope or in a month fades around those two marks.
+_FADE_POWER = 6
 
 
 def monthly_demand(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -25,13 +26,22 @@ def monthly_demand(orders: DataFrame, products: DataFrame) -> DataFrame:
     return sum_by_product_attributes(sold, products, [month], [CATEGORY], {"units": total("OrderQty")})
 
 
-def forecast_demand(demand: DataFrame, cutoff: date, months: int) -> DataFrame:
-    """Forecast ``monthly_demand`` from the cutoff's month on, using only the months before it.
+def forecast_demand(
+    demand: DataFrame,
+    cutoff: date,
+    months: int,
+    trend_months: int = TREND_MONTHS,
+    one_off_factor: float = ONE_OFF_FACTOR,
+) -> DataFrame:
+    """Forecast ``monthly_demand`` from the cutoff's month on, using all months before it and no others.
 
     A rough trend gives the seasonal factors, and the final trend is fitted with the season taken
     out. A factor is the mean of the category's own and that of all categories, which steadies
-    small ones. One-off months are not learnt from. The actual units and the plain historical mean
-    come along for comparison.
+    small ones. The actual units and the plain historical mean come along for comparison.
+
+    The slope of a short history mostly measures the season, so it is shrunk: by half at
+    ``trend_months``. A month far above the others is likely a one-off, so it weighs less: half at
+    ``one_off_factor`` times the category's 95th percentile. Both fade smoothly.
     """
     first_month = month_start(F.lit(cutoff))
     series = (
@@ -42,12 +52,12 @@ def forecast_demand(demand: DataFrame, cutoff: date, months: int) -> DataFrame:
         .withColumn("baseline_units", F.avg("known").over(Window.partitionBy(CATEGORY)))
         .where("baseline_units > 0")
     )
-    busy_month = F.percentile_approx("known", 0.95).over(Window.partitionBy(CATEGORY))
+    busy_month = F.percentile_approx(F.nullif("known", F.lit(0)), 0.95).over(Window.partitionBy(CATEGORY))
     fitted = (
-        series.withColumn("known", F.when(F.col("known") <= busy_month * _ONE_OFF_FACTOR, F.col("known")))
-        .withColumn("rough_trend", _trend(F.col("known")))
+        series.withColumn("weight", _fade(F.col("known") / (busy_month * one_off_factor)))
+        .withColumn("rough_trend", _trend(F.col("known"), trend_months))
         .withColumn("season", (_seasonal_factor() + _seasonal_factor(CATEGORY)) / 2)
-        .withColumn("trend", _trend(F.try_divide("known", "season")))
+        .withColumn("trend", _trend(F.col("known") / F.col("season"), trend_months))
     )
     return fitted.where("month_no >= 0").select(
         CATEGORY,
@@ -59,26 +69,44 @@ def forecast_demand(demand: DataFrame, cutoff: date, months: int) -> DataFrame:
 
 
 def forecast_category_demand(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1), months: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = date(2024, 7, 1),
+    months: int = 6,
+    trend_months: int = TREND_MONTHS,
+    one_off_factor: float = ONE_OFF_FACTOR,
 ) -> DataFrame:
-    """Forecast each category's monthly units from trend and season, beside what was ordered."""
+    """Forecast each category's monthly units from trend and season, beside what was ordered.
+
+    A history of ``trend_months`` gets half its slope. A month that is ``one_off_factor`` times the
+    category's 95th percentile gets half its weight.
+    """
     data = SalesData(spark, data_dir)
     demand = monthly_demand(data.counted_orders("OrderDate"), data.products())
-    return forecast_demand(demand, cutoff, months)
+    return forecast_demand(demand, cutoff, months, trend_months, one_off_factor)
+
+
+def _fade(ratio: Column) -> Column:
+    """Nearly 1 for a small ratio, a half at 1, and nearly 0 far beyond."""
+    return 1 / (1 + F.pow(ratio, _FADE_POWER))
+
+
+def _trend(observed: Column, trend_months: int) -> Column:
+    """The category's weighted least-squares line through the known months, never below 0."""
+    category, month_no, weight = Window.partitionBy(CATEGORY), F.col("month_no"), F.col("weight")
 
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value).over(category) / F.sum(weight).over(category)
 
-def _trend(observed: Column) -> Column:
-    """The category's least-squares line through the non-null observations, never below 0."""
-    category, month_no = Window.partitionBy(CATEGORY), F.col("month_no")
-    long_enough = F.count(observed).over(category) >= _MONTHS_FOR_TREND
-    slope = F.when(long_enough, F.regr_slope(observed, month_no).over(category)).otherwise(0.0)
-    from_middle = month_no - F.regr_avgx(observed, month_no).over(category)
-    return F.greatest(F.avg(observed).over(category) + slope * from_middle, F.lit(0.0))
+    covariance = mean(observed * month_no) - mean(observed) * mean(month_no)
+    slope = F.zeroifnull(F.try_divide(covariance, mean(month_no * month_no) - mean(month_no) ** 2))
+    trust = _fade(trend_months / F.count(observed).over(category))
+    return F.greatest(mean(observed) + trust * slope * (month_no - mean(month_no)), F.lit(0.0))
 
 
 def _seasonal_factor(*within: str) -> Column:
     """Known units relative to the rough trend, over all years' instances of the calendar month."""
     same_month = Window.partitionBy(F.month("order_month"), *within)
-    expected = F.sum(F.when(F.isnotnull("known"), F.col("rough_trend"))).over(same_month)
+    known, expected = (F.sum(F.col("weight") * F.col(name)).over(same_month) for name in ("known", "rough_trend"))
     # One unit on both sides keeps the factor finite, and at 1 for a month never seen.
-    return (F.coalesce(F.sum("known").over(same_month), F.lit(0)) + 1) / (F.coalesce(expected, F.lit(0)) + 1)
+    return (F.zeroifnull(known) + 1) / (F.zeroifnull(expected) + 1)
