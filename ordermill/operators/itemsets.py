@@ -1,7 +1,8 @@
-"""Frequent item sets of any size, grown one item at a time.
+"""Frequent item sets of any size, grown from the frequent pairs one item at a time.
 
-The search is that of FP-growth, but its state is a table rather than a tree in each task's memory:
-it can spill, and the sets that begin with a popular item are not tied to one task.
+As in Apriori, a candidate is made of two frequent sets that differ in their last item. As in Eclat,
+it is counted by looking its last item up in the baskets that hold the others. No basket is ever
+gathered or expanded, so a huge one costs one row for each candidate that it could hold.
 """
 
 from functools import reduce
@@ -9,39 +10,40 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.counted import COPIES, collapse
 from ordermill.operators.joins import skew_join
+from ordermill.operators.pairs import frequent_pairs
 from ordermill.sources.scratch import materialize
 
 
 def frequent_itemsets(members: DataFrame, min_count: int) -> DataFrame:
     """All sorted sets of two or more ``items`` with a ``basket_count`` of at least ``min_count``.
 
-    ``members`` has distinct ``(basket, item)`` rows. Only frequent items are gathered per basket,
-    and there are at most ``rows / min_count`` of those. With a threshold that is a share of the
-    baskets, that bound does not grow with the data, however large a single basket is.
+    ``members`` has distinct ``(basket, item)`` rows and is read several times.
     """
-    frequent = members.groupBy("item").count().where(F.col("count") >= min_count).select("item")
-    baskets = (
-        skew_join(members, materialize(frequent), "item", "left_semi")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
-        .where(F.size("rest") > 1)
-    )
-    growing = _extend(collapse(baskets, "rest").withColumn("items", F.slice("rest", 1, 0)))
-
-    levels = []
-    while not levels or not levels[-1].isEmpty():
-        extended = _extend(materialize(collapse(growing.where(F.size("rest") > 0), "items", "rest")))
-        levels.append(materialize(collapse(extended, "items").where(F.col(COPIES) >= min_count)))
-        growing = skew_join(extended, levels[-1].select("items"), "items", "left_semi")
-    return reduce(DataFrame.unionByName, levels).withColumnRenamed(COPIES, "basket_count")
-
-
-def _extend(growing: DataFrame) -> DataFrame:
-    """Add to ``items`` each item of ``rest`` in turn, leaving the later ones as the new rest."""
-    return growing.select("*", F.posexplode("rest").alias("place", "item")).select(
-        F.concat("items", F.array("item")).alias("items"),
-        F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
-        COPIES,
+    # A set is a prefix and a last item, rarest first, so that few baskets hold its prefix.
+    pairs = materialize(
+        frequent_pairs(members, min_count).selectExpr(
+            "array(if(count_a <= count_b, item_a, item_b)) AS prefix",
+            "if(count_a <= count_b, item_b, item_a) AS item",
+            "pair_count AS basket_count",
+        )
     )
+    partners = pairs.selectExpr("prefix[0] AS last", "item")
+    whole_set = F.array_append("prefix", F.col("item"))
+    levels, holders = [pairs], members.select(F.array("item").alias("prefix"), "basket")
+    while True:
+        extended = skew_join(levels[-1].selectExpr("prefix", "item AS last"), partners, "last")
+        candidates = materialize(skew_join(extended, levels[-1], ["prefix", "item"], "left_semi"))
+        if candidates.isEmpty():
+            return reduce(DataFrame.union, levels).select(F.sort_array(whole_set).alias("items"), "basket_count")
+
+        stems = candidates.selectExpr("prefix", "last AS item").distinct()
+        holders = materialize(_in_baskets(stems, holders, members).select(whole_set.alias("prefix"), "basket"))
+        longer = candidates.select(F.array_append("prefix", F.col("last")).alias("prefix"), "item")
+        counts = _in_baskets(longer, holders, members).groupBy("prefix", "item").agg(F.count("*").alias("basket_count"))
+        levels.append(materialize(counts.where(F.col("basket_count") >= min_count)))
+
+
+def _in_baskets(sets: DataFrame, holders: DataFrame, members: DataFrame) -> DataFrame:
+    """Each set once for every basket that holds it, given the ``holders`` of its prefix."""
+    return skew_join(skew_join(holders, sets, "prefix"), members, ["basket", "item"], "left_semi")

@@ -2,20 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import named
 from ordermill.operators.counted import COPIES, counted
+from ordermill.operators.joins import skew_join
+from ordermill.sources.scratch import materialize
 
 
 def fit_lines(rows: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
     """Per group: ``points``, and ``slope``, ``intercept`` and ``r_squared`` of y on x.
 
-    The last three are null if x or y is constant. Spark's stable moment aggregates take no
-    weights, so they run once per number of copies and the few results are pooled.
+    The last three are null if x or y is constant.
     """
-    strata = counted(rows).groupBy(*keys, COPIES).agg(
+    return fit_to_moments(moments(rows, keys, x, y), keys)
+
+
+def moments(rows: DataFrame, keys: Sequence[str], x: str, y: str, **others: Column) -> DataFrame:
+    """The points, means, variances, covariance and extremes of x and y, and ``others``, per stratum.
+
+    Spark's stable moment aggregates take no weights, so a stratum is a group's rows with equally many copies.
+    """
+    return counted(rows).groupBy(*keys, COPIES).agg(
         *named(
             points=F.sum(COPIES),
             mean_x=F.avg(x),
@@ -27,11 +36,18 @@ def fit_lines(rows: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame
             max_x=F.max(x),
             min_y=F.min(y),
             max_y=F.max(y),
+            **others,
         )
     )
-    offset_x, offset_y = F.col("offset_x"), F.col("offset_y")
+
+
+def fit_to_moments(strata: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``fit_lines``, from the ``moments`` of any strata that make up each group."""
+    strata = materialize(strata.withColumn("_group", F.struct(*keys)))
+    centres = strata.groupBy("_group").agg(*named(centre_x=_pool(F.col("mean_x")), centre_y=_pool(F.col("mean_y"))))
+    offset_x, offset_y = F.col("mean_x") - F.col("centre_x"), F.col("mean_y") - F.col("centre_y")
     pooled = (
-        strata.withColumns({"offset_x": _offset("mean_x", keys), "offset_y": _offset("mean_y", keys)})
+        skew_join(strata, centres, "_group")
         .groupBy(*keys)
         .agg(
             *named(
@@ -57,9 +73,3 @@ def fit_lines(rows: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame
 
 def _pool(per_stratum: Column) -> Column:
     return F.sum(per_stratum * F.col("points")) / F.sum("points")
-
-
-def _offset(mean: str, keys: Sequence[str]) -> Column:
-    """How far a stratum's mean lies from that of its group."""
-    group = Window.partitionBy(*keys)
-    return F.col(mean) - F.sum(F.col(mean) * F.col("points")).over(group) / F.sum("points").over(group)

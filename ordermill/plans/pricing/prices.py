@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.columns import named
 from ordermill.functions.money import price_ratio
 from ordermill.model.layouts import LINES
 from ordermill.model.publish import CATEGORY
 from ordermill.model.sales import SalesData
-from ordermill.operators.counted import left_join_counted
 from ordermill.operators.joins import skew_join
 from ordermill.operators.quantiles import exact_quantiles
-from ordermill.operators.regression import fit_lines
+from ordermill.operators.regression import fit_to_moments, moments
 
 MIN_LINES_FOR_MEDIAN = 5
 MIN_LINES_FOR_FIT = 30
@@ -31,17 +31,36 @@ def price_outliers(lines: DataFrame, factor: int) -> DataFrame:
 
 
 def elasticities(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """The line of ln(quantity) on ln(net price / list price) per category and channel."""
+    """The line of ln(quantity) on ln(net price / list price) per category and channel.
+
+    A line counts with every row of its product. As the logarithm of the ratio is a difference, the
+    moments of all those pairs follow from those of the product's lines and of its list prices.
+    """
     net_price = F.col("UnitPrice") - F.col("UnitPriceDiscount")
     sold = orders.where(F.isnotnull("OnlineOrderFlag") & (F.col("OrderQty") > 0) & (net_price > 0))
-    relative_price = price_ratio(net_price, F.col("ListPrice"))
-    points = (
-        left_join_counted(sold, products.select("ProductID", CATEGORY, "ListPrice"), "ProductID")
-        .where("ListPrice > 0")
-        .withColumns({"x": F.log(relative_price), "y": F.log("OrderQty")})
+    points = sold.withColumns({"x": F.log(net_price), "y": F.log("OrderQty")})
+    of_lines = moments(
+        points, ["ProductID", "OnlineOrderFlag"], "x", "y", min_net=F.min(net_price), max_net=F.max(net_price)
+    )
+    of_list_prices = products.where("ListPrice > 0").groupBy("ProductID", CATEGORY).agg(
+        *named(
+            versions=F.count("*"),
+            mean_list=F.avg(F.log("ListPrice")),
+            var_list=F.var_pop(F.log("ListPrice")),
+            min_list=F.min("ListPrice"),
+            max_list=F.max("ListPrice"),
+        )
     )
+    of_pairs = {
+        "points": F.col("points") * F.col("versions"),
+        "mean_x": F.col("mean_x") - F.col("mean_list"),
+        "var_x": F.col("var_x") + F.col("var_list"),
+        "min_x": F.log(price_ratio(F.col("min_net"), F.col("max_list"))),
+        "max_x": F.log(price_ratio(F.col("max_net"), F.col("min_list"))),
+    }
+    strata = of_lines.join(of_list_prices, "ProductID").withColumns(of_pairs)
     enough = F.col("points") >= MIN_LINES_FOR_FIT
-    return fit_lines(points, [CATEGORY, "OnlineOrderFlag"], "x", "y").select(
+    return fit_to_moments(strata, [CATEGORY, "OnlineOrderFlag"]).select(
         CATEGORY,
         "OnlineOrderFlag",
         F.col("points").alias("line_count"),

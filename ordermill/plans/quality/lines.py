@@ -9,8 +9,10 @@ from ordermill.model.layouts import HEADERS, LINES, PRODUCTS
 from ordermill.model.measures import revenue
 from ordermill.model.publish import LINE_VALUE, with_line_value
 from ordermill.model.sales import SalesData
-from ordermill.operators.counted import count_rows, left_join_counted
-from ordermill.operators.joins import lookup_join
+from ordermill.operators.counted import COPIES, count_rows, counted
+from ordermill.operators.joins import lookup_join, skew_join
+from ordermill.operators.running import scan_groups
+from ordermill.sources.scratch import materialize
 
 # What can be wrong with a line that has been joined to its header and product.
 _PROBLEMS = {
@@ -18,7 +20,7 @@ _PROBLEMS = {
     "unpriced": f"{LINE_VALUE} IS NULL",
     "zero_quantity": "OrderQty = 0",
     "discount_over_price": "UnitPriceDiscount > UnitPrice",
-    "below_cost": "OrderQty > 0 AND UnitPrice - UnitPriceDiscount < StandardCost",
+    "below_cost": "OrderQty > 0 AND UnitPrice - UnitPriceDiscount < highest_cost",
 }
 
 # How often a stored line counts at each stage, given the header and product rows that it meets.
@@ -65,12 +67,34 @@ def reconcile_revenue(lines: DataFrame, headers: DataFrame, products: DataFrame)
 
 
 def line_problems(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per line and problem, with the joined rows and the revenue that it affects."""
-    costed = left_join_counted(orders, products.select("ProductID", "StandardCost"), "ProductID")
+    """One row per line and problem, with the joined rows and the revenue that it affects.
+
+    A line counts once for each row of its product that has the problem, but is never joined to them.
+    """
+    per_product = products.groupBy("ProductID").agg(
+        *named(
+            versions=F.count("*"),
+            costed=F.count("StandardCost"),
+            lowest_cost=F.min("StandardCost"),
+            highest_cost=F.max("StandardCost"),
+        )
+    )
     problems = array_where((F.expr(test), F.lit(name)) for name, test in _PROBLEMS.items())
+    net_price = F.col("UnitPrice") - F.col("UnitPriceDiscount")
+    # This leaves open only the lines that are priced between two costs of their product.
+    matches = F.when(F.col("problem") != "below_cost", F.coalesce("versions", F.lit(1))).when(
+        net_price < F.col("lowest_cost"), F.col("costed")
+    )
+    found = materialize(
+        lookup_join(counted(orders), per_product, "ProductID")
+        .withColumn("problem", F.explode(problems))
+        .select(LINES.key, "problem", "ProductID", LINE_VALUE, COPIES, *named(amount=net_price, matches=matches))
+    )
     return (
-        costed.withColumn("problem", F.explode(problems))
-        .groupBy("SalesOrderDetailID", "problem")
+        found.where(F.isnotnull("matches"))
+        .unionByName(_count_dearer_versions(found.where(F.isnull("matches")), products))
+        .withColumn(COPIES, F.col(COPIES) * F.col("matches"))
+        .groupBy(LINES.key, "problem")
         .agg(*named(row_count=count_rows(), revenue=revenue()))
     )
 
@@ -85,3 +109,12 @@ def order_line_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the order lines whose dates, prices or quantities make no business sense."""
     data = SalesData(spark, data_dir)
     return line_problems(data.counted_orders("OrderDate", "ShipDate"), data.products())
+
+
+def _count_dearer_versions(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Set ``matches`` to the product's rows that cost more than the line's ``amount``, by a running count."""
+    concerned = skew_join(products, lines.select("ProductID").distinct(), "ProductID", "left_semi")
+    costs = concerned.groupBy("ProductID", F.col("StandardCost").alias("amount")).agg(F.count("*").alias("versions"))
+    ladder = lines.withColumn("versions", F.lit(0)).unionByName(costs, allowMissingColumns=True)
+    scanned = scan_groups(ladder, ["ProductID"], [F.desc_nulls_last("amount"), "versions"], sums=["versions"])
+    return scanned.where("versions = 0").withColumn("matches", F.col("versions_before")).select(*lines.columns)

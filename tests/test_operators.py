@@ -16,6 +16,7 @@ from ordermill.operators.graphs import connected_components, page_rank
 from ordermill.operators.itemsets import frequent_itemsets
 from ordermill.operators.joins import fan_out_join, skew_join, suffix_clashes
 from ordermill.operators.key_bitmaps import possibly_repeated_keys, unmatched_keys
+from ordermill.operators.key_ranges import by_key_range
 from ordermill.operators.pairs import frequent_pairs
 from ordermill.operators.quantiles import approx_quantiles, exact_quantiles
 from ordermill.operators.regression import fit_lines
@@ -193,6 +194,23 @@ def test_frequent_itemsets(spark, baskets):
     assert_same_rows(frequent_itemsets(members_of(spark, baskets), 10), expected)
 
 
+def test_a_basket_of_everything_is_not_expanded_into_sets(spark):
+    everything = spark.range(30_000).selectExpr("-1L AS basket", "id AS item")
+    often = everything.selectExpr("item", "explode(sequence(0, 18)) AS repeat")
+    found = frequent_itemsets(everything.union(often.selectExpr("item div 3 * 19 + repeat", "item")), 20)
+    assert_same_rows(found.groupBy(F.size("items"), "basket_count").count(), [(2, 20, 30_000), (3, 20, 10_000)])
+
+
+@pytest.mark.parametrize(
+    ("key", "fewest", "most"),
+    [("id + 5000000000", 25, 40), ("if(id % 3 = 0, 7, id)", 15, 45), ("if(id % 9 = 0, xxhash64(id), id)", 25, 1024)],
+    ids=["dense", "hot", "strays"],
+)
+def test_key_ranges_suit_the_keys(spark, key, fewest, most):
+    keys = spark.range(1_000_000).selectExpr(f"{key} AS key")
+    assert fewest <= keys.selectExpr(by_key_range(keys, "key", "folder").expression).distinct().count() <= most
+
+
 def test_connected_components_of_chains_stars_and_cycles(spark, draw):
     shuffled = draw.sample(range(100, 160), 60)
     edges = [(node, node + 1) for node in range(50)] + list(zip(shuffled, shuffled[1:]))

@@ -2,6 +2,7 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,8 +13,11 @@ from ordermill.model.sales import SalesData
 from ordermill.operators.joins import fan_out_join, lookup_join
 from ordermill.operators.key_set import KeySet
 from ordermill.operators.running import scan_groups
+from ordermill.plans.baskets.recommendations import nearest_companions
+from ordermill.plans.pricing.prices import elasticities
+from ordermill.plans.quality.lines import line_problems
 from ordermill.plans.revenue.colors import color_totals
-from tests.support import settings, tuples
+from tests.support import assert_same_rows, settings, tuples
 
 ROWS = 300_000
 
@@ -73,6 +77,33 @@ def test_reports_do_not_multiply_out_repeated_keys(spark):
     assert tuples(totals) == [(2024, "Red", 2 * ROWS**3, ROWS**3, 0)]
 
 
+def test_lines_are_not_joined_to_every_price_of_their_product(spark):
+    lines, versions = np.arange(100_000), np.arange(1, 10_001)
+    net_prices, quantities = lines % 12_000 + 1, 1 + 24_000 // (lines % 12_000 + 1000)
+    orders = spark.range(len(lines)).selectExpr(
+        *("id AS SalesOrderDetailID", "1L AS ProductID", "1 + 24000 div (id % 12000 + 1000) AS OrderQty"),
+        *("decimal(id % 12000 + 2) AS UnitPrice", "1BD AS UnitPriceDiscount", "1BD AS TotalLineExtendedPrice"),
+        *("DATE '2024-01-01' AS OrderDate", "DATE '2024-01-02' AS ShipDate", "true AS OnlineOrderFlag"),
+    )
+    products = spark.range(1, len(versions) + 1).selectExpr(
+        "1L AS ProductID", "'Bikes' AS ProductCategoryName", "decimal(id) AS StandardCost", "decimal(id) AS ListPrice"
+    )
+    dearer = [(line, int(count)) for line, count in enumerate(len(versions) - net_prices) if count > 0]
+    assert_same_rows(line_problems(orders, products), [(line, "below_cost", count, count) for line, count in dearer])
+
+    x, y, list_prices = np.log(net_prices), np.log(quantities), np.log(versions)
+    covariance = np.cov(x, y, bias=True)[0, 1]
+    slope = covariance / (x.var() + list_prices.var())
+    line = slope, y.mean() - slope * (x.mean() - list_prices.mean()), slope * covariance / y.var()
+    assert_same_rows(elasticities(orders, products), [("Bikes", True, 10**9, *line)])
+
+
+def test_equal_large_orders_give_a_model_of_linear_size(spark):
+    members = spark.range(30 * 5000).selectExpr("id div 5000 AS basket", "id % 5000 AS item")
+    companions = nearest_companions(members, 3, 32).groupBy("item").count()
+    assert tuples(companions.agg(F.count("*") > 4000, F.max("count"))) == [(True, 3)]
+
+
 def test_versions_are_thinned_out_before_the_shuffle(spark, awkward_dir):
     plan = executed_plan(SalesData(spark, awkward_dir).current(LINES))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
