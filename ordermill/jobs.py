@@ -6,6 +6,7 @@ from ordermill.plans.baskets.affinity import (
     products_bought_together,
 )
 from ordermill.plans.baskets.recommendations import recommend_products
+from ordermill.plans.changes.closing import month_end_close
 from ordermill.plans.changes.history import color_revenue_as_ordered, product_history
 from ordermill.plans.changes.impact import publish_orders_diff, restate_color_revenue
 from ordermill.plans.changes.merge import (
@@ -15,12 +16,15 @@ from ordermill.plans.changes.merge import (
     upsert_publish_product,
 )
 from ordermill.plans.customers.accounts import link_customer_accounts
+from ordermill.plans.customers.repeat import predict_repeat_purchase
 from ordermill.plans.customers.returns import match_returns_to_sales
 from ordermill.plans.customers.value import (
     customer_cohort_retention,
     customer_segments,
     customer_value,
 )
+from ordermill.plans.deliveries.consolidation import consolidate_branch_sales
+from ordermill.plans.deliveries.extra_columns import store_extra_columns
 from ordermill.plans.deliveries.inspection import (
     csv_scan,
     csv_schema_check,
@@ -49,7 +53,7 @@ from ordermill.plans.quality.keys import approx_hot_keys, foreign_key_check, pri
 from ordermill.plans.quality.labels import label_variants
 from ordermill.plans.quality.lines import order_line_exceptions, revenue_reconciliation
 from ordermill.plans.refresh.export import export_orders_csv
-from ordermill.plans.refresh.full import full_refresh
+from ordermill.plans.refresh.full import full_refresh, reports_from_warehouse
 from ordermill.plans.refresh.ingest import raw_ingest
 from ordermill.plans.refresh.tables import (
     publish_orders,
@@ -82,6 +86,7 @@ _ALL = (
     export_orders_csv,
     full_refresh,
     raw_ingest,
+    reports_from_warehouse,
     store_products,
     store_order_header,
     store_order_detail,
@@ -95,6 +100,8 @@ _ALL = (
     parse_free_form_dates,
     quarantine_bad_records,
     append_delivered_lines,
+    store_extra_columns,
+    consolidate_branch_sales,
     coercion_loss_report,
     category_fill_audit,
     month_only_date_impact,
@@ -112,6 +119,7 @@ _ALL = (
     merge_publish_orders,
     incremental_refresh,
     reload_order_year,
+    month_end_close,
     revenue_rollup,
     top_products_by_category,
     daily_revenue_trend,
@@ -142,6 +150,7 @@ _ALL = (
     match_returns_to_sales,
     customer_value,
     customer_segments,
+    predict_repeat_purchase,
     customer_cohort_retention,
     products_bought_together,
     frequent_product_sets,

@@ -93,15 +93,19 @@ def file_faults(files: DataFrame) -> DataFrame:
     )
 
 
-def sound_records(files: DataFrame, layout: Layout, carry: Sequence[str] = ("FileID",)) -> DataFrame:
-    """The records without a fault in the ``ok`` files of a layout, typed, with the file's ``carry``."""
-    fit = files.where((F.col("FileName") == layout.file_name) & (F.col("status") == "ok"))
+def sound_records(files: DataFrame, layout: Layout, carry: Sequence[str | Column] = ("FileID",)) -> DataFrame:
+    """The records without a fault in the ``ok`` files of a layout, typed, with ``carry`` from their file or fields."""
     names = [*layout.columns, *layout.optional]
-    records = bound_records(fit, names)
+    records = bound_records(fit_files(files, layout), names)
     sound = records.where(~is_too_long() & (F.size(faults(records, layout)) == 0))
     return typed(sound.select(*names, *carry), layout)
 
 
+def fit_files(files: DataFrame, layout: Layout) -> DataFrame:
+    """The checked files of a layout that have all its columns."""
+    return files.where((F.col("FileName") == layout.file_name) & (F.col("status") == "ok"))
+
+
 def _whole_record_fault(reason: Column) -> dict[str, Column]:
     """The fields of a fault that concerns no single column."""
     return {"column_name": F.lit("*"), "reason": reason, "raw_value": F.lit(None).cast("string")}

@@ -19,7 +19,7 @@ _PRODUCT_COLUMNS = (
 )
 
 # The first type whose form all values of a column have is the column's.
-_TYPE_FORMS = {"integer": INTEGER_FORM, "float": NUMBER_FORM, "boolean": "(?i:true|false)"}
+TYPE_FORMS = {"integer": INTEGER_FORM, "float": NUMBER_FORM, "boolean": "(?i:true|false)"}
 
 
 def scan_files(deliveries: DataFrame, file_name: str, names: tuple[str, ...]) -> DataFrame:
@@ -38,11 +38,11 @@ def infer_column_types(deliveries: DataFrame) -> DataFrame:
     columns = cells.groupBy("FileID", (F.col("place") + 1).alias("column_no"), "column_name").agg(
         F.count("value").alias("value_count"),
         F.count_if(is_data & F.isnull("value")).alias("missing_count"),
-        *(F.every(has_form(F.col("value"), form)).alias(name) for name, form in _TYPE_FORMS.items()),
+        *(F.every(has_form(F.col("value"), form)).alias(name) for name, form in TYPE_FORMS.items()),
     )
     inferred = F.coalesce(
         F.when(F.col("value_count") == 0, "empty"),
-        *(F.when(F.col(name), name) for name in _TYPE_FORMS),
+        *(F.when(F.col(name), name) for name in TYPE_FORMS),
         F.lit("string"),
     ).alias("inferred_type")
     return columns.select("FileID", "column_no", "column_name", inferred, "value_count", "missing_count")

@@ -3,13 +3,17 @@
 import csv
 import io
 import re
+from collections import Counter
 from dataclasses import dataclass
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from ordermill.functions.parsing import MISSING_TOKENS
+from ordermill.plans.deliveries.consolidation import consolidate_branch_sales
+from ordermill.plans.deliveries.extra_columns import store_extra_columns
 from ordermill.plans.deliveries.inspection import (
     csv_scan,
     csv_schema_check,
@@ -17,6 +21,7 @@ from ordermill.plans.deliveries.inspection import (
     parse_free_form_dates,
 )
 from ordermill.plans.deliveries.loading import append_delivered_lines, quarantine_bad_records
+from ordermill.sources.csv_files import distinct_names
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.deliveries import stream_ingest_deliveries
 from ordermill.streaming.job import Pace
@@ -243,3 +248,67 @@ def test_the_stream_resumes_and_quarantines_unfit_files(spark, tmp_path, stop_at
     assert sum(warehouse.read(f"delivered_{table}").count() for table in TABLES) == sum(row[3] for row in receipts)
     rejected = warehouse.read("quarantine").where("record_no IS NULL").select("FileID", "FileName", "reason")
     assert_same_rows(rejected, [receipt[:3] for receipt in receipts if receipt[2] != "ok"])
+
+
+def test_consolidation_equals_publishing_the_combined_tables(spark, data_dir, tmp_path):
+    combined = {table: pq.read_table(f"{data_dir}/{table}.parquet").to_pylist() for table in TABLES}
+    origins = Counter({None: len(combined["sales_order_detail"])})
+    first_sendings = {(file.name, file.text): file for file in sorted(deliveries(data_dir), key=lambda f: -f.file_id)}
+    for file in first_sendings.values():
+        for fields in file.sound_records():
+            row = {name: file.value(fields, name) for name in REQUIRED[file.name]}
+            integers = {name: int(number(row[name])) for name in INTEGERS & row.keys()}
+            combined[file.name.removesuffix(".csv")].append(row | integers)
+            origins[file.file_id] += "OrderQty" in row
+    combined_dir = write_tables(tmp_path / "combined", **combined)
+
+    result = consolidate_branch_sales(spark, data_dir, str(tmp_path))
+    compared = result.drop("FileID")
+    published = f"SELECT {', '.join(compared.columns)} FROM publish_orders LEFT JOIN publish_product USING (ProductID)"
+    assert_same_rows(compared, query(combined_dir, published))
+    assert {row.FileID for row in result.select("FileID").distinct().collect()} == set(+origins)
+    (report,) = tmp_path.glob("colour_revenue/*.csv")
+    exported = [Decimal(row["revenue"]) for row in csv.DictReader(report.read_text().splitlines())]
+    assert exported == [row[0] for row in query(combined_dir, "SELECT revenue FROM top_color_by_year ORDER BY year")]
+
+
+def test_extra_columns_are_typed_from_all_their_values(spark, data_dir):
+    fit, expected = [file for file in deliveries(data_dir) if file.status == "ok"], []
+    readers = {
+        "bigint": (" *[+-]?[0-9]+ *", int),
+        "double": (NUMBER, float),
+        "boolean": ("(?i) *(true|false) *", lambda text: text.strip().lower()),
+    }
+    for file_name, name in {(file.name, name) for file in fit for name in set(file.header) - REQUIRED[file.name]}:
+        cells = [file.value(fields, name) for file in fit if file.name == file_name for fields in file.sound_records()]
+        texts = [text for text in cells if text]
+        fitting = (kind for kind, (form, _) in readers.items() if texts and all(re.fullmatch(form, t) for t in texts))
+        kind = next(fitting, "string")
+        values = [readers[kind][1](text) for text in texts] if kind in readers else texts
+        total = sum(values) if kind in ("bigint", "double") else None
+        extras = {name for file in fit if file.name == file_name for name in file.header} - REQUIRED[file_name]
+        header = [*REQUIRED[file_name], *sorted(extras)]
+        stored_name = distinct_names(header)[header.index(name)]
+        expected.append((file_name, stored_name, kind, len(values), len(cells) - len(values), len(set(values)), total))
+    assert_same_rows(store_extra_columns(spark, data_dir), expected)
+
+
+def test_extra_columns_by_hand(spark, tmp_path):
+    header = "SalesOrderDetailID,SalesOrderID,OrderQty,ProductID,UnitPrice,UnitPriceDiscount"
+    texts = [
+        f"{header},Bin,Tax.Rate,Gift,Code\n1,1,1,1,1,0,0042,1,TRUE,007\n2,1,junk,1,1,0,x,x,x,x\n",
+        f"{header},Code,Bin,Tax.Rate,Blank\n3,1,1,1,1,0,7a,42,0.5,NULL\n4,1,1,1,1,0,,{'9' * 20}\n",
+    ]
+    files = [{"FileID": no, "FileName": "sales_order_detail.csv", "FileText": text} for no, text in enumerate(texts)]
+    assert_same_rows(
+        store_extra_columns(spark, write_tables(tmp_path / "in", csv_deliveries=files), str(tmp_path)).drop("FileName"),
+        [
+            ("Bin", "bigint", 2, 1, 1, 84),
+            ("Tax.Rate", "double", 2, 1, 2, 1.5),
+            ("Gift", "boolean", 1, 2, 1, None),
+            ("Code", "string", 2, 1, 2, None),
+            ("Blank", "string", 0, 3, 0, None),
+        ],
+    )
+    stored = Warehouse(spark, tmp_path).read("delivered_sales_order_detail")
+    assert_same_rows(stored.select("Bin", "Code"), [(42, "007"), (42, "7a"), (None, None)])

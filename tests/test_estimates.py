@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from ordermill.plans.baskets.recommendations import recommend_products
+from ordermill.plans.customers.repeat import predict_repeat_purchase
 from ordermill.plans.customers.value import customer_segments
 from ordermill.plans.fulfilment.order_days import estimate_order_days
 from ordermill.plans.fulfilment.prediction import predict_lead_time
@@ -80,6 +81,31 @@ def test_category_suggestions(spark, data_dir, sample_dir):
         assert np.mean([row.ProductCategoryName == row.predicted_category for row in held_out]) >= guessing + 0.4
 
 
+def test_any_number_of_labels_is_learnt(spark, tmp_path):
+    stock = {"SafetyStockLevel": 1, "ReorderPoint": 1}
+    products = [
+        stock | {"ProductID": no, "ProductName": f"Model{no} kind{no // 7}", "ProductCategoryName": f"Label {no // 7}"}
+        for no in range(7 * 1200)
+    ]
+    held_out = predict_missing_category(spark, write_tables(tmp_path, products=products)).where("split = 'test'")
+    assert [row.predicted_category == row.ProductCategoryName for row in held_out.collect()] == [True] * 1680
+
+
+def test_repeat_purchases(spark, data_dir, sample_dir):
+    result = predict_repeat_purchase(spark, data_dir)
+    known = query(
+        data_dir,
+        "SELECT CustomerID, count(DISTINCT SalesOrderID) FILTER (OrderDate < '2024-07-01') AS orders,"
+        " bool_or(OrderDate >= '2024-07-01' AND OrderDate < '2025-01-01') FROM publish_orders_deduplicated"
+        " WHERE OrderDate IS NOT NULL AND OrderQty > 0 GROUP BY ALL HAVING orders > 0",
+    )
+    assert_same_rows(result.drop("repeat_probability"), known)
+    outcomes, chances = np.array([row[2:] for row in tuples(result)], dtype=float).T
+    assert ((0 <= chances) & (chances <= 1)).all()
+    if data_dir == sample_dir:
+        assert ((chances - outcomes) ** 2).mean() / outcomes.var() <= 0.8
+
+
 def test_lead_time_predictions(spark, data_dir, sample_dir):
     result = predict_lead_time(spark, data_dir)
     known = query(
