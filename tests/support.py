@@ -50,6 +50,9 @@ CLUSTER_LIKE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# The setting that marks a session whose plans may run Python on the executors.
+PYTHON_ALLOWED = "ordermill.tests.pythonAllowed"
+
 
 def add_part(folder, table, rows):
     """Add one Parquet file of dict rows to a source table; absent columns are null."""
