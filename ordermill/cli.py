@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from datetime import date
 
@@ -11,10 +11,10 @@ from ordermill.session import build_session
 from ordermill.streaming.job import Pace
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, optionally save its result, and print the first rows."""
-    arguments = vars(_parser().parse_args(argv))
-    job, shown, result_dir = JOBS[arguments.pop("job")], arguments.pop("show"), arguments.pop("save")
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    """Run one of the jobs, optionally save its result, and print the first rows."""
+    arguments = vars(_parser(jobs).parse_args(argv))
+    job, shown, result_dir = jobs[arguments.pop("job")], arguments.pop("show"), arguments.pop("save")
     spark = build_session(dict(arguments.pop("conf")))
     if "pace" in inspect.signature(job).parameters:
         arguments["pace"] = Pace(**{field.name: arguments.pop(field.name) for field in fields(Pace)})
@@ -26,10 +26,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     result.show(shown, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ordermill", description="Sales-order jobs on Spark.")
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="ordermill", description="Runs one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_job_options(command, job)

@@ -1,9 +1,9 @@
 """Scratch space in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import partial
 from uuid import uuid4
 
@@ -60,6 +60,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the result of a computation, and free the space of all steps that led to it."""
+    outside = copy_context()
+    with short_lived_steps(spark):
+        return outside.run(materialize, compute())
+
+
 def materialize_together(*frames: DataFrame) -> list[DataFrame]:
     """``materialize`` several independent frames at once."""
     return run_together(frames[0].sparkSession, (partial(materialize, rows) for rows in frames))
