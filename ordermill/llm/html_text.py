@@ -23,20 +23,24 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TEXT_BLOCKS = _HEADINGS | frozenset("p pre blockquote ul ol li dl dt dd figure figcaption".split())
 # A part of the page away from the core must weigh this share of it, which a lone notice doesn't.
 _MIN_SHARE_OF_CORE = 0.2
+_POST_TAGS = frozenset("div li section article blockquote".split())
+_MAX_BYLINE_CHARS = 60
 
 
 @dataclass(slots=True)
 class Density:
-    """The counts of an element's subtree, and the densities that follow from them."""
+    """The counts of an element's subtree, the densities that follow, and its ``peak``: the greatest sum within."""
 
+    own_chars: int
     chars: int = 0
     tags: int = 0
     link_chars: int = 0
     link_tags: int = 0
-    density: float = 0.0
-    child_sum: float = 0.0
     holds_article: bool = False
+    holds_title: bool = False
     is_dropped: bool = False
+    density: float = 0.0
+    child_sum: float = 0.0
     peak: Element | None = None
 
 
@@ -78,21 +82,40 @@ def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, pa
 
 def measure_densities(elements: list[Element]) -> dict[Element, Density]:
     """Measure every element, children first. Furniture counts as links, so it has no density."""
-    measured, own_chars = {element: Density() for element in elements}, {}
-    for element in elements:
-        own_chars[element] = sum([len(child.strip()) for child in element.children if isinstance(child, str)])
-    page_chars = sum(own_chars.values())
-    declares_article = any(element.is_article or element.tag == "main" for element in elements)
+    measured = _count(elements)
+    link_share = measured[elements[0]].link_chars / max(measured[elements[0]].chars, 1)
+    for element in reversed(elements):
+        own = measured[element]
+        if own.chars == own.link_chars:
+            continue
+        own.density = composite_density(own.chars, own.tags, own.link_chars, own.link_tags, link_share)
+        # Text that stands directly in the element counts as one more child.
+        own.child_sum += composite_density(own.own_chars, 1, 0, 0, link_share)
+        if element.tag not in INLINE and element.tag not in _TEXT_BLOCKS:
+            own.peak = _higher(element, own.peak, measured)
+        if element.parent:
+            above = measured[element.parent]
+            above.child_sum += own.density
+            above.peak = _higher(own.peak, above.peak, measured)
+    return measured
+
 
+def _count(elements: list[Element]) -> dict[Element, Density]:
+    measured = {
+        element: Density(sum([len(child.strip()) for child in element.children if isinstance(child, str)]))
+        for element in elements
+    }
+    page_chars = sum(own.own_chars for own in measured.values())
+    has_landmark = any(element.is_article or element.tag in ("main", "h1") for element in elements)
     for element in reversed(elements):
         own = measured[element]
-        own.chars += own_chars[element]
+        own.chars += own.own_chars
         own.holds_article |= element.is_article or element.tag == "main"
-        # A form or a class such as "with-sidebar" may wrap the whole page, and is no furniture then.
-        wraps_page = own.holds_article if declares_article else own.chars > 0.9 * page_chars
-        own.is_dropped = element.is_comment or element.is_furniture and not (
-            wraps_page and 2 * own.chars > page_chars and element.tag not in ("nav", "aside", "footer")
-        )
+        own.holds_title |= element.tag == "h1"
+        if element.is_furniture:
+            own.is_dropped = not _wraps_article(element, own, own.chars / max(page_chars, 1), has_landmark)
+        elif has_landmark and own.tags >= 6 and not own.holds_title:
+            own.is_dropped = _is_thread(element, measured)
         if element.in_link or own.is_dropped:
             own.link_chars, own.link_tags = own.chars, own.tags
         if element.parent:
@@ -102,24 +125,44 @@ def measure_densities(elements: list[Element]) -> dict[Element, Density]:
             above.link_chars += own.link_chars
             above.link_tags += own.link_tags + (element.in_link or own.is_dropped)
             above.holds_article |= own.holds_article
-
-    link_share = measured[elements[0]].link_chars / max(page_chars, 1)
-    for element in reversed(elements):
-        own = measured[element]
-        if own.chars == own.link_chars:
-            continue
-        own.density = composite_density(own.chars, own.tags, own.link_chars, own.link_tags, link_share)
-        # Text that stands directly in the element counts as one more child.
-        own.child_sum += composite_density(own_chars[element], 1, 0, 0, link_share)
-        if element.tag not in INLINE and element.tag not in _TEXT_BLOCKS:
-            own.peak = _higher(element, own.peak, measured)
-        if element.parent:
-            above = measured[element.parent]
-            above.child_sum += own.density
-            above.peak = _higher(own.peak, above.peak, measured)
+            above.holds_title |= own.holds_title
     return measured
 
 
+def _wraps_article(element: Element, own: Density, share_of_page: float, has_landmark: bool) -> bool:
+    """Whether seeming furniture, such as a form or a class "with-sidebar", in fact encloses the article."""
+    if element.tag in ("nav", "aside", "footer") or element.is_comment and not own.holds_title:
+        return False
+    if element.is_article and own.holds_title:
+        return True
+    return share_of_page > 0.5 and (own.holds_article or own.holds_title) if has_landmark else share_of_page > 0.9
+
+
+def _is_thread(element: Element, measured: dict[Element, Density]) -> bool:
+    """Whether an element is unmarked comments: posts of one build, each a byline and then a longer text.
+
+    Within an article such a run is more likely questions and answers, and stays.
+    """
+
+    def build(post: Element) -> tuple[str, ...] | None:
+        parts = [part for part in post.children if isinstance(part, Element) and measured[part].chars]
+        has_byline = len(parts) > 1 and measured[parts[0]].chars <= _MAX_BYLINE_CHARS
+        is_post = post.tag in _POST_TAGS and has_byline and parts[0].tag not in ("h2", "h3")
+        return tuple(part.tag for part in parts[:2]) if is_post else None
+
+    children = [child for child in element.children if isinstance(child, Element)]
+    posts = [(shape, measured[child].chars) for child in children if (shape := build(child))]
+    if len(posts) < 2 or len(dict(posts)) > 1 or sum(chars for _, chars in posts) < 0.7 * measured[element].chars:
+        return False
+    return not any(above.is_article for above in _path_up(element))
+
+
+def _path_up(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
+
+
 def _higher(first: Element | None, second: Element | None, measured: dict[Element, Density]) -> Element | None:
     if first and second:
         return first if measured[first].child_sum >= measured[second].child_sum else second
@@ -131,9 +174,7 @@ def _select(body: Element, measured: dict[Element, Density]) -> set[Element]:
     core = measured[body].peak
     if not core:
         return set()
-    path = [core]
-    while path[-1].parent:
-        path.append(path[-1].parent)
+    path = list(_path_up(core))
     threshold = min(measured[element].density for element in path)
     least_sum = _MIN_SHARE_OF_CORE * measured[core].child_sum
 

@@ -37,6 +37,7 @@ _FURNITURE_WORDS = frozenset(
     signup login search""".split()
 )
 _COMMENT_WORDS = frozenset("comment comments commentlist disqus reply replies respond".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _UNFINISHED_MARKUP = re.compile("<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -119,9 +120,12 @@ class _TreeBuilder(HTMLParser):
             in_sentence = element.tag in INLINE and any(self._open_tags[tag] for tag in ("p", "pre", "code"))
             if not in_sentence:
                 words |= named & (_FURNITURE_WORDS | _COMMENT_WORDS)
+            if named & _ARTICLE_WORDS:
+                words.discard("header")
             element.in_link |= element.tag == "a" and "href" in attributes
             element.is_hidden |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-        if self._open_tags["article"]:
+        # The header of an article holds its title, unlike that of a site.
+        if self._open_tags["article"] or self._open_tags["main"]:
             words.discard("header")
         element.is_article = "article" in (element.tag, attributes.get("role"))
         element.is_furniture, element.is_comment = bool(words), not words.isdisjoint(_COMMENT_WORDS)
