@@ -9,6 +9,7 @@ chance of ``t / 3`` or more, however long the text is. One such collision makes
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -98,33 +99,50 @@ def find_contamination(
     """Add ``matches``, the ``(item_id, containment)`` of each item that a text holds, and ``contaminated``.
 
     Case and punctuation are ignored. Containment is exact, over the whole text, and counts when it
-    equals the threshold. The documents are never shuffled. An item with fewer words than a shingle
-    matches only a text of just those words. Null and wordless texts and items match nothing, an item
-    without an id matches under a null id, and repeated items are reported once.
+    equals the threshold. Each block of the benchmark takes one scan of the documents; with a single
+    block nothing is shuffled.
+
+    An item with fewer words than a shingle matches only a text of just those words. Null and wordless
+    texts and items match nothing, an item without an id matches under a null id, and repeated items
+    are reported once. Repeated documents each get their result.
     """
     items = benchmark.select(column(item_id_col).cast("long").alias("id"), text_or_empty(item_text_col).alias("text"))
     # Each item also costs its signature, however short it is.
     size = items.agg(F.sum(F.octet_length("text") + 8 * containment.n_hashes)).first()[0] or 1
-    n_blocks, found = math.ceil(size / containment.block_bytes), helper_name()
+    n_blocks = math.ceil(size / containment.block_bytes)
 
-    def search(rows: DataFrame, block: int) -> DataFrame:
+    def search(block: int) -> DataFrame:
         held = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)) == block).distinct().toArrow()
         ids, texts = np.array(held["id"].to_pylist(), object), held["text"].combine_chunks()
-        index = rows.sparkSession.sparkContext.broadcast(ItemIndex(ids, texts, containment))
-        searched = with_computed(
-            materialize(rows) if block else rows,
+        index = documents.sparkSession.sparkContext.broadcast(ItemIndex(ids, texts, containment))
+        return with_computed(
+            documents,
             text_or_empty(text_col),
-            lambda batch: {found: index.value.matches(batch)},
-            f"{found} {_MATCHES}",
+            lambda batch: {"matches": index.value.matches(batch)},
+            f"matches {_MATCHES}",
         )
-        return searched.withColumn("matches", F.sort_array(F.concat("matches", found))).drop(found)
 
-    searched = reduce(search, range(n_blocks), documents.withColumn("matches", F.array().cast(_MATCHES)))
-    return searched.withColumn("contaminated", F.size("matches") > 0)
+    searched = search(0)
+    if n_blocks > 1:
+        searched = _add_matches(searched, map(search, range(1, n_blocks)), text_col)
+    return searched.withColumns({"matches": F.sort_array("matches"), "contaminated": F.size("matches") > 0})
+
+
+def _add_matches(searched: DataFrame, other_searches: Iterable[DataFrame], text_col: str) -> DataFrame:
+    """Run the other searches one after another, store just their hits, and join those on by the text's hash."""
+    text_id, further = helper_name(), helper_name()
+    hashed = F.md5(column(text_col)).alias(text_id)
+    hits = [materialize(rows.select(hashed, F.explode("matches").alias("hit")).distinct()) for rows in other_searches]
+    by_text = materialize(reduce(DataFrame.union, hits).groupBy(text_id).agg(F.collect_list("hit").alias(further)))
+    return (
+        lookup_join(searched.select("*", hashed), by_text, text_id)
+        .withColumn("matches", F.concat("matches", F.coalesce(further, F.array())))
+        .drop(text_id, further)
+    )
 
 
 def _cut_into_tiles(runs: Ragged, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """A matrix with a column for each tile, and the run that each is from. A run's last value fills up its last tile."""
+    """A matrix with a column per tile, and the run that each is from. A run's last value fills up its last tile."""
     counts = -(-runs.sizes // length)
     rows = np.repeat(np.arange(len(runs)), counts)
     starts = runs.offsets[rows] + length * (np.arange(len(rows)) - (np.cumsum(counts) - counts)[rows])

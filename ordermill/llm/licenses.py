@@ -21,8 +21,9 @@ from ordermill.llm.batches import text_or_empty, with_computed
 from ordermill.llm.license_templates import COMMON_TEMPLATES, Template
 from ordermill.llm.words import TERM_BREAK, Postings, Ragged, ngrams, split_terms
 
-# The least words of a template, with the words per n-gram and n-grams per window that suit it.
-_GRAINS = ((24, 4, 4), (3, 2, 2))
+# By the least words of a template: the words per n-gram, the n-grams per window, and the share of its
+# fingerprints that makes it a candidate. Scattered edits spare fewer long n-grams than short ones.
+_GRAINS = ((24, 4, 4, 1 / 16), (3, 2, 2, 1 / 5))
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
 _MATCHES = "array<struct<license: string, coverage: double, start: long, end: long>>"
 
@@ -40,6 +41,7 @@ class _Grain:
 
     gram_words: int
     window: int
+    least_share: float
     postings: Postings
     templates: np.ndarray
     places: np.ndarray
@@ -56,11 +58,11 @@ class TemplateIndex:
         # How many words a match may drift off its diagonal, through insertions or omissions.
         self._slack = 2 + self._words.sizes // 8
         self._grains, waiting = [], np.ones(len(templates), bool)
-        for least_words, gram_words, window in _GRAINS:
+        for least_words, gram_words, window, least_share in _GRAINS:
             chosen = np.flatnonzero(waiting & (self._words.sizes >= least_words))
             waiting[chosen] = False
             hashes, rows, places = winnow(self._words.take(chosen), gram_words, window)
-            self._grains.append(_Grain(gram_words, window, Postings(hashes), chosen[rows], places))
+            self._grains.append(_Grain(gram_words, window, least_share, Postings(hashes), chosen[rows], places))
         if waiting.any():
             raise ValueError(f"A template needs at least {_GRAINS[-1][0]} words.")
 
@@ -86,8 +88,7 @@ class TemplateIndex:
             drift = diagonal - diagonal[is_first][np.cumsum(is_first) - 1]
             firsts = np.flatnonzero(is_first | (np.diff(2 * drift // self._words.sizes[template], prepend=0) != 0))
             n_hits = np.diff(firsts, append=len(row))
-            # A stray phrase of a long template is no reason to align all of it.
-            enough = 16 * n_hits >= np.bincount(grain.templates)[template[firsts]]
+            enough = n_hits >= grain.least_share * np.bincount(grain.templates)[template[firsts]]
             firsts, lasts = firsts[enough], (firsts + n_hits - 1)[enough]
             slack = self._slack[template[firsts]]
             bands = np.column_stack([row[firsts], template[firsts], diagonal[firsts] - slack, diagonal[lasts] + slack])
