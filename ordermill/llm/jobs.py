@@ -1,9 +1,11 @@
 """Corpus jobs: each applies one operator, with its production settings, to a whole table of a folder.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html),
-``labels`` (doc_id, quality, toxic) and ``benchmark`` (item_id, text), each as ``<name>.parquet``.
+``labels`` (doc_id, quality, toxic), ``url_labels`` (url, label) and ``benchmark`` (item_id, text),
+each as ``<name>.parquet``. A job needs only the tables that it uses.
 """
 
+import logging
 import os
 from pathlib import Path
 
@@ -26,7 +28,6 @@ from ordermill.llm.toxicity import (
     score_toxicity,
     train_toxicity_model,
 )
-from ordermill.llm.url_labels import starter_labels
 from ordermill.llm.urls import Rule, filter_urls, train_url_model
 from ordermill.sources.scratch import materialize
 
@@ -45,8 +46,11 @@ WITH rules(verdict, rule_host, rule_path) AS (
     VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'), ('block', 'example.com', '/de/'),
            ('allow', 'org', '/fr/')
 ), parsed AS (
-    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS parts,
-           translate(parts.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host, parts.path AS path
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+           translate(
+               regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+               'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+           ) AS host
     FROM pages
 )
 SELECT page_id, host, path, arg_max(rule_host || rule_path, length(rule_host || rule_path)) AS rule,
@@ -75,14 +79,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", "held_out", "score", "predicted")
 
 
-def url_verdicts(spark: SparkSession, data_dir: str, labelled_urls: str = "") -> DataFrame:
-    """Allow or block each page's URL, by the longest rule that fits or else by a classifier.
-
-    The classifier learns from the Parquet table ``labelled_urls`` (url, label), or from the starter table.
-    """
-    model = train_url_model(spark.read.parquet(labelled_urls) if labelled_urls else starter_labels(spark))
-    judged = filter_urls(read_table(spark, data_dir, "pages"), model, URL_RULES)
-    return judged.select("page_id", "host", "path", "rule", "verdict", "score")
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page's URL, by the longest rule that fits or else by a classifier."""
+    return judge_urls(read_table(spark, data_dir, "pages"), read_table(spark, data_dir, "url_labels"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,9 +126,10 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, and which."""
+    """Whether each document holds benchmark items, the greatest containment among them, and which they are."""
     searched = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
-    return searched.select("doc_id", "contaminated", "matches")
+    greatest = F.coalesce(F.array_max("matches.containment"), F.lit(0.0))
+    return searched.select("doc_id", "contaminated", greatest.alias("containment"), "matches")
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +144,12 @@ def classify_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return scored.withColumns({"held_out": held_out, "predicted": (F.col("score") >= QUALITY_THRESHOLD).cast("int")})
 
 
+def judge_urls(pages: DataFrame, url_labels: DataFrame) -> DataFrame:
+    """Train on the labelled URLs, and give each page's verdict under ``URL_RULES`` with its reasons."""
+    judged = filter_urls(pages, train_url_model(url_labels), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
 def tokenize(documents: DataFrame, tokenizer_file: str = "") -> DataFrame:
     """Encode and decode each document: ``doc_id``, ``n_tokens``, both checksums and the packed ``token_ids``."""
     vocabulary = Vocabulary.from_file(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
@@ -157,8 +163,11 @@ def tokenize(documents: DataFrame, tokenizer_file: str = "") -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The key in ``SURROGATE_KEY_SETTING``. The fallback is public, so it only serves for trials."""
-    return spark.conf.get(SURROGATE_KEY_SETTING, "trial key")
+    """The key in ``SURROGATE_KEY_SETTING``, or else, with a warning, a public one that only serves for trials."""
+    if key := spark.conf.get(SURROGATE_KEY_SETTING, None):
+        return key
+    logging.getLogger(__name__).warning("%s is not set, so anyone can recompute the surrogates.", SURROGATE_KEY_SETTING)
+    return "trial key"
 
 
 def _fold(n_folds: int) -> Column:
