@@ -88,11 +88,13 @@ _FORMS = {
         _NUMBER_END,
     ),
 }
-# Access keys by their well-known prefixes, and any long value with a digit that is assigned to a secret's name.
+# Access keys by their well-known prefixes, long hexadecimal strings in quotes, and any long value with a
+# digit that is assigned to a secret's name.
 KEY_PREFIX = "AKIA|ASIA|AIza|gh[pousr]_|xox[abprs]-|[sp]k_(?:live|test)_|sk-"
 _SECRET_NAME = "(?i:token|secret|password|passwd|key)"
 _SECRETS = (
     rf"(?<![A-Za-z0-9_-])(?:{KEY_PREFIX})(?=[A-Za-z_-]*+[0-9]|[A-Z]{{16}})[A-Za-z0-9_-]{{16,}}+",
+    r"""(?<=["'])[0-9A-Fa-f]{32,}+(?=["'])""",
     rf"""(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?<={_SECRET_NAME}["']? ?[=:] ?["']?)[A-Za-z0-9+/_-]{{12,}}+""",
 )
 
