@@ -34,7 +34,7 @@ def read_csv(spark: SparkSession, path: str, max_record_lines: int = MAX_RECORD_
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"No CSV file at {path}.")
-    headers, records = find_records(spark.read.text(path, lineSep="\n"), max_record_lines)
+    headers, records = find_records(spark, path, max_record_lines)
     names = distinct_names(_common_header(headers, path))
     fields = F.col("fields")
     complaint = "The record of %s that begins with %s has more fields than the header."

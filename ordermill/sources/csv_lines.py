@@ -6,7 +6,7 @@ a pass over those summaries settles every chunk's true start. That tells which l
 records with line breaks. Only they are shuffled to be joined; every other line is a record as it is.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import named, struct_of
@@ -18,15 +18,9 @@ LINES_PER_CHUNK = 4096
 _IN_FILE = ("block", "first_line")
 
 
-def find_records(text_scan: DataFrame, max_record_lines: int) -> tuple[DataFrame, DataFrame]:
-    """For a text scan split at LF: each file's first ``record``, and all others, without line ends and empty lines."""
-    # Reading the same splits again, also after a lost executor, numbers the lines alike.
-    lines = text_scan.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-    )
+def find_records(spark: SparkSession, path: str, max_record_lines: int) -> tuple[DataFrame, DataFrame]:
+    """The first ``record`` of each file, and all other records, without line ends and empty lines."""
+    lines = _numbered_lines(spark, path)
     chunks = materialize(_summarize_chunks(lines))
     firsts = chunks.groupBy("file").agg(F.min_by("first_text", F.when(F.isnotnull("first_text"), F.struct(*_IN_FILE))))
     firsts = firsts.toDF("file", "first").where(F.isnotnull("first")).select("first.*")
@@ -47,6 +41,23 @@ def find_records(text_scan: DataFrame, max_record_lines: int) -> tuple[DataFrame
     return headers.select(record), whole.where(_has_text(line)).join(firsts, "line_no", "left_anti").select(record)
 
 
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` up to an LF, with its file, its block and a ``line_no`` that every scan gives it alike.
+
+    The numbers follow the splits, which Spark derives from the settings and from the cores that it
+    has just then. So the files belong to a session of their own, in which neither can change.
+    """
+    pinned = spark.newSession()
+    pinned.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    for name, value in spark.conf.getAll.items() - pinned.conf.getAll.items():
+        pinned.conf.set(name, value)
+    lines = pinned.read.text(path, lineSep="\n").select(
+        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id(), "value"
+    )
+    # A union belongs to the session of its first part.
+    return spark.sql("SELECT '' AS file, 0L AS block, 0L AS line_no, '' AS line LIMIT 0").union(lines)
+
+
 def _has_text(line: Column) -> Column:
     return ~line.isin("", "\r")
 

@@ -90,6 +90,14 @@ def test_mixed_line_ends_lines_of_spaces_and_text_after_a_quote(read, last):
     assert_same_rows(read(text), records + as_read(python_records(last)))
 
 
+def test_splits_that_change_between_the_scans_change_no_row(spark, read):
+    records = random_records(3, 40, TEXTS)
+    result = read(csv_text([["id", "a", "b"], *records]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "211", "spark.sql.leafNodeDefaultParallelism": "3"}):
+        assert result.sparkSession is spark
+        assert_same_rows(result, as_read(records))
+
+
 def test_a_runaway_quote_is_refused(read):
     lines = "2,y\n" * 100
     with pytest.raises(ValueError, match="input.csv stays open over the last 101 lines"):
