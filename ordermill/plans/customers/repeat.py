@@ -44,7 +44,7 @@ def predict_repeat_purchase(
 
 
 def _histories(orders: DataFrame, start: Column, end: Column) -> DataFrame:
-    """Per customer with orders before ``start``: ``features`` of just those, and whether one followed before ``end``."""
+    """Per customer: ``features`` of their orders before ``start``, and whether one followed before ``end``."""
     day = F.col("day")
     age = F.when(day < start, F.datediff(start, day))
     customers = orders.groupBy("CustomerID").agg(

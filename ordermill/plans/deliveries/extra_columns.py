@@ -64,7 +64,8 @@ def store_extra_columns(spark: SparkSession, data_dir: str, output_dir: str | No
 
     def store(layout: Layout) -> DataFrame:
         stored = warehouse.write(delivered_table(layout), with_typed_extras(files, layout))
-        return profile_typed_columns(stored.drop(*layout.columns)).select(F.lit(layout.file_name).alias("FileName"), "*")
+        profile = profile_typed_columns(stored.drop(*layout.columns))
+        return profile.select(F.lit(layout.file_name).alias("FileName"), "*")
 
     return reduce(DataFrame.union, run_together(spark, (partial(store, layout) for layout in LAYOUTS)))
 

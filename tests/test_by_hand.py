@@ -296,4 +296,5 @@ def test_four_times_the_units_at_half_the_price_is_an_elasticity_of_minus_two(sp
 def test_a_redelivered_line_counts_once_in_each_of_its_seven_windows(spark, tmp_path):
     lines = [LINES[1] | {"ModifiedDate": datetime(2024, 1, 10)}] * 2 + LINES
     result = JOBS["stream_sliding_revenue"](spark, write_tables(tmp_path, **SHOP | {"sales_order_detail": lines}))
-    assert_same_rows(result, [(datetime(2024, 1, day), "Red", datetime(2024, 1, day + 7), 2, 20) for day in range(4, 11)])
+    windows = [(datetime(2024, 1, day), datetime(2024, 1, day + 7)) for day in range(4, 11)]
+    assert_same_rows(result, [(start, "Red", end, 2, 20) for start, end in windows])
