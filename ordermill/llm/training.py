@@ -4,7 +4,6 @@ A bounded sample of labelled texts is dealt into shards. In each round every sha
 model on its own examples, and the results are averaged. Only model parameters leave the executors.
 """
 
-import math
 import pickle
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -18,16 +17,18 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.columns import column
 from ordermill.llm.batches import prepare_workers, text_or_empty
+from ordermill.sources.scratch import materialize
 
 Model = TypeVar("Model")
 Update = TypeVar("Update")
 
 SHARD_EXAMPLES = 2000
+SHARD_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
 class Shards:
-    """Labelled texts in groups of about ``SHARD_EXAMPLES``, each in a fixed pseudo-random order."""
+    """Labelled texts in a fixed pseudo-random order, in groups of about ``SHARD_EXAMPLES`` or ``SHARD_BYTES``."""
 
     rows: DataFrame
 
@@ -69,18 +70,17 @@ def labelled_shards(
     several texts with one id, the greatest is used. Labels without a document are ignored.
     """
     prepare_workers(documents.sparkSession)
-    labelled = label_by_id(labels, label_col, id_col).withColumn("draw", F.xxhash64("id"))
-    n_shards = max(1, math.ceil(min(labelled.count(), max_examples) / SHARD_EXAMPLES))
-    sample = labelled.orderBy("draw").limit(max_examples)
-    rows = (
+    drawn = label_by_id(labels, label_col, id_col).withColumn("draw", F.xxhash64("id"))
+    sample = materialize(
         documents.select(column(id_col).alias("id"), column(text_col).alias("text"))
-        .join(F.broadcast(sample), "id")
+        .join(F.broadcast(drawn.orderBy("draw").limit(max_examples)), "id")
         .groupBy("draw", "label")
         .agg(F.max(text_or_empty("text")).alias("text"))
-        .withColumn("shard", F.pmod("draw", F.lit(n_shards)))
-        .repartition(4 * n_shards, "shard")
-        .persist()
     )
+    load = F.greatest(F.count("*") / SHARD_EXAMPLES, F.sum(F.octet_length("text")) / SHARD_BYTES, F.lit(1))
+    n_shards = sample.agg(F.ceil(load)).first()[0]
+    rows = sample.withColumn("shard", F.expr(f"int(pmod(draw, {n_shards}))")).repartitionById(n_shards, "shard")
+    rows.persist()
     try:
         yield Shards(rows)
     finally:
