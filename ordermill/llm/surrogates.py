@@ -53,21 +53,22 @@ def draw_surrogate(kind: Column, identity: Column, key: str, attempt: int) -> Co
 def written_like(surrogate: Column, kind: Column, mention: Column) -> Column:
     """A surrogate identity with the separators and capitals of one mention."""
 
-    def write_next(done: Column, model: Column) -> Column:
-        is_separator = kind.isin(*_GROUPED_KINDS) & model.rlike(_SEPARATOR)
-        letter = F.substring(surrogate, done["used"] + 1, 1)
-        written = F.when(is_separator, model).when(model != F.lower(model), F.upper(letter)).otherwise(letter)
-        return _progress(F.concat(done["text"], written), done["used"] + (~is_separator).cast("int"))
+    def copy_case(new: Column, old: Column) -> Column:
+        return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
 
-    def with_rest(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(surrogate, done["used"] + 1))
+    spaced = F.when(kind.isin(*_GROUPED_KINDS), _grouped_like(surrogate, mention)).otherwise(surrogate)
+    cased = F.array_join(F.zip_with(_characters(spaced), _characters(mention), copy_case), "")
+    return F.when(kind.isin("given_name", "surname"), F.initcap(surrogate)).otherwise(cased)
 
-    shaped = F.aggregate(_characters(mention), _progress(F.lit(""), F.lit(0)), write_next, with_rest)
-    return F.when(kind.isin("given_name", "surname"), F.initcap(surrogate)).otherwise(shaped)
 
+def _grouped_like(number: Column, mention: Column) -> Column:
+    """Put the mention's separators into a number, from left to right."""
 
-def _progress(text: Column, used: Column) -> Column:
-    return F.struct(text.alias("text"), used.alias("used"))
+    def insert(text: Column, place: Column) -> Column:
+        character = F.substring(mention, place, 1)
+        return F.when(character.rlike(_SEPARATOR), F.overlay(text, character, place, 0)).otherwise(text)
+
+    return F.aggregate(F.sequence(F.lit(1), F.length(mention)), number, insert)
 
 
 def _using(value: Column, compute: Callable[[Column], Column]) -> Column:
