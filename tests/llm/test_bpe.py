@@ -15,7 +15,8 @@ from ordermill.llm.jobs import token_digests
 from tests.llm.support import ODD_TEXTS, Writer, documents, in_id_order, stored
 from tests.support import assert_same_rows
 
-FRAGMENTS = [*"' s t re ve ll l d m a é 軽 🚲 1 ² . ! <| |> <|endoftext|> <|endof".split(), " ", "  ", "\n", "\u00a0", "\x1c"]
+FRAGMENTS = "' s t re ve ll l d m a é 軽 🚲 1 ² . ! <| |> <|endoftext|> <|endof".split()
+FRAGMENTS += [" ", "  ", "\n", "\u00a0", "\x1c"]
 texts = st.lists(st.sampled_from(FRAGMENTS) | st.sampled_from(FRAGMENTS).map(lambda part: part * 20)).map("".join)
 examples = settings(deadline=None, database=None, max_examples=150)
 

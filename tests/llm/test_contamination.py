@@ -18,17 +18,18 @@ def found(result):
 
 def brute_force(texts, items):
     wanted = {key: shingles for key, text in items if (shingles := term_shingles(text))}
-    held = {key: term_shingles(text) for key, text in texts}
-    return {
-        key: [(item, share) for item in sorted(wanted) if (share := len(wanted[item] & own) / len(wanted[item])) >= 0.75]
-        for key, own in held.items()
-    }
+
+    def matches(held):
+        shares = ((item, len(wanted[item] & held) / len(wanted[item])) for item in sorted(wanted))
+        return [(item, share) for item, share in shares if share >= 0.75]
+
+    return {key: matches(term_shingles(text)) for key, text in texts}
 
 
 def test_by_hand(spark):
     items = [(1, "a b c d e f g h"), (1, "a b c d e f g h"), (2, "yes no"), (3, None), (4, "?!"), (None, "p q r s t")]
-    texts = ["x A, b; c-d\n'e' F g. y", "a b c d e f x", "c d e f g h x a b c d e", "Yes, no!", "yes no x y z w", None, "?!"]
-    result = find_contamination(documents(spark, [*texts, "p q r s t"]), benchmark(spark, items))
+    texts = ["x A, b; c-d\n'e' F g. y", "a b c d e f x", "c d e f g h x a b c d e", "Yes, no!", "yes no x y z w"]
+    result = find_contamination(documents(spark, [*texts, None, "?!", "p q r s t"]), benchmark(spark, items))
     assert found(result) == {0: [(1, 0.75)], 1: [], 2: [(1, 0.75)], 3: [(2, 1)], 4: [], 5: [], 6: [], 7: [(None, 1)]}
     assert "Exchange" not in plan_of(result)
 

@@ -17,16 +17,17 @@ FIRST, SECOND, THIRD, ASIDE = (WRITER.prose(length) for length in (60, 80, 70, 1
 LINKS = "".join(f'<li><a href="/{word}">{word}</a>' for word in WRITER.words(8))
 STORY = f"<h1>Title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>"
 STORY_TEXT = f"Title\n{FIRST}\nShort.\n{SECOND}"
+SCRAPS = [" ", *"< > </ <! <![ <? -- & &# ; = ' x p li a td div nav script article href".split()]
 
 LAYOUTS = {
     "no hints": f"<div><ul>{LINKS}</ul></div><div>{ASIDE}</div><div>{STORY}</div><div>{ASIDE} <a href=/>Top</a></div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>{ASIDE}</table>",
     "semantic": f"<header><h1>Site</h1></header><main><article>{STORY}</article><aside>{THIRD}</aside></main>",
     "longer comments": f"<div>{STORY}</div><div id=comments>{f'<article><p>{THIRD}</p></article>' * 9}</div>",
-    "furniture inside": f"<article>{STORY}<div class='adSlot'>{THIRD}</div><form>{ASIDE}</form><ul>{LINKS}</ul></article>",
+    "furniture": f"<article>{STORY}<div class=adSlot>{THIRD}</div><form>{ASIDE}</form><ul>{LINKS}</ul></article>",
     "wrapped in a form": f"<form><div class=with-sidebar><nav>{LINKS}</nav><article>{STORY}</article></div></form>",
     "title apart": f"<ul>{LINKS}</ul><div><h1>Title</h1><div><p>{FIRST}<p>Short.<p>{SECOND}</div></div>",
-    "sections": f"<article><header><h1>Title</h1></header><div>{FIRST}</div><div>Short.</div><div>{SECOND}</div></article>",
+    "sections": f"<article><header><h1>Title</h1></header><div>{FIRST}</div><div>Short.</div><div>{SECOND}</article>",
     "split by links": f"<div><h1>Title</h1><p>{FIRST}</div><ul>{LINKS}</ul><div><p>Short.<p>{SECOND}</div>",
     "line breaks": f"<ul>{LINKS}</ul><div>Title<br>{FIRST}<br><br>Short.<hr>{SECOND}</div>",
     "teasers": f"<article>{STORY}</article><div><article><a href=/>Next</a><p>{ASIDE}</p></article></div>",
@@ -80,7 +81,7 @@ def test_densities_by_hand():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ <! <![ <? -- & &# ; = ' x p li a td div nav script article href".split() + [" "])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_fails(parts):
     assert all(line and line == line.strip(" ") for line in main_text("".join(parts)).splitlines())
 

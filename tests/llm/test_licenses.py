@@ -40,7 +40,7 @@ def test_a_licence_is_found_in_comments_with_edits_and_at_the_end_of_a_long_text
 
 
 def test_several_and_repeated_notices_are_all_reported():
-    notices = ["Released under the MIT License", "All rights reserved", "All rights reserved", "licensed under CC BY 4.0"]
+    notices = ["Released under the MIT License", *["All rights reserved"] * 2, "licensed under CC BY 4.0"]
     assert [span for *_, span in scan(". ".join(notices))] == notices
     assert len(scan("All rights reserved. " * 3000)) == 3000
 

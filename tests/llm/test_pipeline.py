@@ -38,7 +38,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, tokenizer_
     rows = [(number, text, None, "web", text and len(text)) for number, text in texts.items() if text != ""]
     rows += [(106, "", "en", None, 0), rows[0]]
     folder = write_folder(spark, tmp_path, rows, labels, [(1, item), (2, None)])
-    clashing = dict.fromkeys(["score", "predicted", "kept", "matches", "entities", "document", "n_tokens"], F.lit("mine"))
+    clashing = dict.fromkeys("score predicted kept matches entities document n_tokens".split(), F.lit("mine"))
     docs = spark.read.parquet(f"{folder}/documents.parquet").withColumns(clashing)
 
     outputs = []
@@ -63,4 +63,5 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, tokenizer_
 @pytest.mark.usefixtures("tokenizer_dir")
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_folder(spark, tmp_path))
-    assert (result.columns, result.collect()) == (["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids"], [])
+    assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids"]
+    assert result.collect() == []

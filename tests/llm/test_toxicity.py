@@ -18,8 +18,8 @@ INSULTS = ["grumbleton", "snarflewit", "quorkhead", "plimsnoot"]
 
 def labelled_texts(seed, count):
     writer, labels = Writer(seed), [int(number % 5 == 0) for number in range(count)]
-    parts = [(writer.prose(writer.randint(5, 80)), writer.choice(INSULTS) * label, writer.prose(20)) for label in labels]
-    return [" ".join(text) for text in parts], labels
+    insults = [writer.choice(INSULTS) * label for label in labels]
+    return [f"{writer.prose(writer.randint(5, 80))} {insult} {writer.prose(20)}" for insult in insults], labels
 
 
 def test_gradients_equal_finite_differences():
