@@ -6,7 +6,7 @@ returns at most one link for each of them:
 1. Documents with equal shingle sets are linked at once, and one of them stands for all.
 2. Those that agree in a band of registers form a bucket. Buckets with the same smallest member are
    pooled into one neighbourhood, so that documents that agree in many bands meet only once.
-3. A neighbourhood that fits a tile is settled there. A larger one, a crowd, is laid out as a ring of
+3. A neighbourhood that fits a tile is settled there. A larger one, a crowd, is laid out as a chain of
    overlapping tiles, which joins a family of near copies of any size in linear work.
 4. Members of a crowd that are still apart meet in further tiles, unless a count of the shingles that
    they share with nobody proves that they cannot link. That disposes of crowds around a common passage.
@@ -32,7 +32,9 @@ from ordermill.llm.words import Ragged, shingles, split_words
 from ordermill.operators.graphs import connected_components
 from ordermill.operators.joins import lookup_join, skew_join
 from ordermill.operators.key_set import KeySet
-from ordermill.sources.scratch import materialize
+from ordermill.sources.scratch import materialize, materialize_only
+
+MAX_BROADCAST_MEMBERS = 500_000
 
 
 @dataclass(frozen=True)
@@ -116,8 +118,9 @@ def _find_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     worded = sketches.where("size > 0 AND id IS NOT NULL")
     originals = materialize(worded.groupBy("digest", "size", "registers").agg(F.min("id").alias("id")))
     original_of = originals.select("digest", F.col("id").alias("original"))
-    components = _link_originals(originals, texts, similarity).toDF("original", "component")
-    placed = lookup_join(lookup_join(sketches.drop("registers"), original_of, "digest"), components, "original")
+    components = materialize_only(texts.sparkSession, lambda: _link_originals(originals, texts, similarity))
+    represented = lookup_join(sketches.drop("registers"), original_of, "digest")
+    placed = lookup_join(represented, components.toDF("original", "component"), "original")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "original", "id"))
     return placed.select(
         "id",
@@ -148,24 +151,29 @@ def _elements(sets: Ragged) -> dict:
 
 def _link_originals(originals: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``(node, component)`` for each of the distinct sets that is linked with one of a smaller id."""
-    members = materialize(_neighbourhoods(originals, similarity))
-    candidates = KeySet(members, "id").select(texts)
+    blocked = materialize(_in_blocks(materialize(_neighbourhoods(originals, similarity)), ["hub"], similarity))
+    # A tile holds the block of its own number and the next one.
+    tiles = F.array_distinct(F.expr("array(greatest(block - 1, 0), greatest(least(block, n_blocks - 2), 0))"))
+    # A document has at most two seats per band. It gets them before its set is made, which then moves only once.
+    seating = blocked.withColumn("tile", F.explode(tiles)).groupBy("id").agg(F.collect_list(F.struct("hub", "tile")))
+    seating = seating.toDF("id", "seats")
+    candidates = texts.join(F.broadcast(seating) if blocked.count() <= MAX_BROADCAST_MEMBERS else seating, "id")
     sets = materialize(_sketch(candidates, similarity, "shingles array<long>", _elements))
 
-    blocked = materialize(_in_blocks(members, ["hub"], similarity))
-    ring = F.array_distinct(F.array("block", F.pmod(F.col("block") + 1, F.col("n_blocks"))))
-    seats = blocked.select(
-        "hub", F.explode(ring).alias("tile"), "id", F.col("id").alias("component"), F.lit(True).alias("probes")
-    )
-    links = materialize(_link_in_tiles(seats, sets, similarity))
-    components = connected_components(links)
+    seated = sets.select("*", F.inline("seats"), F.col("id").alias("component"), F.lit(True).alias("probes"))
+    components = connected_components(materialize(_link_in_tiles(seated.drop("seats"), similarity)))
+    return _settle_crowds(blocked.where("n_blocks > 2"), components, sets.drop("seats"), similarity)
+
 
-    crowds = lookup_join(blocked.where("n_blocks > 1"), components.toDF("id", "component"), "id")
+def _settle_crowds(members: DataFrame, components: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The components once the links are added that the chains of tiles may have missed."""
+    crowds = lookup_join(members, components.toDF("id", "component"), "id")
     crowds = materialize(crowds.select("hub", "id", "size", F.coalesce("component", "id").alias("component")))
     if crowds.isEmpty():
         return components
-    hopeful = materialize(_able_to_link(crowds, sets, similarity))
-    late_links = materialize(_link_in_tiles(_remaining_seats(hopeful, similarity), sets, similarity))
+    sets = materialize(KeySet(crowds, "id").select(sets))
+    seats = _remaining_seats(materialize(_able_to_link(crowds, sets, similarity)), similarity)
+    late_links = materialize(_link_in_tiles(skew_join(seats, sets, "id"), similarity))
     if late_links.isEmpty():
         return components
     return connected_components(components.toDF("a", "b").union(late_links))
@@ -224,14 +232,14 @@ def _remaining_seats(crowds: DataFrame, similarity: Similarity) -> DataFrame:
     return seats.select("hub", tile.alias("tile"), "id", "component", probes.alias("probes"))
 
 
-def _link_in_tiles(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links ``(a, b)`` that join the components of the documents seated in each ``(hub, tile)``."""
+def _link_in_tiles(seated: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links ``(a, b)`` that join the components of the sets seated in each ``(hub, tile)``."""
 
     def link(tile: pa.Table) -> pa.Table:
         before, after = tile["component"].to_numpy(), _join_components(tile, similarity)
         return pa.table({"a": before[before != after], "b": after[before != after]})
 
-    return seats.join(sets, "id").groupBy("hub", "tile").applyInArrow(link, "a long, b long")
+    return seated.groupBy("hub", "tile").applyInArrow(link, "a long, b long")
 
 
 def _join_components(tile: pa.Table, similarity: Similarity) -> np.ndarray:
