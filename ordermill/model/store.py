@@ -9,6 +9,8 @@ from ordermill.functions.columns import column, struct_of
 from ordermill.functions.parsing import null_if_missing
 from ordermill.model.layouts import TEXT, TYPED_EXTRAS, ColumnType, Layout
 
+REFUSAL = "A strict column holds a value that cannot be loaded."
+
 _EXAMPLES = 5
 _VALID_AS_THEY_ARE = ("bigint", "timestamp_ntz")
 
@@ -17,16 +19,21 @@ class LoadError(ValueError):
     """A raw table lacks a required column or holds a value that a strict load refuses."""
 
 
-def typed(raw: DataFrame, layout: Layout) -> DataFrame:
+def typed(raw: DataFrame, layout: Layout, strict: bool = False) -> DataFrame:
     """Type the layout's columns and ``ModifiedDate`` by name, unreadable values giving null; keep every row.
 
     Other columns pass through, except that missing-value tokens in their text become null.
+    If ``strict``, computing a value that has a fault fails the job with ``REFUSAL``.
     """
     require_columns(raw, layout)
     kinds, columns = {**TYPED_EXTRAS, **layout.columns}, []
     for name, given_type in raw.dtypes:
         kind = kinds.get(name, TEXT if given_type == "string" else None)
-        columns.append(_typed_value(name, given_type, kind).alias(name) if kind else column(name))
+        value = _typed_value(name, given_type, kind) if kind else column(name)
+        if strict and kind and kind.unreadable:
+            is_fault = F.lit(kind.required) | null_if_missing(column(name).cast("string")).isNotNull()
+            value = F.coalesce(value, F.when(is_fault, F.raise_error(REFUSAL)))
+        columns.append(value.alias(name))
     return raw.select(*columns)
 
 
@@ -53,11 +60,7 @@ def require_columns(raw: DataFrame, layout: Layout) -> None:
 
 
 def require_loadable(raw: DataFrame, layout: Layout) -> None:
-    """Raise ``LoadError``, with examples, if any row has a fault.
-
-    Only the strict columns are read. Checking before writing is what lets a refused load leave
-    the earlier table in place.
-    """
+    """Raise ``LoadError``, with examples, if any row has a fault. Only the strict columns are read."""
     require_columns(raw, layout)
     examples = raw.select(F.inline(faults(raw, layout))).orderBy("column_name", "raw_value").take(_EXAMPLES)
     if examples:

@@ -1,11 +1,13 @@
 """Jobs that each replace one table of the store or publish layer."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.model.layouts import HEADERS, LINES, PRODUCTS, Layout
 from ordermill.model.publish import ORDER_TABLE, PRODUCT_TABLE, fill_products, join_orders
 from ordermill.model.sales import SalesData
-from ordermill.model.store import require_loadable, typed
+from ordermill.model.store import REFUSAL, require_loadable, typed
 from ordermill.operators.key_ranges import by_key_range, subdivided
 from ordermill.sources.warehouse import BY_BATCH, Partitioning, Warehouse
 
@@ -16,8 +18,13 @@ YEAR_DIGITS = 10_000
 
 def write_store_table(warehouse: Warehouse, raw: DataFrame, layout: Layout) -> DataFrame:
     """Type raw rows strictly and replace the store table; a refused load leaves it as it was."""
-    require_loadable(raw, layout)
-    return warehouse.write(layout.store_table, typed(raw, layout), partitioning=BY_BATCH)
+    try:
+        return warehouse.write(layout.store_table, typed(raw, layout, strict=True), partitioning=BY_BATCH)
+    except (PySparkException, Py4JJavaError) as failure:
+        # Only a refused load pays for the second pass that finds examples.
+        if REFUSAL in str(failure):
+            require_loadable(raw, layout)
+        raise
 
 
 def write_product_table(warehouse: Warehouse, products: DataFrame) -> DataFrame:
