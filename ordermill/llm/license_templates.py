@@ -96,6 +96,23 @@ _BSD_THIRD_CLAUSE = """
 promote products derived from this software without specific prior written permission.
 """
 
+_ZLIB = """
+This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
+held liable for any damages arising from the use of this software. Permission is granted to anyone to use
+this software for any purpose, including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions: 1. The origin of this software must not be misrepresented;
+you must not claim that you wrote the original software. If you use this software in a product, an
+acknowledgment in the product documentation would be appreciated but is not required. 2. Altered source
+versions must be plainly marked as such, and must not be misrepresented as being the original software.
+3. This notice may not be removed or altered from any source distribution.
+"""
+
+_UNLICENSE_GRANT = """
+This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+publish, use, compile, sell, or distribute this software, either in source code form or as a compiled
+binary, for any purpose, commercial or non-commercial, and by any means.
+"""
+
 _APACHE_HEADER = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
@@ -130,6 +147,8 @@ COMMON_TEMPLATES = (
     Template("ISC", _ISC),
     Template("BSD-2-Clause", _BSD.format(third_clause="")),
     Template("BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE), "endorse"),
+    Template("Zlib", _ZLIB),
+    Template("Unlicense", _UNLICENSE_GRANT),
     Template("Apache-2.0", _APACHE_HEADER, "Apache"),
     Template("MPL-2.0", _MOZILLA_HEADER, "Mozilla"),
     *(
@@ -141,5 +160,9 @@ COMMON_TEMPLATES = (
         for name, citation, key_words in _NAMES + _CREATIVE_COMMONS_NAMES
         for lead_in in _LEAD_INS
     ),
+    *(
+        Template(name, f"SPDX-License-Identifier: {name}", f"SPDX {name}")
+        for name in dict.fromkeys(name for name, *_ in _NAMES + _CREATIVE_COMMONS_NAMES)
+    ),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved", "all rights reserved"),
 )
