@@ -38,7 +38,7 @@ def replace_personal_data(documents: DataFrame, key: str, text_col: str = "text"
     Rows need no id, and repeated rows get equal results.
     """
     text_id, plan = helper_name(), helper_name()
-    identified = documents.withColumn(text_id, F.unhex(F.md5(text_or_empty(text_col))))
+    identified = documents.withColumn(text_id, F.unhex(F.md5(column(text_col))))
     found = materialize(_find_mentions(identified.select(text_id, text_or_empty(text_col)).toDF("text_id", "text")))
     plans = materialize(_replacement_plans(found, key).toDF(text_id, plan))
     if (plans.agg(F.sum(F.octet_length(F.to_json(plan)) + 100)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
