@@ -2,13 +2,14 @@
 
 An element's density is its characters per tag, raised or lowered by how free of links it is. The
 element whose children's densities add up to most is the core of the article. The least density on
-the path from the body down to it is the threshold that other parts of the page must reach.
+the path from the body down to it sets the threshold for other parts of the page.
 """
 
 import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +24,8 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TEXT_BLOCKS = _HEADINGS | frozenset("p pre blockquote ul ol li dl dt dd figure figcaption".split())
 # A part of the page away from the core must weigh this share of it, which a lone notice doesn't.
 _MIN_SHARE_OF_CORE = 0.2
+# On a page that is nearly all article, half of its parts are less dense than the body.
+_SHARE_OF_PATH_DENSITY = 0.5
 _POST_TAGS = frozenset("div li section article blockquote".split())
 _MAX_BYLINE_CHARS = 60
 
@@ -139,16 +142,18 @@ def _wraps_article(element: Element, own: Density, share_of_page: float, has_lan
 
 
 def _is_thread(element: Element, measured: dict[Element, Density]) -> bool:
-    """Whether an element is unmarked comments: posts of one build, each a byline and then a longer text.
+    """Whether an element is unmarked comments: posts of one build, each with a short byline that stands out.
 
     Within an article such a run is more likely questions and answers, and stays.
     """
 
-    def build(post: Element) -> tuple[str, ...] | None:
+    def build(post: Element) -> tuple[str, str] | None:
         parts = [part for part in post.children if isinstance(part, Element) and measured[part].chars]
-        has_byline = len(parts) > 1 and measured[parts[0]].chars <= _MAX_BYLINE_CHARS
-        is_post = post.tag in _POST_TAGS and has_byline and parts[0].tag not in ("h2", "h3")
-        return tuple(part.tag for part in parts[:2]) if is_post else None
+        if post.tag not in _POST_TAGS or len(parts) < 2:
+            return None
+        first, second = parts[:2]
+        stands_out = first.tag not in (second.tag, *_HEADINGS) or measured[first].link_chars > 0
+        return (first.tag, second.tag) if stands_out and measured[first].chars <= _MAX_BYLINE_CHARS else None
 
     children = [child for child in element.children if isinstance(child, Element)]
     posts = [(shape, measured[child].chars) for child in children if (shape := build(child))]
@@ -175,31 +180,31 @@ def _select(body: Element, measured: dict[Element, Density]) -> set[Element]:
     if not core:
         return set()
     path = list(_path_up(core))
-    threshold = min(measured[element].density for element in path)
+    threshold = _SHARE_OF_PATH_DENSITY * min(measured[element].density for element in path)
     least_sum = _MIN_SHARE_OF_CORE * measured[core].child_sum
 
     # Where the page encloses the core in an article element, that completes it, short parts included.
     article = next((element for element in path if element.is_article), None)
-    selected, waiting, on_path = {article or core}, [body], set(path)
-    while waiting:
-        element = waiting.pop()
-        if element in selected:
-            continue
-        for child in element.children:
-            if isinstance(child, str) or measured[child].is_dropped:
-                continue
-            own = measured[child]
-            if child in on_path:
-                waiting.append(child)
-            elif article and not own.holds_article:
+    selected = {article or core}
+    for inner, outer in pairwise(_path_up(article or core)):
+        for part in outer.children:
+            if isinstance(part, str) or part is inner or article and not measured[part].holds_article:
                 continue
-            elif child.tag in _TEXT_BLOCKS and element is not body or child.tag == "h1" and own.density > 0:
-                selected.add(child)
-            elif own.density >= threshold and measured[own.peak or child].child_sum >= least_sum:
-                selected.add(child if own.link_chars == 0 or child.is_article else own.peak or child)
+            own = measured[part]
+            if not article and _continues(part, inner):
+                selected.add(part)
+            elif own.density >= threshold and measured[own.peak or part].child_sum >= least_sum:
+                selected.add(part if own.link_chars == 0 or part.is_article else own.peak or part)
     return selected
 
 
+def _continues(part: Element, beside: Element) -> bool:
+    """Whether an element goes on with the text of its sibling: as its title, as running text or as a like section."""
+    is_alike = (part.tag, part.style_class) == (beside.tag, beside.style_class)
+    is_section = is_alike and (part.tag == "section" or bool(part.style_class))
+    return part.tag == "h1" or is_section or part.tag in _TEXT_BLOCKS and part.parent.tag != "body"
+
+
 def _blocks(body: Element, selected: set[Element], measured: dict[Element, Density]) -> Iterator[str]:
     """The text of the selected subtrees in page order, cut wherever a block begins or ends."""
     parts, waiting = [], [(body, False)]
@@ -219,6 +224,6 @@ def _blocks(body: Element, selected: set[Element], measured: dict[Element, Densi
 
 
 def _is_menu(element: Element, own: Density) -> bool:
-    """Whether a container holds several links and next to no other text."""
+    """Whether a container holds several links and no other text."""
     is_running_text = element.tag in INLINE or element.tag in _HEADINGS or element.tag in ("p", "li", "td", "tr")
-    return not is_running_text and own.link_tags >= 2 and own.peak is None and own.chars == own.link_chars
+    return not is_running_text and own.link_tags >= 2 and own.chars == own.link_chars

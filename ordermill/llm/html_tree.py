@@ -50,6 +50,7 @@ class Element:
     tag: str
     parent: "Element | None" = field(default=None, repr=False)
     children: list["Element | str"] = field(default_factory=list, repr=False)
+    style_class: str | None = None
     is_article: bool = False
     is_furniture: bool = False
     is_comment: bool = False
@@ -122,6 +123,7 @@ class _TreeBuilder(HTMLParser):
                 words |= named & (_FURNITURE_WORDS | _COMMENT_WORDS)
             if named & _ARTICLE_WORDS:
                 words.discard("header")
+            element.style_class = attributes.get("class")
             element.in_link |= element.tag == "a" and "href" in attributes
             element.is_hidden |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         # The header of an article holds its title, unlike that of a site.

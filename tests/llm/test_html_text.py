@@ -32,6 +32,8 @@ LAYOUTS = {
     "line breaks": f"<ul>{LINKS}</ul><div>Title<br>{FIRST}<br><br>Short.<hr>{SECOND}</div>",
     "teasers": f"<article>{STORY}</article><div><article><a href=/>Next</a><p>{ASIDE}</p></article></div>",
     "unmarked comments": f"<div>{STORY}</div><div>{f'<div><b>Jo, 2 May</b><p>{THIRD}</p></div>' * 9}</div>",
+    "short starts": f"<h1></h1><div><div><p><b>Title</b><p>{FIRST}</div><div><p>Short.<p>{SECOND}</div></div>",
+    "like parts": f"<div class=a>Title</div><div class=a><p>{FIRST}<p>Short.<p>{SECOND}</div><div>{ASIDE}</div>",
     "misleading classes": f"<div class=sidebar-left><article class='post has-comments'>{STORY}</article></div>",
     "bare": STORY,
 }
