@@ -67,6 +67,7 @@ def replace_keys(
         warehouse.replace_partitions(table, fit_to_table(warehouse, table, rebuild()), interrupted)
 
     fresh = materialize(fit_to_table(warehouse, table, fresh))
+    warehouse.admit_columns(table, fresh.schema)
     partitioning = warehouse.partitioning(table)
     place = F.expr(partitioning.expression).alias("place")
     in_ranges = F.expr(f"{partitioning.column} div {partitioning.folders_per_range}").isin(

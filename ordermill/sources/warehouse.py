@@ -115,7 +115,7 @@ class Warehouse:
             self._define(name, rows.schema, BY_BATCH)
         if self.partitioning(name) != BY_BATCH:
             raise ValueError(f"Table {name} is not stored in batches.")
-        self._admit_columns(name, rows.schema)
+        self.admit_columns(name, rows.schema)
         if batch_no is None:
             batch_no = max(self.partitions(name), default=-1) + 1
         folder = self._partition_path(name, BY_BATCH, batch_no)
@@ -143,7 +143,7 @@ class Warehouse:
         partitioning = self.partitioning(name)
         if partitioning in (None, BY_BATCH):
             raise ValueError(f"Table {name} is not partitioned by its content.")
-        self._admit_columns(name, rows.schema)
+        self.admit_columns(name, rows.schema)
         still_open = sorted(set(self.interrupted_partitions(name)) - set(partitions))
         self._write_note(name, _REPLACING_FILE, [*still_open, *partitions])
 
@@ -165,6 +165,19 @@ class Warehouse:
         """Partitions whose replacement was stopped, and which may be old, new or absent."""
         return self._read_note(name, _REPLACING_FILE) or []
 
+    def admit_columns(self, name: str, incoming: StructType) -> None:
+        """Add new columns to the table, null in its older rows; refuse a change of type."""
+        schema, partitioning = self._definition(name)
+        known = {field.name.lower(): field.dataType.simpleString() for field in schema}
+        for field in incoming:
+            offered = field.dataType.simpleString()
+            stored = known.get(field.name.lower(), offered)
+            if stored != offered:
+                raise TypeError(f"Column {field.name} of {name} is {stored}, not {offered}.")
+        added = [field for field in incoming if field.name.lower() not in known]
+        if added:
+            self._define(name, StructType([*schema, *added]), partitioning)
+
     def _is_vacant(self, name: str) -> bool:
         """Whether neither a table nor anybody else's files lie under this name."""
         folder = self.path(name)
@@ -196,22 +209,9 @@ class Warehouse:
         if partitioning == BY_BATCH:
             self.write_batch(name, rows)
         else:
-            self._admit_columns(name, rows.schema)
+            self.admit_columns(name, rows.schema)
             _writer(rows, partitioning).mode("append").parquet(self.path(name))
 
-    def _admit_columns(self, name: str, incoming: StructType) -> None:
-        """Add new columns to the table, null in its older rows; refuse a change of type."""
-        schema, partitioning = self._definition(name)
-        known = {field.name.lower(): field.dataType.simpleString() for field in schema}
-        for field in incoming:
-            offered = field.dataType.simpleString()
-            stored = known.get(field.name.lower(), offered)
-            if stored != offered:
-                raise TypeError(f"Column {field.name} of {name} is {stored}, not {offered}.")
-        added = [field for field in incoming if field.name.lower() not in known]
-        if added:
-            self._define(name, StructType([*schema, *added]), partitioning)
-
     def _define(self, name: str, schema: StructType, partitioning: Partitioning | None) -> None:
         note = {"schema": schema.jsonValue(), "partitioning": partitioning and asdict(partitioning)}
         self._write_note(name, _DEFINITION_FILE, note)
