@@ -50,7 +50,8 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     pinned = spark.newSession()
     pinned.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
     for name, value in spark.conf.getAll.items() - pinned.conf.getAll.items():
-        pinned.conf.set(name, value)
+        if spark.conf.isModifiable(name) or not name.startswith("spark."):
+            pinned.conf.set(name, value)
     lines = pinned.read.text(path, lineSep="\n").select(
         "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id(), "value"
     )
