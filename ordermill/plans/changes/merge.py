@@ -23,7 +23,7 @@ from ordermill.operators.versions import apply_changes
 from ordermill.plans.refresh.full import export_reports
 from ordermill.plans.refresh.tables import YEAR_DIGITS, write_order_table, write_product_table
 from ordermill.session import run_together
-from ordermill.sources.scratch import materialize, materialize_together
+from ordermill.sources.scratch import materialize, materialize_together, short_lived_steps
 from ordermill.sources.warehouse import Warehouse
 
 
@@ -95,7 +95,8 @@ def upsert_publish_product(
     data, warehouse = SalesData(spark, data_dir), Warehouse(spark, output_dir)
     if not warehouse.exists(PRODUCT_TABLE):
         write_product_table(warehouse, data.stored(PRODUCTS))
-    merge_product_changes(warehouse, data.stored(PRODUCTS), data.changes(PRODUCTS))
+    with short_lived_steps(spark):
+        merge_product_changes(warehouse, data.stored(PRODUCTS), data.changes(PRODUCTS))
     return warehouse.read(PRODUCT_TABLE)
 
 
@@ -106,9 +107,10 @@ def merge_publish_orders(
     data, warehouse = SalesData(spark, data_dir), Warehouse(spark, output_dir)
     if not warehouse.exists(ORDER_TABLE):
         write_order_table(warehouse, data.stored(LINES), data.stored(HEADERS))
-    merge_order_changes(
-        warehouse, data.stored(LINES), data.stored(HEADERS), data.changes(LINES), data.changes(HEADERS)
-    )
+    with short_lived_steps(spark):
+        merge_order_changes(
+            warehouse, data.stored(LINES), data.stored(HEADERS), data.changes(LINES), data.changes(HEADERS)
+        )
     return warehouse.read(ORDER_TABLE)
 
 
@@ -130,7 +132,8 @@ def reload_order_year(
     data, warehouse = SalesData(spark, data_dir), Warehouse(spark, output_dir)
     if not warehouse.exists(ORDER_TABLE):
         write_order_table(warehouse, data.stored(LINES), data.stored(HEADERS))
-    reload_year(warehouse, data.corrected(LINES), data.corrected(HEADERS), year)
+    with short_lived_steps(spark):
+        reload_year(warehouse, data.corrected(LINES), data.corrected(HEADERS), year)
     return (
         warehouse.read(ORDER_TABLE)
         .groupBy(month_start("OrderDate").alias("order_month"))
