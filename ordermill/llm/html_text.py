@@ -9,7 +9,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import dropwhile, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -110,6 +110,8 @@ def _count(elements: list[Element]) -> dict[Element, Density]:
     }
     page_chars = sum(own.own_chars for own in measured.values())
     has_landmark = any(element.is_article or element.tag in ("main", "h1") for element in elements)
+    after_title = dropwhile(lambda element: element.tag != "h1", elements)
+    after_some_text = set(dropwhile(lambda element: element.tag != "p", after_title))
     for element in reversed(elements):
         own = measured[element]
         own.chars += own.own_chars
@@ -117,7 +119,7 @@ def _count(elements: list[Element]) -> dict[Element, Density]:
         own.holds_title |= element.tag == "h1"
         if element.is_furniture:
             own.is_dropped = not _wraps_article(element, own, own.chars / max(page_chars, 1), has_landmark)
-        elif has_landmark and own.tags >= 6 and not own.holds_title:
+        elif own.tags >= 6 and element in after_some_text and not own.holds_title:
             own.is_dropped = _is_thread(element, measured)
         if element.in_link or own.is_dropped:
             own.link_chars, own.link_tags = own.chars, own.tags
@@ -149,10 +151,10 @@ def _is_thread(element: Element, measured: dict[Element, Density]) -> bool:
 
     def build(post: Element) -> tuple[str, str] | None:
         parts = [part for part in post.children if isinstance(part, Element) and measured[part].chars]
-        if post.tag not in _POST_TAGS or len(parts) < 2:
+        if post.tag not in _POST_TAGS or len(parts) < 2 or any(part.tag in _HEADINGS for part in parts):
             return None
         first, second = parts[:2]
-        stands_out = first.tag not in (second.tag, *_HEADINGS) or measured[first].link_chars > 0
+        stands_out = first.tag != second.tag or measured[first].link_chars > 0
         return (first.tag, second.tag) if stands_out and measured[first].chars <= _MAX_BYLINE_CHARS else None
 
     children = [child for child in element.children if isinstance(child, Element)]

@@ -65,6 +65,16 @@ def test_odd_pages(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    ("opening", "part"),
+    [("<h1>Title</h1>", "<li><em>Why?</em><p>{}"), ("<h1></h1><p>Title", "<li><h2>Why<a href=#>?</a></h2><p>{}")],
+    ids=["questions", "linked headings"],
+)
+def test_repeated_parts_of_an_article_are_no_comments(opening, part):
+    page = f"<div>{opening}<ol>{part.format(FIRST)}{part.format(SECOND)}</ol></div>"
+    assert main_text(page) == f"Title\nWhy?\n{FIRST}\nWhy?\n{SECOND}"
+
+
 def test_a_long_page_is_read_whole():
     lines = [f"Line {number}." for number in range(30_000)]
     assert main_text("<div><p>" + "<p>".join(lines)) == "\n".join(lines)
