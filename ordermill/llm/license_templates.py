@@ -53,6 +53,18 @@ _CREATIVE_COMMONS_NAMES = tuple(
     for name, terms in ((f"CC {short} {version}", f"CC {short}"), (f"a Creative Commons {full} {version}", full))
 )
 
+# The titles with which the full texts of long licences open, and their key words.
+_TITLES = (
+    ("Apache-2.0", "Apache License Version 2.0, January 2004", "Apache 2004"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991", "2 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007", "3 June 2007"),
+    ("LGPL-2.0", "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991", "Library 1991"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999", "Lesser 1999"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007", "Lesser 2007"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007", "Affero 2007"),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal", "CC0"),
+)
+
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including
@@ -156,7 +168,7 @@ COMMON_TEMPLATES = (
         for name, kind, version in _GNU_KINDS
     ),
     *(
-        Template(name, f"{lead_in} {citation}", key_words)
+        Template(name, f"{lead_in} {citation}", f"under {key_words}")
         for name, citation, key_words in _NAMES + _CREATIVE_COMMONS_NAMES
         for lead_in in _LEAD_INS
     ),
@@ -164,5 +176,6 @@ COMMON_TEMPLATES = (
         Template(name, f"SPDX-License-Identifier: {name}", f"SPDX {name}")
         for name in dict.fromkeys(name for name, *_ in _NAMES + _CREATIVE_COMMONS_NAMES)
     ),
+    *(Template(*title) for title in _TITLES),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved", "all rights reserved"),
 )

@@ -52,9 +52,10 @@ def test_several_and_repeated_notices_are_all_reported():
         "Licensed under the Acme License, Version 2.0.",
         "Licensed under the Apache License, Version 1.1.",
         "She studied at MIT under the new licence and all her rights were reserved.",
+        "Some people prefer the GNU General Public License, version 3.",
         Writer(3).prose(5000),
     ],
-    ids=range(5),
+    ids=range(6),
 )
 def test_other_text_is_left_alone(text):
     assert scan(text) == []
