@@ -25,7 +25,7 @@ TOKEN_ID = np.dtype("<u4")
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # A lone surrogate occurs in no text, so it can end each text of a batch that is encoded as one stream.
 _TEXT_END, _TEXT_END_ID = "\ud800", np.iinfo(TOKEN_ID).max
-_CHUNK = 1 << 22
+_CHUNK = 1 << 19
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
