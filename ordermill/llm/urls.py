@@ -68,7 +68,7 @@ def train_url_model(
     *,
     n_buckets: int = 1 << 15,
     steps: int = 12,
-    rate: float = 0.25,
+    rate: float = 0.1,
     l2: float = 0.5,
     url_col: str = "url",
     label_col: str = "label",
