@@ -8,8 +8,10 @@ returns at most one link for each of them:
    pooled into one neighbourhood, so that documents that agree in many bands meet only once.
 3. A neighbourhood that fits a tile is settled there. A larger one, a crowd, is laid out as a chain of
    overlapping tiles, which joins a family of near copies of any size in linear work.
-4. Members of a crowd that are still apart meet in further tiles, unless a count of the shingles that
-   they share with nobody proves that they cannot link. That disposes of crowds around a common passage.
+4. A count of the shingles that they share with nobody rules out most members of a crowd that are still
+   apart. That disposes of crowds around a common passage.
+5. The others meet their crowd's most typical member, which gathers the variants of one original even if
+   they are far from each other. Only those that are apart even then meet all the rest, tile by tile.
 """
 
 import math
@@ -151,7 +153,7 @@ def _elements(sets: Ragged) -> dict:
 
 def _link_originals(originals: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``(node, component)`` for each of the distinct sets that is linked with one of a smaller id."""
-    blocked = materialize(_in_blocks(materialize(_neighbourhoods(originals, similarity)), ["hub"], similarity))
+    blocked = materialize(_in_blocks(_neighbourhoods(originals, similarity), ["hub"], similarity))
     # A tile holds the block of its own number and the next one.
     tiles = F.array_distinct(F.expr("array(greatest(block - 1, 0), greatest(least(block, n_blocks - 2), 0))"))
     # A document has at most two seats per band. It gets them before its set is made, which then moves only once.
@@ -161,22 +163,25 @@ def _link_originals(originals: DataFrame, texts: DataFrame, similarity: Similari
     sets = materialize(_sketch(candidates, similarity, "shingles array<long>", _elements))
 
     seated = sets.select("*", F.inline("seats"), F.col("id").alias("component"), F.lit(True).alias("probes"))
-    components = connected_components(materialize(_link_in_tiles(seated.drop("seats"), similarity)))
+    components = connected_components(_link_in_tiles(seated.drop("seats"), similarity))
     return _settle_crowds(blocked.where("n_blocks > 2"), components, sets.drop("seats"), similarity)
 
 
 def _settle_crowds(members: DataFrame, components: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The components once the links are added that the chains of tiles may have missed."""
-    crowds = lookup_join(members, components.toDF("id", "component"), "id")
-    crowds = materialize(crowds.select("hub", "id", "size", F.coalesce("component", "id").alias("component")))
-    if crowds.isEmpty():
+    owners = lookup_join(members.select("id"), components.toDF("id", "component"), "id")
+    owners = materialize(owners.select("id", F.coalesce("component", "id").alias("component")).distinct())
+    if owners.isEmpty():
         return components
-    sets = materialize(KeySet(crowds, "id").select(sets))
-    seats = _remaining_seats(materialize(_able_to_link(crowds, sets, similarity)), similarity)
-    late_links = materialize(_link_in_tiles(skew_join(seats, sets, "id"), similarity))
-    if late_links.isEmpty():
-        return components
-    return connected_components(components.toDF("a", "b").union(late_links))
+    sets = materialize(sets.join(owners, "id"))
+
+    def link(seats: DataFrame) -> DataFrame:
+        return materialize(_link_in_tiles(skew_join(seats, sets.drop("component"), "id"), similarity))
+
+    hopeful = materialize(_able_to_link(members, sets, similarity))
+    to_centres = link(_seats_around_centres(hopeful))
+    links = to_centres.union(link(_remaining_seats(materialize(_regrouped(hopeful, to_centres)), similarity)))
+    return components if links.isEmpty() else connected_components(links.union(components))
 
 
 def _neighbourhoods(originals: DataFrame, similarity: Similarity) -> DataFrame:
@@ -196,21 +201,34 @@ def _in_blocks(members: DataFrame, keys: list[str], similarity: Similarity) -> D
     return skew_join(members, counts, keys).withColumn("block", F.pmod(F.xxhash64("hub", "id"), F.col("n_blocks")))
 
 
-def _able_to_link(crowds: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of crowds that may still link with another component.
+def _able_to_link(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of crowds that may still link with another component, each with its crowd's ``centre``.
 
     Shingles that only one component holds add to the union with any outsider and never to the
-    intersection. So a member's other shingles must reach the threshold against its own size plus the
-    fewest such private shingles that any member of the crowd has.
+    intersection. The centre is the member with the fewest such private shingles, and any member's
+    other shingles must reach the threshold against its own size plus the centre's private ones.
     """
-    owners = crowds.select("id", "component").distinct()
-    held = sets.join(owners, "id").select("id", "component", F.explode("shingles").alias("shingle"))
+    held = sets.select("id", "component", F.explode("shingles").alias("shingle"))
     spread = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_shared"))
-    shared = skew_join(held, spread.where("is_shared").select("shingle"), "shingle", "left_semi")
-    counted = materialize(crowds.join(shared.groupBy("id").agg(F.count("*").alias("shared")), "id"))
-    fewest = counted.groupBy("hub").agg(F.min(F.col("size") - F.col("shared")).alias("private"))
-    can_reach = similarity.is_reached(F.col("shared"), F.col("size") + F.col("private"))
-    return skew_join(counted, fewest, "hub").where(can_reach).select(*crowds.columns)
+    shared = skew_join(held, materialize(spread.where("is_shared").select("shingle")), "shingle", "left_semi")
+    counted = materialize(members.join(shared.groupBy("id", "component").agg(F.count("*").alias("shared")), "id"))
+    centres = counted.groupBy("hub").agg(F.expr("min(struct(size - shared AS private, id, component)) AS centre"))
+    can_reach = similarity.is_reached(F.col("shared"), F.col("size") + F.col("centre.private"))
+    return skew_join(counted, centres, "hub").where(can_reach)
+
+
+def _seats_around_centres(crowds: DataFrame) -> DataFrame:
+    """Tiles in which the centre of a crowd probes each of its blocks."""
+    centres = crowds.selectExpr("hub", "block", "centre.id", "centre.component", "true").distinct()
+    return crowds.selectExpr("hub", "block AS tile", "id", "component", "false AS probes").union(centres)
+
+
+def _regrouped(crowds: DataFrame, to_centres: DataFrame) -> DataFrame:
+    """Give each component that reached centres the name of the one that most others reached too."""
+    weighed = skew_join(to_centres, to_centres.groupBy("b").count(), "b")
+    moves = weighed.groupBy(F.col("a").alias("component")).agg(F.max(F.struct("count", "b"))["b"].alias("joined"))
+    moved = lookup_join(crowds, moves, "component")
+    return moved.select("hub", "id", "size", F.coalesce("joined", "component").alias("component"))
 
 
 def _remaining_seats(crowds: DataFrame, similarity: Similarity) -> DataFrame:
@@ -223,7 +241,7 @@ def _remaining_seats(crowds: DataFrame, similarity: Similarity) -> DataFrame:
     largest = sizes.groupBy("hub").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
     sided = skew_join(crowds, largest, "hub").withColumn("is_stray", F.col("component") != F.col("largest"))
     number = F.when(F.col("is_stray"), F.col("block")).otherwise(-1 - F.col("block"))
-    blocked = materialize(_in_blocks(materialize(sided), ["hub", "is_stray"], similarity).withColumn("block", number))
+    blocked = materialize(_in_blocks(sided, ["hub", "is_stray"], similarity).withColumn("block", number))
     extents = blocked.groupBy("hub").agg(F.min("block").alias("first"), F.max("block").alias("last"))
     partners = F.sequence(F.when(F.col("is_stray"), F.col("first")).otherwise(0), F.col("last"))
     seats = skew_join(blocked, extents.where("last >= 0"), "hub").withColumn("partner", F.explode(partners))
@@ -233,23 +251,23 @@ def _remaining_seats(crowds: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _link_in_tiles(seated: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links ``(a, b)`` that join the components of the sets seated in each ``(hub, tile)``."""
+    """``(a, b)`` for each component ``a`` that joins ``b`` among the sets seated in a ``(hub, tile)``."""
 
     def link(tile: pa.Table) -> pa.Table:
         before, after = tile["component"].to_numpy(), _join_components(tile, similarity)
-        return pa.table({"a": before[before != after], "b": after[before != after]})
+        return pa.table({"a": before, "b": after}).filter(before != after)
 
     return seated.groupBy("hub", "tile").applyInArrow(link, "a long, b long")
 
 
 def _join_components(tile: pa.Table, similarity: Similarity) -> np.ndarray:
-    """Each document's component once those that probe have met all that are not yet joined with them."""
+    """Each document's component once those that probe have met all others. It is the least of its probers'."""
     components, sizes = tile["component"].to_numpy().copy(), tile["size"].to_numpy()
     registers = np.frombuffer(b"".join(tile["registers"].to_pylist()), set_sketch.REGISTER).reshape(len(tile), -1)
     elements, codes = np.unique(pc.list_flatten(tile["shingles"]).to_numpy(), return_inverse=True)
     sets, holder = Ragged.of_sizes(codes, sizes), np.full(len(elements), -1)
-    waiting = np.ones(len(tile), bool)
-    for row in np.flatnonzero(tile["probes"].to_numpy()):
+    probes, waiting = tile["probes"].to_numpy(), np.ones(len(tile), bool)
+    for row in np.flatnonzero(probes):
         waiting[row] = False
         others = np.flatnonzero(waiting & (components != components[row]))
         agree = (registers[others] == registers[row]).reshape(-1, similarity.n_bands, similarity.band_registers)
@@ -264,5 +282,5 @@ def _join_components(tile: pa.Table, similarity: Similarity) -> np.ndarray:
         linked = others[similarity.is_reached(common, sizes[row] + sizes[others] - common)]
         if len(linked):
             joined = np.isin(components, components[np.append(linked, row)])
-            components[joined] = components[joined].min()
+            components[joined] = components[joined & probes].min()
     return components

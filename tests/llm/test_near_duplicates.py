@@ -76,20 +76,27 @@ def test_families_chains_and_shared_passages_equal_brute_force(spark, like_a_clu
     assert_same_rows(found, brute_force_groups(dict(enumerate(texts))))
 
 
-def test_a_hot_family_and_a_hot_passage_are_never_compared_pair_by_pair(spark, monkeypatch):
-    writer, seat_counts, link_in_tiles = Writer(2), [], near_duplicates._link_in_tiles
-    family, passage = writer.prose(300), writer.prose(100)
-    texts = [writer.edited(family, 1) for _ in range(600)] + [f"{passage} {writer.prose(20)}" for _ in range(600)]
+def test_hot_families_and_a_hot_passage_are_never_compared_pair_by_pair(spark, monkeypatch):
+    writer, fullest_tiles, link_in_tiles = Writer(2), [], near_duplicates._link_in_tiles
+    close, loose, passage = writer.prose(300), writer.prose(300), writer.prose(100)
+    texts = [
+        *(writer.edited(close, 1) for _ in range(600)),
+        # These are all near their original, which comes last, but not near one another.
+        *(writer.edited(loose, 8) for _ in range(599)),
+        loose,
+        *(f"{passage} {writer.prose(20)}" for _ in range(600)),
+    ]
 
     def counting(seats, *others):
-        seat_counts.append(seats.groupBy("hub", "tile").count().groupBy().max("count").first()[0])
+        fullest_tiles.append(seats.groupBy("hub", "tile").count().groupBy().max("count").first()[0])
         return link_in_tiles(seats, *others)
 
     monkeypatch.setattr(near_duplicates, "_link_in_tiles", counting)
+    monkeypatch.setattr(near_duplicates, "MAX_BROADCAST_MEMBERS", 0)
     found = near_duplicate_groups(documents(spark, texts), Similarity(block_documents=32))
-    assert sorted(row.doc_id for row in found.where("kept").collect()) == [0, *range(600, 1200)]
-    fullest_first_tile, fullest_late_tile = seat_counts
-    assert fullest_first_tile < 100 and fullest_late_tile is None
+    assert sorted(row.doc_id for row in found.where("kept").collect()) == [0, 600, *range(1200, 1800)]
+    in_chains, around_centres, for_the_rest = fullest_tiles
+    assert in_chains < 100 and around_centres < 60 and for_the_rest is None
 
 
 def test_the_bands_follow_from_the_threshold():
