@@ -53,7 +53,7 @@ class Similarity:
     shingle_words: int = 5
     band_registers: int = 4
     miss_chance: float = 1e-6
-    block_documents: int = 256
+    block_documents: int = 128
     block_shingles: int = 1_000_000
 
     def __post_init__(self) -> None:
