@@ -26,6 +26,7 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # A lone surrogate occurs in no text, so it can end each text of a batch that is encoded as one stream.
 _TEXT_END, _TEXT_END_ID = "\ud800", np.iinfo(TOKEN_ID).max
 _CHUNK = 1 << 19
+_ENCODED, _DECODED = "n_tokens long, token_ids binary", "decoded string"
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
@@ -36,12 +37,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, text_col: str = "text")
     through in chunks, with the same result. Among merges of equal rank the leftmost comes first.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def encode_batch(texts: pa.Array) -> dict:
-        ids = encode_texts(texts.to_numpy(zero_copy_only=False), shared.value)
-        return {"n_tokens": ids.sizes, "token_ids": [run.tobytes() for run in ids]}
-
-    return with_computed(documents, text_or_empty(text_col), encode_batch, "n_tokens long, token_ids binary")
+    return with_computed(documents, text_or_empty(text_col), lambda texts: _encoded(texts, shared.value), _ENCODED)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") -> DataFrame:
@@ -51,15 +47,19 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids")
     Null ids give the empty text.
     """
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    ids = F.coalesce(column(ids_col), F.lit(b""))
+    return with_computed(rows, ids, lambda batch: _decoded(as_bytes(batch), shared.value), _DECODED)
 
-    def decode_one(packed: bytes) -> str:
-        ids, decoder = np.frombuffer(packed, TOKEN_ID), Decoder(shared.value)
-        return "".join(decoder.feed(ids[at : at + _CHUNK]) for at in range(0, len(ids), _CHUNK)) + decoder.finish()
 
-    def decode_batch(batch: pa.Array) -> dict:
-        return {"decoded": [decode_one(packed) for packed in as_bytes(batch)]}
+def round_trip(documents: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker per task instead of two."""
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def both(texts: pa.Array) -> dict:
+        encoded = _encoded(texts, shared.value)
+        return encoded | _decoded(encoded["token_ids"], shared.value)
 
-    return with_computed(rows, F.coalesce(column(ids_col), F.lit(b"")), decode_batch, "decoded string")
+    return with_computed(documents, text_or_empty(text_col), both, f"{_ENCODED}, {_DECODED}")
 
 
 def encode_texts(texts: Iterable[str], vocabulary: Vocabulary) -> Ragged:
@@ -167,6 +167,19 @@ class Decoder:
         return self._characters.decode(b"", final=True)
 
 
+def _encoded(texts: pa.Array, vocabulary: Vocabulary) -> dict:
+    ids = encode_texts(texts.to_numpy(zero_copy_only=False), vocabulary)
+    return {"n_tokens": ids.sizes, "token_ids": [run.tobytes() for run in ids]}
+
+
+def _decoded(packed_ids: Iterable[bytes], vocabulary: Vocabulary) -> dict:
+    def decode_one(packed: bytes) -> str:
+        ids, decoder = np.frombuffer(packed, TOKEN_ID), Decoder(vocabulary)
+        return "".join(decoder.feed(ids[at : at + _CHUNK]) for at in range(0, len(ids), _CHUNK)) + decoder.finish()
+
+    return {"decoded": [decode_one(packed) for packed in packed_ids]}
+
+
 def _encode_pieces(pieces: Ragged, special_rows: np.ndarray, special_ids: list[int], vocabulary: Vocabulary) -> Ragged:
     """The ids of each piece; those in ``special_rows`` get one given id."""
     buffers = [None, pa.py_buffer(pieces.offsets), pa.py_buffer(pieces.values)]

@@ -153,7 +153,7 @@ def judge_urls(pages: DataFrame, url_labels: DataFrame) -> DataFrame:
 def tokenize(documents: DataFrame, tokenizer_file: str = "") -> DataFrame:
     """Encode and decode each document: ``doc_id``, ``n_tokens``, both checksums and the packed ``token_ids``."""
     vocabulary = Vocabulary.from_file(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    return bpe.decode(bpe.encode(documents, vocabulary), vocabulary).select(
+    return bpe.round_trip(documents, vocabulary).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
