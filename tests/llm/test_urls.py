@@ -4,7 +4,8 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.llm.jobs import URL_RULES, URL_RULES_SQL, read_table
+from ordermill import cli
+from ordermill.llm.jobs import JOBS, URL_RULES, URL_RULES_SQL, read_table
 from ordermill.llm.urls import Rule, UrlModel, filter_urls, train_url_model, url_parts
 from tests.llm.support import plan_of, sql_rows
 from tests.support import assert_same_rows, frame, tuples
@@ -92,3 +93,12 @@ def test_a_score_is_the_logistic_of_the_weights_of_the_distinct_grams(spark, mod
 def test_without_labels_every_url_scores_a_half(spark):
     model = train_url_model(frame(spark, "url string, label int", [(None, 1), ("http://a/", None)]), steps=1)
     assert tuples(filter_urls(pages(spark, ["http://a/"]), model).select("score")) == [(0.5,)]
+
+
+def test_the_job_learns_from_the_table_of_its_folder(spark, labelled, tmp_path):
+    labelled.write.parquet(str(tmp_path / "url_labels.parquet"))
+    urls = ["https://casino-poker.test/", "https://garden-museum.test/", "https://casino.org/fr/"]
+    frame(spark, "page_id long, url string", enumerate(urls)).write.parquet(str(tmp_path / "pages.parquet"))
+    cli.main(["url_verdicts", str(tmp_path), "--save", str(tmp_path / "out")], JOBS)
+    verdicts = spark.read.parquet(str(tmp_path / "out")).select("page_id", "rule", "verdict")
+    assert_same_rows(verdicts, [(0, None, "block"), (1, None, "allow"), (2, "org/fr/", "allow")])
