@@ -58,7 +58,7 @@ TITLES = "Mr Mrs Ms Miss Mx Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Sr
 
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 # Scripts without spaces put numbers right beside letters, so only ASCII neighbours hide a number.
-_NUMBER_START, _NUMBER_END = r"(?<![A-Za-z0-9])(?<![0-9][.,-])", r"(?![A-Za-z0-9]|[.,-][0-9])"
+_NUMBER_START, _NUMBER_END = r"(?<![A-Za-z0-9])(?<![0-9][.-])", r"(?![A-Za-z0-9]|[.-][0-9])"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 _MAILBOX = r"[\p{Ll}\p{Lu}\p{N}._%+-]"
@@ -69,7 +69,7 @@ _NAME = rf"(?!{_TITLE}{_END})(?:\p{{Lu}}['’]|Ma?c)?\p{{Lu}}\p{{Ll}}{{1,30}}"
 # Each kind of entity that its form gives away, with what may not stand before and after it.
 _FORMS = {
     "email": (f"(?<!{_MAILBOX})", f"{_MAILBOX}++@{_DOMAIN}", ""),
-    "ipv4": (_NUMBER_START, rf"{_OCTET}(?:\.{_OCTET}){{3}}", r"(?![A-Za-z0-9]|\.[0-9])"),
+    "ipv4": (r"(?<![A-Za-z0-9])(?<![0-9]\.)", rf"{_OCTET}(?:\.{_OCTET}){{3}}", r"(?![A-Za-z0-9]|\.[0-9])"),
     "ipv6": (
         "(?<![A-Za-z0-9:])",
         rf"(?:{_HEXTET}:){{2}}(?:(?:{_HEXTET}:){{5}}{_HEXTET}|(?:{_HEXTET}:){{0,4}}(?::{_HEXTET}){{1,5}})",
@@ -104,7 +104,7 @@ _ANY_GIVEN_NAME = "|".join(name for names in GIVEN_NAMES for name in names)
 
 # Both patterns open with a cheap test that rules out nearly every place in ordinary prose. A formed
 # entity starts a word that soon has a digit, "@" or ":", and a name has two capitalised words.
-FORMED_ENTITY = rf"(?<![a-zA-Z0-9])(?=[A-῿!-/]{{0,64}}+[0-@]|A[KS]IA)(?:{_ANY_FORM})"
+FORMED_ENTITY = rf"(?<![a-zA-Z0-9])(?=[A-\u1FFF!-/]{{0,64}}+[0-@]|A[KS]IA)(?:{_ANY_FORM})"
 _PERSON = (
     rf"(?=\p{{Lu}}\p{{Ll}}++\.?[ -]\p{{Lu}}){_START}(?:{_TITLE}\.? |(?=(?:{_ANY_GIVEN_NAME})[ -]{_NAME}))"
     rf"({_NAME}(?:[ -]{_NAME}){{0,2}}){_END}"
