@@ -7,7 +7,7 @@ returns at most one link for each of them:
 2. Those that agree in a band of registers form a bucket. Buckets with the same smallest member are
    pooled into one neighbourhood, so that documents that agree in many bands meet only once.
 3. A neighbourhood that fits a tile is settled there. A larger one, a crowd, is laid out as a chain of
-   overlapping tiles, which joins a family of near copies of any size in linear work.
+   overlapping tiles in which a few members probe the others. That joins close copies in any number.
 4. A count of the shingles that they share with nobody rules out most members of a crowd that are still
    apart. That disposes of crowds around a common passage.
 5. The others meet their crowd's most typical member, which gathers the variants of one original even if
@@ -38,6 +38,8 @@ from ordermill.sources.scratch import materialize, materialize_only
 
 MAX_BROADCAST_MEMBERS = 500_000
 
+_PROBERS_PER_BLOCK = 6
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -156,13 +158,14 @@ def _link_originals(originals: DataFrame, texts: DataFrame, similarity: Similari
     blocked = materialize(_in_blocks(_neighbourhoods(originals, similarity), ["hub"], similarity))
     # A tile holds the block of its own number and the next one.
     tiles = F.array_distinct(F.expr("array(greatest(block - 1, 0), greatest(least(block, n_blocks - 2), 0))"))
+    is_chosen = F.pmod(F.hash("id"), F.lit(similarity.block_documents)) < _PROBERS_PER_BLOCK
+    seat = F.struct("hub", "tile", ((F.col("n_blocks") <= 2) | is_chosen).alias("probes"))
     # A document has at most two seats per band. It gets them before its set is made, which then moves only once.
-    seating = blocked.withColumn("tile", F.explode(tiles)).groupBy("id").agg(F.collect_list(F.struct("hub", "tile")))
-    seating = seating.toDF("id", "seats")
+    seating = blocked.withColumn("tile", F.explode(tiles)).groupBy("id").agg(F.collect_list(seat).alias("seats"))
     candidates = texts.join(F.broadcast(seating) if blocked.count() <= MAX_BROADCAST_MEMBERS else seating, "id")
     sets = materialize(_sketch(candidates, similarity, "shingles array<long>", _elements))
 
-    seated = sets.select("*", F.inline("seats"), F.col("id").alias("component"), F.lit(True).alias("probes"))
+    seated = sets.select("*", F.inline("seats"), F.col("id").alias("component"))
     components = connected_components(_link_in_tiles(seated.drop("seats"), similarity))
     return _settle_crowds(blocked.where("n_blocks > 2"), components, sets.drop("seats"), similarity)
 
