@@ -13,7 +13,7 @@ from ordermill.model.sales import SalesData
 from ordermill.operators.joins import fan_out_join, lookup_join
 from ordermill.operators.key_set import KeySet
 from ordermill.operators.running import scan_groups
-from ordermill.plans.baskets.recommendations import nearest_companions
+from ordermill.plans.baskets.recommendations import companion_rules, find_bundles
 from ordermill.plans.pricing.prices import elasticities
 from ordermill.plans.quality.lines import line_problems
 from ordermill.plans.revenue.colors import color_totals
@@ -100,8 +100,10 @@ def test_lines_are_not_joined_to_every_price_of_their_product(spark):
 
 def test_equal_large_orders_give_a_model_of_linear_size(spark):
     members = spark.range(30 * 5000).selectExpr("id div 5000 AS basket", "id % 5000 AS item")
-    companions = nearest_companions(members, 3, 32).groupBy("item").count()
-    assert tuples(companions.agg(F.count("*") > 4000, F.max("count"))) == [(True, 3)]
+    members = members.union(spark.range(3).selectExpr("id", "5000L")).withColumn("CustomerID", F.col("basket"))
+    bundles = find_bundles(members)
+    assert_same_rows(bundles.groupBy("item").count(), [(0, 5000), (5000, 1)])
+    assert_same_rows(companion_rules(members, bundles), [(0, 5000, 5000 * 571_429), (5000, 0, 2_500_000)])
 
 
 def test_versions_are_thinned_out_before_the_shuffle(spark, awkward_dir):
