@@ -73,7 +73,7 @@ def prepare_workers(spark: SparkSession) -> None:
     package = Path(ordermill.__file__).parent
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
+        for module in (*package.rglob("*.py"), *package.rglob("license_texts/*.txt")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     path = f"{scratch_folder(spark, 'code')}/ordermill-workers.zip"
     files.write_bytes(spark, path, content.getvalue())

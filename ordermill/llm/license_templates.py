@@ -1,6 +1,8 @@
 """The public wording of common licences and of the notices that invoke them, under their SPDX names."""
 
+import string
 from dataclasses import dataclass
+from importlib.resources import files
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,7 @@ _CREATIVE_COMMONS_NAMES = tuple(
     for name, terms in ((f"CC {short} {version}", f"CC {short}"), (f"a Creative Commons {full} {version}", full))
 )
 
-# The titles with which the full texts of long licences open, and their key words.
+# The titles of long licences, which also count as notices on their own, and their key words.
 _TITLES = (
     ("Apache-2.0", "Apache License Version 2.0, January 2004", "Apache 2004"),
     ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991", "2 1991"),
@@ -65,6 +67,19 @@ _TITLES = (
     ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal", "CC0"),
 )
 
+# The licences in license_texts/, the heading with which their terms begin, and their key words.
+# GPL-3.0 shares nearly all its terms with AGPL-3.0; its key word is from section 13, where they differ.
+_LONG_LICENSES = (
+    ("Apache-2.0", "TERMS AND CONDITIONS", ""),
+    ("GPL-2.0", "TERMS AND CONDITIONS", ""),
+    ("GPL-3.0", "TERMS AND CONDITIONS", "concerning"),
+    ("LGPL-2.0", "TERMS AND CONDITIONS", ""),
+    ("LGPL-2.1", "TERMS AND CONDITIONS", ""),
+    ("LGPL-3.0", "0. Additional Definitions", ""),
+    ("CC0-1.0", "1. Copyright and Related Rights", ""),
+)
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including
@@ -154,6 +169,14 @@ _GNU_KINDS = (
     ("AGPL-3.0", "Affero General", "3"),
 )
 
+
+def _long_templates(name: str, heading: str, key_words: str) -> list[Template]:
+    """A long licence as a whole, and its terms alone, as they are often copied without preamble and appendix."""
+    whole = (files(__package__) / "license_texts" / f"{name}.txt").read_text(encoding="utf-8")
+    terms = whole[whole.index(heading) :].partition(_END_OF_TERMS)[0]
+    return [Template(name, text.strip(string.whitespace + string.punctuation), key_words) for text in (whole, terms)]
+
+
 COMMON_TEMPLATES = (
     Template("MIT", _MIT),
     Template("ISC", _ISC),
@@ -177,5 +200,6 @@ COMMON_TEMPLATES = (
         for name in dict.fromkeys(name for name, *_ in _NAMES + _CREATIVE_COMMONS_NAMES)
     ),
     *(Template(*title) for title in _TITLES),
+    *(template for entry in _LONG_LICENSES for template in _long_templates(*entry)),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved", "all rights reserved"),
 )

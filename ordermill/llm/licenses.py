@@ -163,23 +163,28 @@ def winnow(words: Ragged, gram_words: int, window: int) -> tuple[np.ndarray, np.
 
 def align_in_band(template: Sequence[int], text: Sequence[int], low: int, high: int) -> Alignment:
     """Smith-Waterman over the cells whose text place less their template place is from ``low`` to ``high``."""
-    scores: dict[tuple[int, int], int] = {}
-    for own, word in enumerate(template):
-        for place in range(max(own + low, 0), min(own + high + 1, len(text))):
-            paired = scores.get((own - 1, place - 1), 0) + (_MATCH if word == text[place] else _MISMATCH)
-            best = max(paired, scores.get((own - 1, place), 0) + _GAP, scores.get((own, place - 1), 0) + _GAP)
-            if best > 0:
-                scores[own, place] = best
-
-    own, place = end = max(scores, key=scores.get, default=(-1, -1))
+    width, words = high - low + 1, np.array(text, np.uint64)
+    # Row ``own + 1`` holds the band of a template word from column 1 on. All around it are zeros.
+    scores = np.zeros((len(template) + 1, width + 2), np.int32)
+    gaps = _GAP * np.arange(width, dtype=np.int32)
+    for own in range(max(-high, 0), min(len(template), len(text) - low)):
+        first, end = max(own + low, 0), min(own + high + 1, len(text))
+        left, right = first - own - low + 1, end - own - low + 1
+        gains = np.where(words[first:end] == template[own], np.int32(_MATCH), np.int32(_MISMATCH))
+        best = np.maximum(np.maximum(scores[own, left:right] + gains, scores[own, left + 1 : right + 1] + _GAP), 0)
+        # Every skipped word of the text costs the same, so a running maximum settles all gaps in a row.
+        skips = gaps[: end - first]
+        scores[own + 1, left:right] = np.maximum.accumulate(best - skips) + skips
+
+    row, cell = end = divmod(int(scores.argmax()), width + 2)
     pairs = []
-    while score := scores.get((own, place)):
-        if score == scores.get((own - 1, place), 0) + _GAP:
-            own -= 1
-        elif score == scores.get((own, place - 1), 0) + _GAP:
-            place -= 1
+    while score := scores[row, cell]:
+        if score == scores[row - 1, cell + 1] + _GAP:
+            row, cell = row - 1, cell + 1
+        elif score == scores[row, cell - 1] + _GAP:
+            cell -= 1
         else:
-            if template[own] == text[place]:
-                pairs.append((own, place))
-            own, place = own - 1, place - 1
-    return Alignment(scores.get(end, 0), pairs[::-1])
+            row -= 1
+            if template[row] == text[place := row + low + cell - 1]:
+                pairs.append((row, place))
+    return Alignment(int(scores[end]), pairs[::-1])

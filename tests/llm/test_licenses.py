@@ -1,4 +1,5 @@
 import random
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,10 @@ def scan(text, index=INDEX):
     return [(match["license"], match["coverage"], text[match["start"] : match["end"]]) for match in matches]
 
 
+def whole_text(name):
+    return (files("ordermill.llm") / "license_texts" / f"{name}.txt").read_text(encoding="utf-8")
+
+
 def test_every_template_is_told_from_all_others():
     writer = Writer(1)
     for template in COMMON_TEMPLATES:
@@ -39,6 +44,24 @@ def test_a_licence_is_found_in_comments_with_edits_and_at_the_end_of_a_long_text
     assert scan(" ".join(words[:80])) == []
 
 
+@pytest.mark.parametrize("name", ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0"])
+def test_a_long_licence_is_measured_by_its_terms_and_found_without_its_title(name):
+    whole = whole_text(name)
+    assert scan(whole) == [(name, 1.0, whole.strip(" \n.!>"))]
+
+    words = whole.partition("END OF TERMS")[0].split()[20:]
+    del words[-400:-350]
+    ((found, coverage, span),) = scan(" ".join(words))
+    assert found == name and 0.7 < coverage < 1 and len(span.split()) > 0.95 * len(words)
+
+
+def test_terms_with_another_section_13_are_not_taken_for_the_gpl():
+    # Made up for the test: the Affero title over the terms that it shares with the GPL.
+    title, gpl = "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007", whole_text("GPL-3.0")
+    shared = gpl[gpl.index("TERMS AND") : gpl.index("13. Use")] + gpl[gpl.index("14. Revised") : gpl.index("END OF")]
+    assert [name for name, *_ in scan(f"{title} {shared}")] == ["AGPL-3.0"]
+
+
 def test_several_and_repeated_notices_are_all_reported():
     notices = ["Released under the MIT License", *["All rights reserved"] * 2, "licensed under CC BY 4.0"]
     assert [span for *_, span in scan(". ".join(notices))] == notices
