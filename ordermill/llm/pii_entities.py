@@ -107,7 +107,8 @@ _ANY_GIVEN_NAME = "|".join(name for names in GIVEN_NAMES for name in names)
 FORMED_ENTITY = rf"(?<![a-zA-Z0-9])(?=[A-\u1FFF!-/]{{0,64}}+[0-@]|A[KS]IA)(?:{_ANY_FORM})"
 _PERSON = (
     rf"(?=\p{{Lu}}\p{{Ll}}++\.?[ -]\p{{Lu}}){_START}(?:{_TITLE}\.? |(?=(?:{_ANY_GIVEN_NAME})[ -]{_NAME}))"
-    rf"({_NAME}(?:[ -]{_NAME}){{0,2}}){_END}"
+    # Possessive, so that a run of any length takes no stack in Java's matcher.
+    rf"({_NAME}{_END}(?:[ -]{_NAME}{_END})*+)"
 )
 
 
