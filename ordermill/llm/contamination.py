@@ -6,6 +6,7 @@ threshold is turned into a similarity for each partition. A text is cut into til
 partition's upper bound, at most twice any of its items. If the text holds a share ``t`` of an item's
 shingles, wherever they lie, each of the item's min-hashes is then also that of some tile with a
 chance of ``t / 3`` or more, however long the text is. One such collision makes a candidate.
+An item shorter than a shingle is looked up among all of a text's runs of as many words.
 """
 
 import math
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.columns import column
 from ordermill.llm.batches import helper_name, text_or_empty, with_computed
-from ordermill.llm.words import Postings, Ragged, mix, shingles, split_terms
+from ordermill.llm.words import Postings, Ragged, mix, ngrams, split_terms
 from ordermill.operators.joins import lookup_join
 from ordermill.sources.scratch import materialize
 
@@ -52,7 +53,13 @@ class ItemIndex:
     def __init__(self, ids: np.ndarray, texts: pa.Array, containment: Containment) -> None:
         self._containment = containment
         self._multipliers = mix(np.arange(1, containment.n_hashes + 1, dtype=np.uint64)) | 1
-        self._ids, self._sets = ids, self._shingles(texts).distinct()
+        words = split_terms(texts).hashes()
+        self._ids, self._sets = ids, ngrams(words, containment.shingle_words).distinct()
+        self._short_items = [
+            (width, items, Postings(ngrams(words.take(items), width).values))
+            for width in range(1, containment.shingle_words)
+            if len(items := np.flatnonzero(words.sizes == width))
+        ]
         bounds = 1 << np.frexp(self._sets.sizes)[1].astype(np.int64)
         self._partitions = []
         for bound in np.unique(bounds[self._sets.sizes > 0]):
@@ -63,7 +70,8 @@ class ItemIndex:
 
     def matches(self, texts: pa.Array) -> list[list[dict]]:
         """For each text, the items that it holds, with their exact containment."""
-        text_shingles = self._shingles(texts)
+        words = split_terms(texts).hashes()
+        text_shingles = ngrams(words, self._containment.shingle_words)
         found = [[] for _ in range(len(texts))]
         candidates = self._candidates(text_shingles)
         for row in np.flatnonzero(candidates.sizes):
@@ -72,11 +80,13 @@ class ItemIndex:
             for item, share in zip(self._ids[candidates[row]], shares):
                 if share >= self._containment.threshold:
                     found[row].append({"item_id": item, "containment": share})
+        for width, items, postings in self._short_items:
+            runs = ngrams(words, width).distinct()
+            hits, places = postings.find(runs.values)
+            for row, item in zip(runs.rows[hits], self._ids[items[places]]):
+                found[row].append({"item_id": item, "containment": 1.0})
         return found
 
-    def _shingles(self, texts: pa.Array) -> Ragged:
-        return shingles(split_terms(texts).hashes(), self._containment.shingle_words)
-
     def _candidates(self, text_shingles: Ragged) -> Ragged:
         """For each text, the items that share a min-hash with one of its tiles."""
         pairs = [np.empty(0, np.int64)]
@@ -103,9 +113,9 @@ def find_contamination(
     equals the threshold. Each block of the benchmark takes one scan of the documents; with a single
     block nothing is shuffled.
 
-    An item with fewer words than a shingle matches only a text of just those words. Null and wordless
-    texts and items match nothing, an item without an id matches under a null id, and repeated items
-    are reported once. Repeated documents each get their result.
+    An item with fewer words than a shingle matches every text that has those words in a row. Null and
+    wordless texts and items match nothing, an item without an id matches under a null id, and repeated
+    items are reported once. Repeated documents each get their result.
     """
     items = benchmark.select(column(item_id_col).cast("long").alias("id"), text_or_empty(item_text_col).alias("text"))
     # Each item also costs its signature, however short it is.

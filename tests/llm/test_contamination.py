@@ -30,10 +30,19 @@ def test_by_hand(spark):
     items = [(1, "a b c d e f g h"), (1, "a b c d e f g h"), (2, "yes no"), (3, None), (4, "?!"), (None, "p q r s t")]
     texts = ["x A, b; c-d\n'e' F g. y", "a b c d e f x", "c d e f g h x a b c d e", "Yes, no!", "yes no x y z w"]
     result = find_contamination(documents(spark, [*texts, None, "?!", "p q r s t"]), benchmark(spark, items))
-    assert found(result) == {0: [(1, 0.75)], 1: [], 2: [(1, 0.75)], 3: [(2, 1)], 4: [], 5: [], 6: [], 7: [(None, 1)]}
+    expected = {0: [(1, 0.75)], 1: [], 2: [(1, 0.75)], 3: [(2, 1)], 4: [(2, 1)], 5: [], 6: [], 7: [(None, 1)]}
+    assert found(result) == expected
     assert "Exchange" not in plan_of(result)
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_texts(spark):
+    items = [(1, "q"), (2, "r s"), (3, "t u v"), (4, "w x y z"), (5, "R, s!")]
+    long = Writer(2).prose(20_000)
+    texts = [f"{long} W x; y-z", f"Q {long} r s q r s", "t u v w", "w x y a z s r", "t u", "v", None]
+    result = find_contamination(documents(spark, texts), benchmark(spark, items))
+    assert found(result) == {0: [(4, 1)], 1: [(1, 1), (2, 1), (5, 1)], 2: [(3, 1)], 3: [], 4: [], 5: [], 6: []}
+
+
 def test_an_empty_benchmark_matches_nothing(spark):
     assert found(find_contamination(documents(spark, ["a b c d e", None]), benchmark(spark, []))) == {0: [], 1: []}
 
