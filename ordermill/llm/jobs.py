@@ -23,11 +23,13 @@ from ordermill.llm.pii import replace_personal_data
 from ordermill.llm.quality import score_quality, train_quality_model
 from ordermill.llm.toxicity import (
     DEFAULT_THRESHOLD,
+    MAX_EXAMPLES,
     calibrate_thresholds,
     flag_toxic,
     score_toxicity,
     train_toxicity_model,
 )
+from ordermill.llm.training import drawn_labels
 from ordermill.llm.urls import Rule, filter_urls, train_url_model
 from ordermill.sources.scratch import materialize
 
@@ -105,14 +107,17 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str = "")
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score, and whether it reaches the common threshold and its language's own.
 
-    A third of the labels is held out. Of the rest, an eighth sets the thresholds and is not fitted to.
+    A third of the labels is held out. Of the rest, every label that is not in the network's training
+    sample sets the thresholds. An eighth is kept out of that sample, so that some always remain.
     """
     documents = read_table(spark, data_dir, "documents")
-    held_out, calibrates = _fold(3) == 1, _fold(8) == 0
+    held_out, reserved = _fold(3) == 1, _fold(8) == 0
     labels = read_table(spark, data_dir, "labels").where(~held_out)
-    model = train_toxicity_model(documents, labels.where(~calibrates))
+    drawn = drawn_labels(labels.where(~reserved), "toxic", MAX_EXAMPLES, "doc_id")
+    fitted = materialize(drawn.selectExpr("id AS doc_id", "label AS toxic"))
+    model = train_toxicity_model(documents, fitted)
     scored = materialize(score_toxicity(documents, model).select("doc_id", "lang", "score"))
-    thresholds = materialize(calibrate_thresholds(scored, labels.where(calibrates)))
+    thresholds = materialize(calibrate_thresholds(scored, labels.join(F.broadcast(fitted), "doc_id", "left_anti")))
     predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int")
     return flag_toxic(scored, thresholds).select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "threshold", "flagged"

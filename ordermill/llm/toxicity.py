@@ -13,6 +13,7 @@ from ordermill.llm.words import split_terms
 from ordermill.operators.joins import lookup_join, skew_join
 
 DEFAULT_THRESHOLD = 0.7
+MAX_EXAMPLES = 24_000
 
 _THRESHOLD_STEPS = 100
 _STANDARD_ERRORS = 3.0
@@ -23,7 +24,7 @@ def train_toxicity_model(
     labels: DataFrame,
     label_col: str = "toxic",
     *,
-    max_examples: int = 24_000,
+    max_examples: int = MAX_EXAMPLES,
     rounds: int = 2,
     settings: CnnSettings = CnnSettings(),
     id_col: str = "doc_id",

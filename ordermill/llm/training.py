@@ -60,6 +60,12 @@ def label_by_id(labels: DataFrame, label_col: str, id_col: str) -> DataFrame:
     return known.groupBy("id").agg(F.avg("label").alias("label"))
 
 
+def drawn_labels(labels: DataFrame, label_col: str, max_examples: int, id_col: str) -> DataFrame:
+    """The training sample: ``id``, ``label`` and ``draw`` of the ``max_examples`` ids with the smallest hashes."""
+    drawn = label_by_id(labels, label_col, id_col).withColumn("draw", F.xxhash64("id"))
+    return drawn.orderBy("draw").limit(max_examples)
+
+
 @contextmanager
 def labelled_shards(
     documents: DataFrame, labels: DataFrame, label_col: str, max_examples: int, id_col: str, text_col: str
@@ -70,10 +76,9 @@ def labelled_shards(
     several texts with one id, the greatest is used. Labels without a document are ignored.
     """
     prepare_workers(documents.sparkSession)
-    drawn = label_by_id(labels, label_col, id_col).withColumn("draw", F.xxhash64("id"))
     sample = materialize(
         documents.select(column(id_col).alias("id"), column(text_col).alias("text"))
-        .join(F.broadcast(drawn.orderBy("draw").limit(max_examples)), "id")
+        .join(F.broadcast(drawn_labels(labels, label_col, max_examples, id_col)), "id")
         .groupBy("draw", "label")
         .agg(F.max(text_or_empty("text")).alias("text"))
     )

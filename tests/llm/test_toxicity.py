@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ordermill.llm import training
+from ordermill.llm import jobs, training
 from ordermill.llm.jobs import toxicity_scores
 from ordermill.llm.text_cnn import CnnSettings, TextCnn
 from ordermill.llm.toxicity import calibrate_thresholds, flag_toxic, score_toxicity, train_toxicity_model
@@ -91,6 +91,28 @@ def test_each_language_gets_the_threshold_that_separates_it(spark):
     assert_same_rows(unshrunk, [("shy", 0.3), ("loud", 0.9), ("", 0.7), ("calm", 0.7)])
 
 
+def test_thresholds_rest_on_every_label_that_is_neither_held_out_nor_fitted(spark, tmp_path, monkeypatch):
+    rows = spark.range(45_000).selectExpr("id AS doc_id", "'ba' AS text", "'en' AS lang", "int(id % 5 = 0) AS toxic")
+    rows.drop("toxic").write.parquet(f"{tmp_path}/documents.parquet")
+    rows.select("doc_id", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    fitted, calibrated = set(), set()
+
+    def train(corpus, labels):
+        fitted.update(row.doc_id for row in labels.collect())
+        return train_toxicity_model(corpus, labels, rounds=0)
+
+    def calibrate(scored, labels):
+        calibrated.update(row.doc_id for row in labels.collect())
+        return calibrate_thresholds(scored, labels)
+
+    monkeypatch.setattr(jobs, "train_toxicity_model", train)
+    monkeypatch.setattr(jobs, "calibrate_thresholds", calibrate)
+    toxicity_scores(spark, str(tmp_path))
+    usable = {key for key in range(45_000) if zlib.crc32(str(key).encode()) % 3 != 1}
+    assert len(calibrated) == len(usable) - 24_000
+    assert calibrated == usable - fitted
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     rows = toxicity_scores(spark, sample_dir).collect()
     assert len(rows) == len(stored(sample_dir, "documents"))
