@@ -80,6 +80,14 @@ class SalesData:
             return counted(self.orders())
         return count_orders(self.stored(LINES), self.stored(HEADERS), *header_columns)
 
+    def is_published(self) -> bool:
+        """Whether the order lines are read from a published table, already joined to their headers."""
+        return self._holds(ORDER_TABLE)
+
+    def line_count(self) -> int:
+        """How many order lines a report reads. The files' footers tell, so no rows are scanned."""
+        return (self.orders() if self.is_published() else self.stored(LINES)).count()
+
     def current_orders(self) -> DataFrame:
         """The published rows of only the current lines and headers: one row per line."""
         return join_orders(self.current(LINES), self.current(HEADERS), lookup_join)

@@ -36,6 +36,14 @@ def lookup_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return skew_join(left, right, key, "left")
 
 
+def hash_lookup_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A ``lookup_join`` in which a task holds just its share of the right side, at any size.
+
+    The left rows pass through unsorted, so however many of them share a key, they take no memory.
+    """
+    return lookup_join(left, right.hint("shuffle_hash"), key)
+
+
 def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """A left join on a never-null integer key that may be hot on either side.
 

@@ -15,10 +15,12 @@ from ordermill.model.measures import (
 from ordermill.model.publish import CATEGORY, LEAD_TIME, LINE_VALUE, SUBCATEGORY
 from ordermill.model.sales import SalesData
 from ordermill.operators.counted import count_rows, left_join_counted, total
+from ordermill.operators.joins import hash_lookup_join
 from ordermill.operators.quantiles import approx_quantiles
 from ordermill.operators.ranking import top_per_group
 from ordermill.operators.series import fill_calendar
 from ordermill.sources.scratch import materialize
+from ordermill.task_sizes import small_tasks
 
 
 def roll_up(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -32,7 +34,7 @@ def roll_up(orders: DataFrame, products: DataFrame) -> DataFrame:
     sums = {"line_count": count_rows(), "units": total("OrderQty"), "revenue": revenue()}
     sums.update(lead_time_sums())
     per_order = (
-        left_join_counted(orders, products.select("ProductID", CATEGORY, SUBCATEGORY), "ProductID")
+        left_join_counted(orders, products.select("ProductID", CATEGORY, SUBCATEGORY), "ProductID", hash_lookup_join)
         .groupBy("SalesOrderID", order_year(), CATEGORY, SUBCATEGORY)
         .agg(*named(**sums))
     )
@@ -100,7 +102,8 @@ def line_value_quantiles(orders: DataFrame, products: DataFrame) -> DataFrame:
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report revenue, orders and lead time by year, category and subcategory, with subtotals."""
     data = SalesData(spark, data_dir)
-    return roll_up(data.counted_orders("OrderDate", LEAD_TIME), data.products())
+    with small_tasks(spark, data.line_count()):
+        return materialize(roll_up(data.counted_orders("OrderDate", LEAD_TIME), data.products()))
 
 
 def top_products_by_category(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:

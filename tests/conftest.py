@@ -3,6 +3,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ordermill.session import build_session
 from ordermill.sources.warehouse import Warehouse
@@ -53,6 +54,33 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def busy_dir(spark, tmp_path_factory):
+    """Made-up tables of 300,000 orders of one line each, all for the same product."""
+    folder = tmp_path_factory.mktemp("busy")
+    product = {"ProductID": 1, "SafetyStockLevel": 1, "ReorderPoint": 1, "ProductCategoryName": "Bikes"}
+    write_tables(folder, products=[product])
+    lines = spark.range(0, 300_000, 1, 2).selectExpr(
+        *("id AS SalesOrderDetailID", "id AS SalesOrderID", "1L AS OrderQty", "1L AS ProductID"),
+        *("'2' AS UnitPrice", "'0' AS UnitPriceDiscount", "TIMESTAMP_NTZ '2024-01-01' AS ModifiedDate"),
+    )
+    lines.write.parquet(str(folder / "sales_order_detail.parquet"), mode="append")
+    return str(folder)
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of all rows that are written as Parquet during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_then_write(writer, *args, **kwargs):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        return write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_then_write)
+    return plans
+
+
 @pytest.fixture
 def stop_at(monkeypatch):
     """Makes a job stop once, right after its n-th table write."""
