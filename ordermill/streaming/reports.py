@@ -11,13 +11,14 @@ from ordermill.model.measures import average_lead_time
 from ordermill.model.publish import CATEGORY, LEAD_TIME, count_orders, with_lead_time
 from ordermill.model.store import typed
 from ordermill.operators.counted import collapse, left_join_counted, total
-from ordermill.operators.joins import lookup_join
+from ordermill.operators.joins import hash_lookup_join
 from ordermill.operators.key_set import KeySet
 from ordermill.operators.versions import latest_changes
 from ordermill.plans.revenue.colors import color_totals, top_colors
 from ordermill.session import run_together
 from ordermill.streaming.job import Pace, StreamJob
 from ordermill.streaming.state import BatchLog, Snapshot
+from ordermill.task_sizes import small_tasks
 
 TOP_COLOR_TABLE = "top_color_by_year"
 LEAD_TIME_TABLE = "lead_time_by_category"
@@ -68,11 +69,17 @@ class _LeadTimeTracker:
         self._contributions = BatchLog(job, "contributions")
         self._order_lines, start = job.state_table("order_lines"), job.state_table("start")
         if not job.warehouse.exists(start):
-            self._report(job.warehouse.write(start, self._starting_totals()))
+            with small_tasks(job.spark, job.data.stored(LINES).count()):
+                self._report(job.warehouse.write(start, self._starting_totals()))
+        self._remembered_rows = job.warehouse.read(self._order_lines).count()
         self._totals = Snapshot(job, "totals", job.warehouse.read(start))
 
     def update(self, changes: DataFrame, batch_no: int) -> None:
         """Apply the changes of a micro-batch that are newer than all earlier ones of their order."""
+        with small_tasks(self._job.spark, self._remembered_rows):
+            self._apply(changes, batch_no)
+
+    def _apply(self, changes: DataFrame, batch_no: int) -> None:
         deciding = with_lead_time(typed(latest_changes(changes, _ORDER_ID), HEADERS))
         standing = deciding.withColumn(LEAD_TIME, F.when(~F.col("IsDeleted"), F.col(LEAD_TIME)))
         offered = self._contributions.add(batch_no, _contributions(standing))
@@ -97,7 +104,7 @@ class _LeadTimeTracker:
         data = self._job.data
         categories = data.products().select("ProductID", CATEGORY)
         order_lines = collapse(
-            left_join_counted(data.stored(LINES), categories, "ProductID"), _ORDER_ID, CATEGORY
+            left_join_counted(data.stored(LINES), categories, "ProductID", hash_lookup_join), _ORDER_ID, CATEGORY
         )
         headers = with_lead_time(data.stored(HEADERS)).withColumn("ChangeID", F.lit(None).cast("long"))
         writes = [
@@ -119,7 +126,7 @@ def _contributions(headers: DataFrame) -> DataFrame:
 
 def _by_category(order_lines: DataFrame, contributions: DataFrame) -> DataFrame:
     sums = [F.zeroifnull(total(name)).alias(name) for name in ("lead_days", "measured_lines")]
-    return lookup_join(order_lines, contributions, _ORDER_ID).groupBy(CATEGORY).agg(*sums)
+    return hash_lookup_join(order_lines, contributions, _ORDER_ID).groupBy(CATEGORY).agg(*sums)
 
 
 def _in_id_order(rows: DataFrame) -> DataFrame:
