@@ -7,13 +7,17 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.joins import fan_out_join
 from ordermill.sources.warehouse import Partitioning
+from ordermill.task_sizes import ROWS_PER_TASK
 
 MAX_ROWS_PER_RANGE = 4_000_000
 
 _MIN_KEYS_PER_RANGE = 256
 _MIN_RANGE_NUMBERS = 1024
 _QUANTILES = 16
+_CROWDING = 4
+_RANGE, _RIGHT_RANGE, _RIGHT_KEY = "_key_range", "_right_key_range", "_right_key"
 
 
 def by_key_range(sample: DataFrame, key: str, column: str) -> Partitioning:
@@ -26,7 +30,7 @@ def by_key_range(sample: DataFrame, key: str, column: str) -> Partitioning:
     """
     shares = [step / _QUANTILES for step in range(_QUANTILES + 1)]
     rows, quantiles = sample.agg(F.count("*"), F.percentile_approx(key, shares, 10 * _QUANTILES)).first()
-    n_ranges = max(math.ceil(rows / MAX_ROWS_PER_RANGE), math.isqrt(rows) // 32, 8)
+    n_ranges = _range_count(rows)
     gaps = [high - low for low, high in pairwise(quantiles or []) if high > low]
     width = max(statistics.median_low(gaps or [0]) * _QUANTILES // n_ranges, _MIN_KEYS_PER_RANGE)
     key_range = f"pmod({key} div {min(width, 1 << 62)}, {max(4 * n_ranges, _MIN_RANGE_NUMBERS)})"
@@ -36,3 +40,34 @@ def by_key_range(sample: DataFrame, key: str, column: str) -> Partitioning:
 def subdivided(ranges: Partitioning, part: str, n_parts: int) -> Partitioning:
     """Each key range split further by ``part``, SQL for an integer from 0 up to but excluding ``n_parts``."""
     return Partitioning(ranges.column, f"{ranges.key_range} * {n_parts} + {part}", ranges.key_range, n_parts)
+
+
+def join_by_ranges(left: DataFrame, right: DataFrame, key: str, ranges: Partitioning) -> DataFrame:
+    """The rows of ``fan_out_join``, arranged for a table that is stored by these ranges of the key.
+
+    Both sides are shuffled by range, so the task that joins a range can write it too. A range that is
+    several times fuller than planned, as with a hot key, is joined by key and spread out afterwards.
+    """
+    left, right = (side.withColumn(_RANGE, F.expr(ranges.key_range).cast("int")) for side in (left, right))
+    sizes = dict(left.select(_RANGE).union(right.select(_RANGE)).dropna().groupBy(_RANGE).count().collect())
+    rows = sum(sizes.values())
+    limit = max(_CROWDING * rows // _range_count(rows), ROWS_PER_TASK)
+    crowded = [number for number, size in sizes.items() if size > limit]
+    is_crowded = F.col(_RANGE).isin(crowded)
+
+    tasks = max(math.ceil(rows / ROWS_PER_TASK), left.sparkSession.sparkContext.defaultParallelism)
+    on_left, on_right = (
+        side.where(F.isnotnull(_RANGE) & ~is_crowded).repartitionById(min(tasks, len(sizes) or 1), _RANGE)
+        for side in (left, right)
+    )
+    on_right = on_right.withColumnsRenamed({_RANGE: _RIGHT_RANGE, key: _RIGHT_KEY})
+    matches = [F.col(_RANGE) == F.col(_RIGHT_RANGE), F.col(key) == F.col(_RIGHT_KEY)]
+    joined = on_left.join(on_right, matches, "left").drop(_RIGHT_RANGE, _RIGHT_KEY)
+    if crowded:
+        spread = fan_out_join(left.where(is_crowded), right.where(is_crowded).drop(_RANGE), key)
+        joined = joined.union(spread.hint("rebalance", _RANGE))
+    return joined.drop(_RANGE)
+
+
+def _range_count(rows: int) -> int:
+    return max(math.ceil(rows / MAX_ROWS_PER_RANGE), math.isqrt(rows) // 32, 8)

@@ -1,5 +1,7 @@
 """Jobs that each replace one table of the store or publish layer."""
 
+from functools import partial
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +10,7 @@ from ordermill.model.layouts import HEADERS, LINES, PRODUCTS, Layout
 from ordermill.model.publish import ORDER_TABLE, PRODUCT_TABLE, fill_products, join_orders
 from ordermill.model.sales import SalesData
 from ordermill.model.store import REFUSAL, require_loadable, typed
-from ordermill.operators.key_ranges import by_key_range, subdivided
+from ordermill.operators.key_ranges import by_key_range, join_by_ranges, subdivided
 from ordermill.sources.warehouse import BY_BATCH, Partitioning, Warehouse
 
 DEDUPLICATED_ORDER_TABLE = "publish_orders_deduplicated"
@@ -35,7 +37,9 @@ def write_product_table(warehouse: Warehouse, products: DataFrame) -> DataFrame:
 
 def write_order_table(warehouse: Warehouse, lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Publish typed lines and headers as the order-line table."""
-    return warehouse.write(ORDER_TABLE, join_orders(lines, headers), partitioning=order_partitioning(lines))
+    partitioning = order_partitioning(lines)
+    orders = join_orders(lines, headers, partial(join_by_ranges, ranges=partitioning))
+    return warehouse.write(ORDER_TABLE, orders, partitioning=partitioning, arranged=True)
 
 
 def order_partitioning(lines: DataFrame) -> Partitioning:

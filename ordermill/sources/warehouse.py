@@ -17,6 +17,7 @@ WriteMode = Literal["replace", "append", "fail"]
 _DEFINITION_FILE = "_table.json"
 _REPLACING_FILE = "_replacing.json"
 _SUPERSEDED_FILE = "_superseded"
+_PARQUET_OPTIONS = {"compression": "zstd"}
 
 
 class TableExistsError(RuntimeError):
@@ -88,17 +89,19 @@ class Warehouse:
         rows: DataFrame,
         mode: WriteMode = "replace",
         partitioning: Partitioning | None = None,
+        arranged: bool = False,
     ) -> DataFrame:
         """Write a table and return all of it as read back.
 
         If it exists, ``replace`` discards its rows once all new ones are written, ``append`` adds to
         them, matching columns by name and keeping its partitioning, and ``fail`` raises
-        ``TableExistsError``.
+        ``TableExistsError``. ``arranged`` tells that each task holds the rows of only a few folders of
+        ``partitioning``, so that a new or replaced table is written without a shuffle.
         """
         if mode not in get_args(WriteMode):
             raise ValueError(f"Unknown write mode {mode!r}; use one of {get_args(WriteMode)}.")
         if mode == "replace" or self._is_vacant(name):
-            self._replace(name, rows, partitioning)
+            self._replace(name, rows, partitioning, arranged)
         elif mode == "append":
             self._append(name, rows)
         else:
@@ -119,7 +122,7 @@ class Warehouse:
         if batch_no is None:
             batch_no = max(self.partitions(name), default=-1) + 1
         folder = self._partition_path(name, BY_BATCH, batch_no)
-        rows.write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(folder)
+        _writer(rows, None).mode("overwrite").option("maxRecordsPerFile", 0).parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def schema(self, name: str) -> StructType:
@@ -184,20 +187,20 @@ class Warehouse:
         has_files = files.exists(self.spark, folder) and files.list_sizes(self.spark, folder)
         return not has_files and not self.exists(name)
 
-    def _replace(self, name: str, rows: DataFrame, partitioning: Partitioning | None) -> None:
+    def _replace(self, name: str, rows: DataFrame, partitioning: Partitioning | None, arranged: bool) -> None:
         if partitioning and partitioning.column in map(str.lower, rows.columns):
             raise ValueError(f"{name} cannot hold a column {partitioning.column}, which names its folders.")
         if self._is_vacant(name):
-            _fill(self.path(name), rows, partitioning)
+            _fill(self.path(name), rows, partitioning, arranged)
         else:
-            self._swap_in(name, rows, partitioning)
+            self._swap_in(name, rows, partitioning, arranged)
         self._define(name, rows.schema, partitioning)
 
-    def _swap_in(self, name: str, rows: DataFrame, partitioning: Partitioning | None) -> None:
+    def _swap_in(self, name: str, rows: DataFrame, partitioning: Partitioning | None, arranged: bool) -> None:
         """Write beside the table, so that it outlives a failure and ``rows`` may be computed from it."""
         staging = files.TemporaryFolder(self.spark, self.root, "_staging")
         try:
-            _fill(staging.path, rows, partitioning)
+            _fill(staging.path, rows, partitioning, arranged)
             self._write_note(name, _DEFINITION_FILE, {})
             _empty(self.spark, self.path(name))
             staging.move_content(self.path(name))
@@ -239,11 +242,11 @@ def side_table(owner: str, name: str) -> str:
     return f"{owner}/_side/{name}"
 
 
-def _fill(folder: str, rows: DataFrame, partitioning: Partitioning | None) -> None:
+def _fill(folder: str, rows: DataFrame, partitioning: Partitioning | None, arranged: bool) -> None:
     if partitioning == BY_BATCH:
         # A batch goes straight into its folder, which spares it the shuffle of a partitioned write.
         folder, partitioning = f"{folder}/{BY_BATCH.column}=0", None
-    _writer(rows, partitioning).option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
+    _writer(rows, partitioning, arranged).option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
 
 
 def _empty(spark: SparkSession, folder: str) -> None:
@@ -252,9 +255,11 @@ def _empty(spark: SparkSession, folder: str) -> None:
     nothing.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
 
 
-def _writer(rows: DataFrame, partitioning: Partitioning | None) -> DataFrameWriter:
+def _writer(rows: DataFrame, partitioning: Partitioning | None, arranged: bool = False) -> DataFrameWriter:
     if partitioning is None:
-        return rows.write
-    # Rebalancing gives each folder few files, yet still spreads a large folder over many tasks.
+        return rows.write.options(**_PARQUET_OPTIONS)
     placed = rows.withColumn(partitioning.column, F.expr(partitioning.expression))
-    return placed.hint("rebalance", partitioning.column).write.partitionBy(partitioning.column)
+    if not arranged:
+        # Rebalancing gives each folder few files, yet still spreads a large folder over many tasks.
+        placed = placed.hint("rebalance", partitioning.column)
+    return placed.write.options(**_PARQUET_OPTIONS).partitionBy(partitioning.column)
