@@ -7,16 +7,19 @@ from ordermill.functions.columns import array_where, named, struct_of
 from ordermill.functions.money import sum_money
 from ordermill.model.layouts import HEADERS, LINES, PRODUCTS
 from ordermill.model.measures import revenue
-from ordermill.model.publish import LINE_VALUE, with_line_value
+from ordermill.model.publish import LINE_VALUE, count_orders, with_line_value
 from ordermill.model.sales import SalesData
 from ordermill.operators.counted import COPIES, count_rows, counted
-from ordermill.operators.joins import lookup_join, skew_join
+from ordermill.operators.joins import hash_lookup_join, lookup_join, skew_join
+from ordermill.operators.key_set import KeySet
 from ordermill.operators.running import scan_groups
 from ordermill.sources.scratch import materialize
+from ordermill.task_sizes import small_tasks
 
 # What can be wrong with a line that has been joined to its header and product.
+_HEADER_PROBLEM = "shipped_before_order"
 _PROBLEMS = {
-    "shipped_before_order": "to_date(ShipDate) < to_date(OrderDate)",
+    _HEADER_PROBLEM: "to_date(ShipDate) < to_date(OrderDate)",
     "unpriced": f"{LINE_VALUE} IS NULL",
     "zero_quantity": "OrderQty = 0",
     "discount_over_price": "UnitPriceDiscount > UnitPrice",
@@ -66,6 +69,20 @@ def reconcile_revenue(lines: DataFrame, headers: DataFrame, products: DataFrame)
     return matched.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
 
 
+def suspect_orders(lines: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
+    """The counted order lines of just those typed lines that have a problem on one of their joined rows.
+
+    Sound lines are shuffled once, to meet their product's highest cost, and never joined to a header.
+    """
+    misdated = KeySet(headers.where(_PROBLEMS[_HEADER_PROBLEM]), HEADERS.key)
+    costs = products.groupBy("ProductID").agg(F.max("StandardCost").alias("highest_cost"))
+    is_faulty = " OR ".join(f"({test})" for name, test in _PROBLEMS.items() if name != _HEADER_PROBLEM)
+    lines = lines.select(LINES.key, HEADERS.key, "ProductID", "OrderQty", "UnitPrice", "UnitPriceDiscount")
+    faulty = with_line_value(hash_lookup_join(misdated.exclude(lines), costs, "ProductID")).where(is_faulty)
+    suspects = materialize(misdated.select(lines).unionByName(faulty.select(lines.columns)))
+    return count_orders(suspects, KeySet(suspects, HEADERS.key).select(headers), "OrderDate", "ShipDate")
+
+
 def line_problems(orders: DataFrame, products: DataFrame) -> DataFrame:
     """One row per line and problem, with the joined rows and the revenue that it affects.
 
@@ -108,7 +125,12 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_line_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the order lines whose dates, prices or quantities make no business sense."""
     data = SalesData(spark, data_dir)
-    return line_problems(data.counted_orders("OrderDate", "ShipDate"), data.products())
+    with small_tasks(spark, data.line_count()):
+        if data.is_published():
+            orders = data.counted_orders("OrderDate", "ShipDate")
+        else:
+            orders = suspect_orders(data.stored(LINES), data.stored(HEADERS), data.products())
+        return line_problems(orders, data.products())
 
 
 def _count_dearer_versions(lines: DataFrame, products: DataFrame) -> DataFrame:
