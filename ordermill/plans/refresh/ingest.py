@@ -11,7 +11,9 @@ from ordermill.operators.counted import COPIES, collapse, count_rows, total
 from ordermill.session import run_together
 from ordermill.sources import files
 from ordermill.sources.csv_files import read_csv
+from ordermill.sources.scratch import materialize
 from ordermill.sources.warehouse import Warehouse
+from ordermill.task_sizes import small_tasks
 
 # Exporters differ in how they spell this timestamp, so its length says nothing about a load.
 _UNMEASURED_COLUMN = "ModifiedDate"
@@ -50,11 +52,13 @@ def raw_ingest(spark: SparkSession, csv_dir: str, output_dir: str | None = None)
     """Land the three CSV files as ``raw_`` tables of text, and profile every landed column."""
     exports = read_exports(spark, csv_dir)
     warehouse = Warehouse(spark, output_dir)
-
-    def land(layout: Layout) -> DataFrame:
-        profile = profile_text_columns(warehouse.write(layout.raw_table, exports[layout]))
-        return profile.select(F.lit(layout.raw_table).alias("table_name"), "*")
-
-    profiles = run_together(spark, (partial(land, layout) for layout in LAYOUTS))
+    writes = (partial(warehouse.write, layout.raw_table, exports[layout]) for layout in LAYOUTS)
+    landed = run_together(spark, writes)
+    profiles = [
+        profile_text_columns(rows).select(F.lit(layout.raw_table).alias("table_name"), "*")
+        for layout, rows in zip(LAYOUTS, landed)
+    ]
     char_count = F.when(F.col("column_name") != _UNMEASURED_COLUMN, F.col("char_count"))
-    return reduce(DataFrame.unionByName, profiles).withColumn("char_count", char_count)
+    # A task remembers every distinct value that it meets.
+    with small_tasks(spark, sum(rows.count() for rows in landed)):
+        return materialize(reduce(DataFrame.unionByName, profiles).withColumn("char_count", char_count))

@@ -17,7 +17,8 @@ WriteMode = Literal["replace", "append", "fail"]
 _DEFINITION_FILE = "_table.json"
 _REPLACING_FILE = "_replacing.json"
 _SUPERSEDED_FILE = "_superseded"
-_PARQUET_OPTIONS = {"compression": "zstd"}
+# No task reads less than a row group, so those are kept small.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 8 << 20}
 
 
 class TableExistsError(RuntimeError):
