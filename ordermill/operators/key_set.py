@@ -8,11 +8,14 @@ from ordermill.sources.scratch import materialize
 
 MAX_BROADCAST_KEYS = 2_000_000
 
+_WORD_SHIFT = 6
+
 
 class KeySet:
     """The distinct values of an integer key column, computed once and used to filter tables.
 
-    Up to ``MAX_BROADCAST_KEYS`` are broadcast, so the table is not shuffled; more are joined.
+    Up to ``MAX_BROADCAST_KEYS`` are broadcast, so the table is not shuffled. More are packed as bits,
+    64 neighbouring keys to a word, and as many words are broadcast. Only beyond that are keys joined.
     """
 
     def __init__(self, rows: DataFrame, key: str) -> None:
@@ -22,15 +25,24 @@ class KeySet:
         self._distinct = keys
         self._keys = F.broadcast(keys) if size <= MAX_BROADCAST_KEYS else keys
         self._in_range = F.col(key).between(lowest, highest)
+        self._words = None
+        if size > MAX_BROADCAST_KEYS:
+            word, bit = F.shiftright(key, _WORD_SHIFT), F.expr(f"shiftleft(1L, int(pmod({key}, {1 << _WORD_SHIFT})))")
+            words = materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+            if words.count() <= MAX_BROADCAST_KEYS:
+                self._words = F.broadcast(words), [word == F.col("_word"), bit.bitwiseAND(F.col("_bits")) != 0]
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows with one of the keys. The scan skips row groups outside the keys' range."""
-        return skew_join(rows.where(self._in_range), self._keys, self.key, "left_semi")
+        return self._filter(rows.where(self._in_range), "left_semi")
 
     def exclude(self, rows: DataFrame) -> DataFrame:
         """The rows with none of the keys."""
-        return skew_join(rows, self._keys, self.key, "left_anti")
+        return self._filter(rows, "left_anti")
 
     def distinct_values(self, of_key: Column) -> list:
         """What an expression with few possible values, such as a folder number, comes to for the keys."""
         return self._distinct.agg(F.collect_set(of_key)).first()[0]
+
+    def _filter(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(*self._words, how) if self._words else skew_join(rows, self._keys, self.key, how)
