@@ -8,9 +8,11 @@ from ordermill.functions.money import price_ratio
 from ordermill.model.layouts import LINES
 from ordermill.model.publish import CATEGORY
 from ordermill.model.sales import SalesData
-from ordermill.operators.joins import skew_join
+from ordermill.operators.counted import COPIES, counted
+from ordermill.operators.joins import hash_lookup_join, skew_join
 from ordermill.operators.quantiles import exact_quantiles
 from ordermill.operators.regression import fit_to_moments, moments
+from ordermill.task_sizes import small_tasks
 
 MIN_LINES_FOR_MEDIAN = 5
 MIN_LINES_FOR_FIT = 30
@@ -34,13 +36,14 @@ def elasticities(orders: DataFrame, products: DataFrame) -> DataFrame:
     """The line of ln(quantity) on ln(net price / list price) per category and channel.
 
     A line counts with every row of its product. As the logarithm of the ratio is a difference, the
-    moments of all those pairs follow from those of the product's lines and of its list prices.
+    moments of all those pairs follow from the line and the moments of its product's list prices.
+    Lines are summed straight into their category, so no task keeps sums for every product.
     """
-    net_price = F.col("UnitPrice") - F.col("UnitPriceDiscount")
-    sold = orders.where(F.isnotnull("OnlineOrderFlag") & (F.col("OrderQty") > 0) & (net_price > 0))
-    points = sold.withColumns({"x": F.log(net_price), "y": F.log("OrderQty")})
-    of_lines = moments(
-        points, ["ProductID", "OnlineOrderFlag"], "x", "y", min_net=F.min(net_price), max_net=F.max(net_price)
+    net_price = F.col("net_price")
+    sold = (
+        counted(orders)
+        .selectExpr("ProductID", "OnlineOrderFlag", "OrderQty", COPIES, "UnitPrice - UnitPriceDiscount AS net_price")
+        .where(F.isnotnull("OnlineOrderFlag") & (F.col("OrderQty") > 0) & (net_price > 0))
     )
     of_list_prices = products.where("ListPrice > 0").groupBy("ProductID", CATEGORY).agg(
         *named(
@@ -51,14 +54,24 @@ def elasticities(orders: DataFrame, products: DataFrame) -> DataFrame:
             max_list=F.max("ListPrice"),
         )
     )
-    of_pairs = {
-        "points": F.col("points") * F.col("versions"),
-        "mean_x": F.col("mean_x") - F.col("mean_list"),
-        "var_x": F.col("var_x") + F.col("var_list"),
-        "min_x": F.log(price_ratio(F.col("min_net"), F.col("max_list"))),
-        "max_x": F.log(price_ratio(F.col("max_net"), F.col("min_list"))),
-    }
-    strata = of_lines.join(of_list_prices, "ProductID").withColumns(of_pairs)
+    points = (
+        hash_lookup_join(sold, of_list_prices, "ProductID")
+        .where(F.isnotnull("versions"))
+        .withColumns({"x": F.log(net_price) - F.col("mean_list"), "y": F.log("OrderQty")})
+        .withColumn(COPIES, F.col(COPIES) * F.col("versions"))
+    )
+    of_lines = moments(
+        points,
+        [CATEGORY, "OnlineOrderFlag"],
+        "x",
+        "y",
+        var_list=F.avg("var_list"),
+        min_ratio=F.min(price_ratio(net_price, F.col("max_list"))),
+        max_ratio=F.max(price_ratio(net_price, F.col("min_list"))),
+    )
+    strata = of_lines.withColumns(
+        {"var_x": F.col("var_x") + F.col("var_list"), "min_x": F.log("min_ratio"), "max_x": F.log("max_ratio")}
+    )
     enough = F.col("points") >= MIN_LINES_FOR_FIT
     return fit_to_moments(strata, [CATEGORY, "OnlineOrderFlag"]).select(
         CATEGORY,
@@ -78,4 +91,5 @@ def price_outlier_lines(spark: SparkSession, data_dir: str, factor: int = 3) ->
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per category and channel how quantity responds to price relative to list price."""
     data = SalesData(spark, data_dir)
-    return elasticities(data.counted_orders("OnlineOrderFlag"), data.products())
+    with small_tasks(spark, data.line_count()):
+        return elasticities(data.counted_orders("OnlineOrderFlag"), data.products())
