@@ -123,7 +123,7 @@ class Warehouse:
         if batch_no is None:
             batch_no = max(self.partitions(name), default=-1) + 1
         folder = self._partition_path(name, BY_BATCH, batch_no)
-        _writer(rows, None).mode("overwrite").option("maxRecordsPerFile", 0).parquet(folder)
+        rows.write.options(**_PARQUET_OPTIONS).mode("overwrite").option("maxRecordsPerFile", 0).parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def schema(self, name: str) -> StructType:
